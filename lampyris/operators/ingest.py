@@ -37,35 +37,78 @@ def has_properties(line: Column) -> Column:
     return props.isNotNull() & (F.size(props) > 0)
 
 
-def typed_reading(line: Column, text_value=None, measure=None) -> list[Column]:
-    """The reading columns of one line struct.
+def _present(val: Column, variant: bool) -> Column:
+    return (val.isNotNull() & ~F.is_variant_null(val)) if variant else val.isNotNull()
 
-    ``text_value(props, name)`` picks a property's raw text and ``measure(props,
-    name)`` its double; both default to the document rules (first non-null
-    ``val``, null tokens removed, plain decimals parsed).
+
+def _first_value(name: str, variant: bool) -> Column:
+    """The first value named ``name`` that is present, from the ``_names``/``_vals`` arrays.
+
+    The first occurrence is found with ``array_position``; only when its value
+    is missing (rare: a repeated name whose first copy is null) are the
+    remaining elements searched.
+    """
+    pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+    first = F.get(F.col("_vals"), pos - 1)
+    later = F.get(F.filter(F.col("_props"), lambda p: (p["name"] == F.lit(name)) & _present(p["val"], variant)),
+                  0)["val"]
+    return F.when((pos == 0) | _present(first, variant), first).otherwise(later)
+
+
+def read_lines(lines: DataFrame, key: str, keep=(), variant: bool = False,
+               text=None, measure=None) -> DataFrame:
+    """Typed readings from rows holding one ``line`` struct each.
+
+    Works in three projections so that every property array is extracted
+    once per line and each property is looked up once: arrays, raw picks,
+    then cleaning and casts.  ``variant`` says property values arrive as
+    variants (JSON numbers or text) instead of text.
     """
+    empty = F.array().cast("array<string>")
+    line = F.col("line")
     props = line["property"]
-    text_value = text_value or (lambda p, n: null_token(pick_property(p, n)))
-    measure = measure or (lambda p, n: measure_value(text_value(p, n)))
-    start = parse_timestamp(line["period"]["start_ts"])
+    vals = props["val"] if variant else F.coalesce(props["val"], empty)
+    staged = lines.select(
+        key, "line_no", *keep,
+        line["coordinates"].alias("_coords"), line["period"].alias("_period"),
+        props.alias("_props"), F.coalesce(props["name"], empty).alias("_names"), vals.alias("_vals"))
+    names = TEXT_PROPERTIES + MEASURES
+    picked = staged.select(key, "line_no", *keep, "_coords", "_period",
+                           *[_first_value(n, variant).alias(f"_raw_{n}") for n in names])
+    text = text or (lambda raw: null_token(raw))
+    measure = measure or (lambda raw: measure_value(raw))
+    start = parse_timestamp(F.col("_period.start_ts"))
     cols = [
-        line["coordinates"]["latitude"].alias("latitude"),
-        line["coordinates"]["longitude"].alias("longitude"),
-        line["coordinates"]["height"].alias("height"),
+        F.col("_coords.latitude").alias("latitude"),
+        F.col("_coords.longitude").alias("longitude"),
+        F.col("_coords.height").alias("height"),
         start.alias("start_ts"),
-        parse_timestamp(line["period"]["end_ts"]).alias("end_ts"),
+        parse_timestamp(F.col("_period.end_ts")).alias("end_ts"),
     ]
-    cols += [text_value(props, n).alias(n) for n in IDENTIFIERS]
-    cols += [measure(props, n).alias(n) for n in MEASURES]
-    cols += [text_value(props, n).alias(n) for n in EXTRA_TEXT]
-    cols.append(utc_month(start).alias("month"))
-    return cols
+    cols += [text(F.col(f"_raw_{n}")).alias(n) for n in IDENTIFIERS]
+    cols += [measure(F.col(f"_raw_{n}")).alias(n) for n in MEASURES]
+    cols += [text(F.col(f"_raw_{n}")).alias(n) for n in EXTRA_TEXT]
+    out = picked.select(key, "line_no", *cols, *keep)
+    return out.withColumn("month", utc_month("start_ts")).select(
+        key, "line_no", *READING_COLUMNS, *keep)
 
 
 def flatten_documents(docs: DataFrame, key: str = "doc_id", keep=()) -> DataFrame:
     """Documents to readings: ``key``, ``line_no``, position, period, properties and month."""
-    lines = explode_lines(docs, key, keep).where(has_properties(F.col("line")))
-    return lines.select(key, "line_no", *typed_reading(F.col("line")), *keep)
+    lines = explode_lines(spread(docs, key), key, keep).where(has_properties(F.col("line")))
+    return read_lines(lines, key, keep)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread an input read as fewer partitions than the cluster has cores.
+
+    A large scan already has many splits and is left alone; a small one (a
+    single row group, say) would otherwise flatten on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
 
 
 def flatten_period_mode(docs: DataFrame) -> DataFrame:
