@@ -1,10 +1,40 @@
 """DuckDB statements stating what some jobs return, used to test them.
 
 Each statement runs over views named after the tables of a data folder.
+Jobs whose result depends on random draws, approximations or eigenvectors
+have no statement here; their tests compare against brute-force versions.
 """
 
 from __future__ import annotations
 
+from lampyris.plans import history_sql as H
+from lampyris.plans import readings_sql as R
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return {
+        "load_readings": R.LOAD_READINGS,
+        "load_towns": R.LOAD_TOWNS,
+        "monthly_energy": R.MONTHLY_ENERGY,
+        "distinct_months": R.DISTINCT_MONTHS,
+        "month_coverage": R.MONTH_COVERAGE,
+        "build_features": R.BUILD_FEATURES,
+        "build_features_required_months": R.BUILD_FEATURES_REQUIRED_MONTHS,
+        "unmatched_town_codes": R.UNMATCHED_TOWN_CODES,
+        "towns_key_check": R.TOWNS_KEY_CHECK,
+        "unparseable_periods": R.UNPARSEABLE_PERIODS,
+        "duplicate_readings": R.DUPLICATE_READINGS,
+        "dedupe_readings": R.DEDUPE_READINGS,
+        "pod_positions": R.POD_POSITIONS,
+        "panel_monthly_energy": R.PANEL_MONTHLY_ENERGY,
+        "town_monthly_energy": R.TOWN_MONTHLY_ENERGY,
+        "measure_cast_failures": R.MEASURE_CAST_FAILURES,
+        "document_validity": R.DOCUMENT_VALIDITY,
+        "property_name_inventory": R.PROPERTY_NAME_INVENTORY,
+        "dedupe_flag_history": H.DEDUPE_FLAG_HISTORY,
+        "pod_flag_summary": H.POD_FLAG_SUMMARY,
+        "run_summary": H.RUN_SUMMARY,
+        "latest_run_flags": H.LATEST_RUN_FLAGS,
+        "flag_state_upsert": H.FLAG_STATE_UPSERT,
+        "new_and_cleared_flags": H.NEW_AND_CLEARED_FLAGS,
+    }

@@ -41,16 +41,27 @@ def document_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def property_name_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every property name: lines holding it, occurrences, repeats within a line, null values."""
-    lines = explode_lines(read_documents(spark, tables_dir))
-    per_line = (lines.select("doc_id", "line_no", F.monotonically_increasing_id().alias("_line"),
-                             F.explode("line.property").alias("p"))
-                .where(F.col("p.name").isNotNull())
-                .groupBy("_line", F.col("p.name").alias("name"))
-                .agg(F.count(F.lit(1)).alias("occ"), F.count_if(F.col("p.val").isNull()).alias("nulls")))
-    return per_line.groupBy("name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("occ").alias("occurrences"),
-        F.count_if(F.col("occ") > 1).alias("repeated_lines"), F.sum("nulls").alias("null_vals"))
+    """Every property name: lines holding it, occurrences, repeats within a line, null values.
+
+    Occurrences come from exploding the property arrays; repeats are counted
+    within each line from its own array (only lines that repeat a name do
+    that work), so no per-line shuffle is needed.
+    """
+    lines = explode_lines(read_documents(spark, tables_dir)).select(F.col("line.property").alias("p"))
+    occ = (lines.select(F.explode("p").alias("e")).where(F.col("e.name").isNotNull())
+           .groupBy(F.col("e.name").alias("name"))
+           .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if(F.col("e.val").isNull()).alias("null_vals")))
+    names = F.col("p.name")
+    repeats = (lines.where(F.size(F.array_distinct(names)) < F.size(names))
+               .select(F.explode(F.transform(F.array_distinct(names), lambda n: F.struct(
+                   n.alias("name"), F.size(F.filter(names, lambda x: x == n)).alias("copies")))).alias("r"))
+               .where(F.col("r.name").isNotNull() & (F.col("r.copies") > 1))
+               .groupBy(F.col("r.name").alias("name"))
+               .agg(F.count(F.lit(1)).alias("repeated_lines"), F.sum(F.col("r.copies") - 1).alias("extra")))
+    return (occ.join(repeats, "name", "left")
+            .select("name", (F.col("occurrences") - F.coalesce("extra", F.lit(0))).alias("lines"),
+                    "occurrences", F.coalesce("repeated_lines", F.lit(0)).alias("repeated_lines"),
+                    "null_vals"))
 
 
 def measure_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
