@@ -58,14 +58,15 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _top_k(dist: np.ndarray, ids_a, ids_b, k: int, same: bool):
     """Rows (id, neighbor, distance) of the k nearest b-rows of each a-row."""
+    none = (np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float64))
     if dist.size == 0:
-        return [], [], []
+        return none
     if same:
         dist = dist.copy()
         np.fill_diagonal(dist, np.inf)
     kk = min(k, dist.shape[1] - (1 if same else 0))
     if kk <= 0:
-        return [], [], []
+        return none
     order_b = np.argsort(ids_b, kind="stable")
     d_sorted = dist[:, order_b]
     idx = np.argsort(d_sorted, axis=1, kind="stable")[:, :kk]
@@ -76,12 +77,23 @@ def _top_k(dist: np.ndarray, ids_a, ids_b, k: int, same: bool):
     return (ids_a[src][keep], ids_b[nb.ravel()][keep], dd.ravel()[keep])
 
 
+def _no_candidates() -> pd.DataFrame:
+    return pd.DataFrame({"id": pd.Series([], dtype=object), "neighbor": pd.Series([], dtype=object),
+                         "distance": pd.Series([], dtype=np.float64)})
+
+
+def _no_sums(cols) -> pd.DataFrame:
+    frame = {"id": pd.Series([], dtype=object), "total": pd.Series([], dtype=np.float64)}
+    frame.update({c: pd.Series([], dtype=np.float64) for c in cols})
+    return pd.DataFrame(frame)
+
+
 def knn_candidates(key: str, k: int):
     """Cogroup function: the k nearest rows of each row within one block pair."""
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"id": [], "neighbor": [], "distance": []})
+            return _no_candidates()
         a, b = _matrix(left["features"]), _matrix(right["features"])
         ia = left[key].to_numpy().astype(object)
         ib = right[key].to_numpy().astype(object)
@@ -90,10 +102,12 @@ def knn_candidates(key: str, k: int):
         parts = [_top_k(dist, ia, ib, k, same)]
         if not same:
             parts.append(_top_k(dist.T, ib, ia, k, False))
-        ids = np.concatenate([p[0] for p in parts]) if parts else []
-        nbs = np.concatenate([p[1] for p in parts]) if parts else []
-        ds = np.concatenate([p[2] for p in parts]) if parts else []
-        return pd.DataFrame({"id": ids, "neighbor": nbs, "distance": ds.astype(np.float64)})
+        ids = np.concatenate([p[0] for p in parts]).astype(object)
+        nbs = np.concatenate([p[1] for p in parts]).astype(object)
+        ds = np.concatenate([p[2] for p in parts]).astype(np.float64)
+        if len(ids) == 0:
+            return _no_candidates()
+        return pd.DataFrame({"id": ids, "neighbor": nbs, "distance": ds})
 
     return run
 
@@ -107,7 +121,7 @@ def label_sums(key: str, n_labels: int):
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"id": [], "total": [], **{c: [] for c in cols}})
+            return _no_sums(cols)
         a, b = _matrix(left["features"]), _matrix(right["features"])
         la = _matrix(left["labels"]) if n_labels else np.zeros((len(left), 0))
         lb = _matrix(right["labels"]) if n_labels else np.zeros((len(right), 0))
@@ -135,7 +149,7 @@ def label_sums_one_sided(key: str, n_labels: int):
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"id": [], "total": [], **{c: [] for c in cols}})
+            return _no_sums(cols)
         dist = distances(_matrix(left["features"]), _matrix(right["features"]))
         s = dist @ _matrix(right["labels"])
         frame = {"id": left[key].to_numpy(), "total": dist.sum(axis=1)}

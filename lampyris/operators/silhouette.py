@@ -63,10 +63,10 @@ def silhouettes(z: DataFrame, n_labels: int, key: str = ENTITY, n: int | None =
         other_n = F.lit(n) - same_n
         same_sum = F.when(lab == 1, F.col(f"s{j}")).otherwise(F.col("total") - F.col(f"s{j}"))
         other_sum = F.col("total") - same_sum
-        a = same_sum / (same_n - 1)
-        b = other_sum / other_n
+        a = F.try_divide(same_sum, same_n - 1)
+        b = F.try_divide(other_sum, other_n)
         top = F.greatest(a, b)
-        s = F.when(same_n <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((b - a) / top)
+        s = F.when(same_n <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise(F.try_divide(b - a, top))
         aggs.append(F.avg(s).alias(f"sil{j}"))
     got = rows.agg(*aggs).first()
     scores = [None if n1[j] == 0 or n1[j] == n else float(got[f"sil{j}"]) for j in range(n_labels)]
