@@ -92,59 +92,73 @@ def new_and_cleared_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy("insertion_time"))
 
 
-def merge_run(state_table: str, run_rows: DataFrame, run_time) -> None:
-    """Upsert one run's PODs into the POD-keyed state table and record the run as merged.
-
-    New PODs are inserted; known PODs get the run as ``last_flagged``, the
-    run's labels and one more ``times_flagged``.  The merge is written under
-    the run's id before the run is recorded, so a retried merge replaces it.
+def merge_runs(state_table: str, run_rows: DataFrame, first_run) -> None:
+    """Upsert runs into the POD-keyed state table, each run as its own delta.
+
+    The table is merged on read: a run's upsert is a delta of that run's
+    rows tagged with its ``run`` id, and readers resolve every POD to its
+    newest row.  The deltas of the runs given here are committed together
+    under the first run's id; the commit marker records them as merged, and
+    a retried commit rewrites the same folder.
     """
-    from lampyris.streaming.incremental import committed_mark, mark_id, record_mark
-    from lampyris.streaming.tablelog import latest_per_key, read_batches, write_batch
-    spark = run_rows.sparkSession
-    start = committed_mark(spark, state_table)
-    if start is not None and run_time <= start:
-        return
-    log = read_batches(spark, f"{state_table}/state")
-    marks = read_batches(spark, f"{state_table}/_marks")
-    rows = run_rows.select(ENTITY, F.col("insertion_time").alias("last_flagged"), *LABELS3)
-    if log is not None and marks is not None:
-        current = latest_per_key(log.join(marks.select("batch"), "batch", "left_semi"), [ENTITY])
-        rows = (rows.join(current.select(ENTITY, F.col("times_flagged").alias("_prev")), ENTITY, "left")
-                .withColumn("times_flagged", F.coalesce("_prev", F.lit(0)) + 1).drop("_prev"))
-    else:
-        rows = rows.withColumn("times_flagged", F.lit(1).cast("bigint"))
-    write_batch(rows.withColumn("times_flagged", F.col("times_flagged").cast("bigint")),
-                f"{state_table}/state", mark_id(start))
-    record_mark(spark, state_table, start, run_time)
+    from lampyris.streaming.tablelog import version_path
+    rows = run_rows.select(ENTITY, F.col("insertion_time").alias("last_flagged"), *LABELS3,
+                           F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                             F.col("insertion_time")).alias("run"))
+    rows.write.mode("overwrite").parquet(version_path(state_table, _run_version(first_run)))
 
 
 def flag_state(spark: SparkSession, state_table: str) -> DataFrame:
-    """The current POD-keyed state: latest merged row of every POD."""
-    from lampyris.streaming.tablelog import latest_per_key, read_batches
-    log = read_batches(spark, f"{state_table}/state")
-    marks = read_batches(spark, f"{state_table}/_marks")
-    current = latest_per_key(log.join(marks.select("batch"), "batch", "left_semi"), [ENTITY])
-    return current.select(ENTITY, "last_flagged", *LABELS3, "times_flagged")
-
-
-def merge_history(history: DataFrame, state_table: str) -> DataFrame:
-    """Merge every run of ``history`` not merged yet, one merge per run in run order."""
-    from lampyris.streaming.incremental import committed_mark
+    """Current state per POD: its newest merged row and the number of runs merged for it."""
+    from lampyris.streaming.tablelog import committed_versions
+    paths = [p for _, p in committed_versions(spark, state_table)]
+    if not paths:
+        raise RuntimeError(f"no merged runs in {state_table}")
+    deltas = spark.read.parquet(*paths)
+    newest = F.max_by(F.struct(*[F.col(c) for c in LABELS3]), F.col("last_flagged"))
+    return (deltas.groupBy(ENTITY)
+            .agg(F.max("last_flagged").alias("last_flagged"), newest.alias("r"),
+                 F.count_distinct("last_flagged").alias("times_flagged"))
+            .select(ENTITY, "last_flagged", *[F.col(f"r.{c}").alias(c) for c in LABELS3], "times_flagged"))
+
+
+def last_merged_run(spark: SparkSession, state_table: str):
+    """Time of the newest merged run, or None."""
+    from lampyris.streaming.tablelog import committed_versions
+    paths = [p for _, p in committed_versions(spark, state_table)]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).agg(F.max("last_flagged")).first()[0]
+
+
+def merge_history(history: DataFrame, state_table: str, runs_per_commit: int | None = None) -> DataFrame:
+    """Merge every run of ``history`` not merged yet, in run order.
+
+    ``runs_per_commit`` bounds how many run deltas share one commit (default:
+    all pending runs); 1 commits each run on its own.
+    """
     spark = history.sparkSession
-    done = committed_mark(spark, state_table)
+    done = last_merged_run(spark, state_table)
     pending = history.select("insertion_time").distinct()
     if done is not None:
         pending = pending.where(F.col("insertion_time") > F.lit(done).cast("timestamp_ntz"))
     # One row per run: run times are few (one per detection run), unlike rows.
     runs = sorted(r[0] for r in pending.collect())
-    per_run = _first_rows(history).persist()
-    for t in runs:
-        merge_run(state_table, per_run.where(F.col("insertion_time") == F.lit(t).cast("timestamp_ntz")), t)
-    per_run.unpersist()
+    step = runs_per_commit or max(len(runs), 1)
+    per_run = _first_rows(history)
+    for i in range(0, len(runs), step):
+        chunk = runs[i:i + step]
+        lo, hi = F.lit(chunk[0]).cast("timestamp_ntz"), F.lit(chunk[-1]).cast("timestamp_ntz")
+        merge_runs(state_table, per_run.where(F.col("insertion_time").between(lo, hi)), chunk[0])
     return flag_state(spark, state_table)
 
 
+def _run_version(run_time) -> int:
+    """Version id of a run: its time in microseconds since 1970."""
+    import datetime as dt
+    return int((run_time - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+
+
 def flag_state_upsert(spark: SparkSession, tables_dir: str, state_table: str | None = None) -> DataFrame:
     """Current flag state per POD after merging every recorded run in order."""
     from lampyris.workspace import new_location
