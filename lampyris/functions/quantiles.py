@@ -19,14 +19,24 @@ from pyspark.sql import functions as F
 # Rank accuracy of the bracketing sketch: rank error at most n / ACCURACY.
 ACCURACY = 10_000
 
+# Up to this many values a column is small enough for Spark's exact
+# percentile, which holds the column's distinct values in one buffer.
+ONE_PASS_LIMIT = 1_000_000
 
-def exact_percentiles(df: DataFrame, specs, accuracy: int = ACCURACY) -> list:
+
+def exact_percentiles(df: DataFrame, specs, accuracy: int = ACCURACY, n: int | None = None) -> list:
     """Percentiles with linear interpolation at position q·(n−1) of each column's sorted values.
 
     ``specs`` is a list of ``(column, q)``.  Nulls are ignored; NaN must not
-    occur.  Returns None for an empty column.
+    occur.  Returns None for an empty column.  When the caller knows the
+    table has at most ``ONE_PASS_LIMIT`` rows (``n``), one pass of Spark's
+    exact percentile does it.
     """
     specs = list(specs)
+    if n is not None and n <= ONE_PASS_LIMIT:
+        row = df.agg(*[F.percentile(F.col(c), F.lit(float(q))).alias(f"p{i}")
+                       for i, (c, q) in enumerate(specs)]).first()
+        return [None if row[f"p{i}"] is None else float(row[f"p{i}"]) for i in range(len(specs))]
     columns = sorted({c for c, _ in specs})
     counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     n_of = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
@@ -97,8 +107,9 @@ def exact_percentiles(df: DataFrame, specs, accuracy: int = ACCURACY) -> list:
     return out
 
 
-def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = ACCURACY):
-    return exact_percentiles(df, [(column, q)], accuracy)[0]
+def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = ACCURACY,
+                     n: int | None = None):
+    return exact_percentiles(df, [(column, q)], accuracy, n)[0]
 
 
 def approx_percentile(df: DataFrame, column: str, q: float, rank_error: float = 0.001):

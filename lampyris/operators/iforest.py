@@ -71,13 +71,14 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, features: np.ndarray, max
     return nodes
 
 
-def tree_grower(seed: int, d: int, max_features: float, psi: int):
-    """applyInPandas function: one group of sampled rows per tree → its node table."""
-    n_feat = max(1, int(max_features * d))
+def tree_grower(seed: int, d: int, psi: int):
+    """applyInPandas function: one group of sampled rows per (forest, tree) → its node table."""
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
+        max_features = float(pdf["max_features"].iloc[0])
+        n_feat = max(1, int(max_features * d))
         pdf = pdf.sort_values("h", kind="stable")
         x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
         rng = np.random.default_rng([seed, tree])
@@ -86,6 +87,7 @@ def tree_grower(seed: int, d: int, max_features: float, psi: int):
         out = pd.DataFrame(nodes, columns=["node", "feature", "threshold", "left_child",
                                            "right_child", "size", "depth"])
         out.insert(0, "tree", tree)
+        out.insert(0, "max_features", max_features)
         out["psi"] = psi
         return out
 
@@ -102,15 +104,32 @@ def sample_rows(z: DataFrame, key: str, trees: int, psi: int, seed: int) -> Data
     return F.broadcast(chosen).join(z.select(key, "features"), key)
 
 
-def fit_forest(z: DataFrame, n: int, trees: int = 100, max_features: float = 1.0,
-               max_samples: int = 256, seed: int = 42, key: str = "PODID") -> pd.DataFrame:
-    """Grow ``trees`` trees; returns the node table (small, gathered to the driver)."""
-    d = len(z.select("features").first()["features"])
+def fit_forests(z: DataFrame, n: int, d: int, trees: int = 100, max_features=(1.0,),
+                max_samples: int = 256, seed: int = 42, key: str = "PODID") -> dict:
+    """Grow forests of ``trees`` trees for each feature share, in one grouped pass.
+
+    All forests share each tree's sample and seed; they differ in the
+    features a tree may split on.  Returns {max_features: node table}.
+    """
     psi = min(max_samples, n)
     sampled = sample_rows(z, key, trees, psi, seed)
-    nodes = (sampled.groupBy("tree")
-             .applyInPandas(tree_grower(seed, d, max_features, psi), NODE_SCHEMA))
-    return nodes.toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
+    shares = F.array(*[F.lit(float(mf)) for mf in max_features])
+    sampled = sampled.withColumn("max_features", F.explode(shares))
+    nodes = (sampled.groupBy("max_features", "tree")
+             .applyInPandas(tree_grower(seed, d, psi), "max_features double, " + NODE_SCHEMA))
+    table = nodes.toPandas()
+    out = {}
+    for mf in max_features:
+        part = table[table["max_features"] == float(mf)].drop(columns="max_features")
+        out[mf] = part.sort_values(["tree", "node"]).reset_index(drop=True)
+    return out
+
+
+def fit_forest(z: DataFrame, n: int, trees: int = 100, max_features: float = 1.0,
+               max_samples: int = 256, seed: int = 42, key: str = "PODID", d: int | None = None) -> pd.DataFrame:
+    """Grow one forest; returns its node table (small, gathered to the driver)."""
+    d = d or len(z.select("features").first()["features"])
+    return fit_forests(z, n, d, trees, (max_features,), max_samples, seed, key)[max_features]
 
 
 def _pack(nodes: pd.DataFrame):

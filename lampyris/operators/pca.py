@@ -35,9 +35,9 @@ def kept_components(ratios, variance: float = PCA_VARIANCE) -> int:
     return int(above[0]) + 1 if len(above) else len(ratios)
 
 
-def fit_pca(z: DataFrame, variance: float = PCA_VARIANCE) -> Spectrum:
+def fit_pca(z: DataFrame, variance: float = PCA_VARIANCE, d: int | None = None) -> Spectrum:
     """Fit all d components of the ``features`` arrays and choose k."""
-    d = len(z.select("features").first()["features"])
+    d = d or len(z.select("features").first()["features"])
     vec = z.select(array_to_vector("features").alias("v"))
     model = PCA(k=d, inputCol="v", outputCol="pcs").fit(vec)
     ratios = [float(x) for x in model.explainedVariance.toArray()]

@@ -35,8 +35,13 @@ def fit_scaler(features: DataFrame, columns) -> tuple[list[float], list[float],
     return means, sds, n
 
 
+def apply_scaler(features: DataFrame, columns, means, sds, key: str = ENTITY) -> DataFrame:
+    """``key`` and ``features``: the array of z-scores of ``columns`` under given means and deviations."""
+    z = [((F.col(c) - F.lit(m)) / F.lit(s)) for c, m, s in zip(columns, means, sds)]
+    return features.select(key, F.array(*z).alias("features"))
+
+
 def standardize(features: DataFrame, columns, key: str = ENTITY) -> DataFrame:
     """``key`` and ``features``: the array of z-scores of ``columns`` in order."""
     means, sds, _ = fit_scaler(features, columns)
-    z = [((F.col(c) - F.lit(m)) / F.lit(s)) for c, m, s in zip(columns, means, sds)]
-    return features.select(key, F.array(*z).alias("features"))
+    return apply_scaler(features, columns, means, sds, key)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lampyris import config as C
 from lampyris.operators import features as feat
 from lampyris.operators import iforest, lof, neighbors, pca, silhouette
-from lampyris.operators.scaling import standardize
+from lampyris.operators.scaling import apply_scaler, fit_scaler
 from lampyris.functions.quantiles import exact_percentiles
 from lampyris.plans.features import build_feature_table, feature_names
 from lampyris.workspace import materialize
@@ -40,9 +40,11 @@ def standardized_matrix(features: DataFrame, columns=None) -> Matrix:
     """Standardize the complete rows of a feature table and checkpoint the result."""
     columns = columns or feature_names(features)
     complete = feat.complete_rows(features, columns)
-    z = materialize(standardize(complete, columns))
-    n = z.count()
-    return Matrix(features.sparkSession, z, n, len(columns), features)
+    means, sds, n = fit_scaler(complete, columns)
+    z = materialize(apply_scaler(complete, columns, means, sds))
+    m = Matrix(features.sparkSession, z, n, len(columns), features)
+    m.cache["scaler"] = (columns, means, sds)
+    return m
 
 
 def matrix_for(spark: SparkSession, tables_dir: str) -> Matrix:
@@ -59,7 +61,7 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spectrum(m: Matrix) -> pca.Spectrum:
     if "spectrum" not in m.cache:
-        m.cache["spectrum"] = pca.fit_pca(m.z)
+        m.cache["spectrum"] = pca.fit_pca(m.z, d=m.d)
     return m.cache["spectrum"]
 
 
@@ -67,7 +69,7 @@ def pca_labels(m: Matrix, q: float = C.PCA_QUANTILE) -> DataFrame:
     """PODID, reconstruction_error, threshold and anomaly_pca_label."""
     if "pca" not in m.cache:
         err = pca.reconstruction_error(m.z, spectrum(m)).persist()
-        t = exact_percentiles(err, [("reconstruction_error", q)])[0]
+        t = exact_percentiles(err, [("reconstruction_error", q)], n=m.n)[0]
         m.cache["pca"] = err.select(
             KEY, "reconstruction_error", F.lit(t).cast("double").alias("threshold"),
             (F.col("reconstruction_error") > F.lit(t)).cast("int").alias("anomaly_pca_label"))
@@ -101,7 +103,7 @@ def approx_error_threshold(spark: SparkSession, tables_dir: str,
                            q: float = C.PCA_QUANTILE, rank_error: float = 0.001) -> DataFrame:
     """Error threshold from a quantile sketch, with the exact count of errors above it."""
     m = matrix_for(spark, tables_dir)
-    err = pca.reconstruction_error(m.z, spectrum(m)).persist()
+    err = pca.reconstruction_error(m.z, spectrum(m))
     t = err.approxQuantile("reconstruction_error", [q], rank_error / 2)[0]
     return err.agg(F.lit(t).cast("double").alias("threshold"),
                    F.count_if(F.col("reconstruction_error") > F.lit(t)).alias("flags"))
@@ -167,7 +169,7 @@ def lof_candidate_labels(m: Matrix):
     wide = (lof_table(m).groupBy(KEY).pivot("n_neighbors", list(sizes)).agg(F.first("lof"))
             .select(KEY, *[F.col(str(k)).alias(f"lof_{k}") for k in sizes]))
     cands = _lof_candidates()
-    ts = exact_percentiles(wide, [(f"lof_{k}", 1 - c) for c, k in cands])
+    ts = exact_percentiles(wide, [(f"lof_{k}", 1 - c) for c, k in cands], n=m.n)
     labels = F.array(*[(F.col(f"lof_{k}") > F.lit(t)).cast("int") for (c, k), t in zip(cands, ts)])
     out = wide.withColumn("lof_labels", labels).persist()
     m.cache["lof_labels"] = (out, cands, ts)
@@ -178,9 +180,8 @@ def forests(m: Matrix):
     """Node tables of the two 100-tree forests (max_features 0.5 and 1.0)."""
     if "forests" not in m.cache:
         trees = max(C.IFOREST_GRID["n_estimators"])
-        m.cache["forests"] = {
-            mf: iforest.fit_forest(m.z, m.n, trees, mf, C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY)
-            for mf in C.IFOREST_GRID["max_features"]}
+        m.cache["forests"] = iforest.fit_forests(m.z, m.n, m.d, trees, C.IFOREST_GRID["max_features"],
+                                                 C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY)
     return m.cache["forests"]
 
 
@@ -197,7 +198,7 @@ def iforest_candidate_labels(m: Matrix):
             for mf in C.IFOREST_GRID["max_features"] for t in C.IFOREST_GRID["n_estimators"]}
     scores = iforest.score_forests(m.z, spec, KEY).persist()
     cands = _iforest_candidates()
-    ts = exact_percentiles(scores, [(_forest_name(mf, t), 1 - c) for c, mf, t in cands])
+    ts = exact_percentiles(scores, [(_forest_name(mf, t), 1 - c) for c, mf, t in cands], n=m.n)
     labels = F.array(*[(F.col(_forest_name(mf, t)) > F.lit(th)).cast("int")
                        for (c, mf, t), th in zip(cands, ts)])
     out = scores.withColumn("iso_labels", labels).persist()
@@ -315,10 +316,10 @@ def iforest_anomalies(spark: SparkSession, tables_dir: str, trees: int = 100,
                       contamination: float = 0.05) -> DataFrame:
     """Isolation score of every POD from 100 trees on all features; top 5% flagged."""
     m = matrix_for(spark, tables_dir)
-    nodes = iforest.fit_forest(m.z, m.n, trees, 1.0, C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY)
+    nodes = iforest.fit_forest(m.z, m.n, trees, 1.0, C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY, d=m.d)
     psi = min(C.IFOREST_MAX_SAMPLES, m.n)
     scores = iforest.score_forests(m.z, {"iso_score": (nodes, trees, psi)}, KEY).persist()
-    t = exact_percentiles(scores, [("iso_score", 1 - contamination)])[0]
+    t = exact_percentiles(scores, [("iso_score", 1 - contamination)], n=m.n)[0]
     return scores.select(KEY, "iso_score",
                          (F.col("iso_score") > F.lit(t)).cast("int").alias("anomaly_iso_label"))
 
