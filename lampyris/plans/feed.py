@@ -28,10 +28,13 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 def ingest_feed_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Parse every feed body into readings; bodies that do not parse go to a quarantine table."""
-    classified = classify(read_feed(spark, tables_dir))
+    # Parsed once and reused by both outputs.
+    classified = classify(read_feed(spark, tables_dir)).persist()
     base = output or new_location(spark, "feed-ingest")
     write_table(quarantine(classified), f"{base}/quarantine")
-    return write_table(feed_readings(classified), f"{base}/readings")
+    table = write_table(feed_readings(classified), f"{base}/readings")
+    classified.unpersist()
+    return table
 
 
 def quarantine_feed_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -55,13 +55,14 @@ def deliver(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = read_batches(spark, f"{out_dir}/seen", before=batch_id)
-        kept = first_new_deliveries(batch, seen).persist()
-        classified = classify(batch)
+        classified = classify(batch).persist()
+        kept = first_new_deliveries(batch, seen).select("msg_seq", "key").persist()
         write_batch(quarantine(classified), f"{out_dir}/quarantine", batch_id)
-        write_batch(feed_readings(classify(kept.drop("key")), keep=("arrived_at",)),
-                    f"{out_dir}/readings", batch_id)
+        new = classified.join(kept.select("msg_seq"), "msg_seq", "left_semi")
+        write_batch(feed_readings(new, keep=("arrived_at",)), f"{out_dir}/readings", batch_id)
         write_batch(kept.select("key").distinct(), f"{out_dir}/seen", batch_id)
         kept.unpersist()
+        classified.unpersist()
 
     return handle
 
