@@ -7,6 +7,7 @@ have no statement here; their tests compare against brute-force versions.
 
 from __future__ import annotations
 
+from lampyris.plans import detection_sql as D
 from lampyris.plans import history_sql as H
 from lampyris.plans import readings_sql as R
 
@@ -37,4 +38,9 @@ def reference_sql() -> dict[str, str]:
         "latest_run_flags": H.LATEST_RUN_FLAGS,
         "flag_state_upsert": H.FLAG_STATE_UPSERT,
         "new_and_cleared_flags": H.NEW_AND_CLEARED_FLAGS,
+        "standardized_features": D.STANDARDIZED_FEATURES,
+        "knn_graph": D.KNN_GRAPH,
+        "lof_scores": D.LOF_SCORES,
+        "feature_null_profile": D.FEATURE_NULL_PROFILE,
+        "load_statistics": D.LOAD_STATISTICS,
     }

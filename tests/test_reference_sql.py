@@ -6,7 +6,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from lampyris.plans import features, feed, history, quality, readings
+from lampyris.plans import detection, features, feed, history, quality, readings
 from lampyris.plans.oracles import reference_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -35,6 +35,11 @@ JOBS = {
     "latest_run_flags": history.latest_run_flags,
     "flag_state_upsert": history.flag_state_upsert,
     "new_and_cleared_flags": history.new_and_cleared_flags,
+    "standardized_features": detection.standardized_features,
+    "knn_graph": detection.knn_graph,
+    "lof_scores": detection.lof_scores,
+    "feature_null_profile": features.feature_null_profile,
+    "load_statistics": features.load_statistics,
 }
 
 FOLDERS = ["sf0.01", "odd"]
