@@ -89,3 +89,57 @@ SELECT (SELECT count(*) FROM readings) AS readings,
        (SELECT count(DISTINCT month) FROM joined) AS months,
        (SELECT count(*) FROM features) AS feature_rows,
        (SELECT count(*) FROM features WHERE {_COMPLETE}) AS complete_rows"""
+
+_TUNE = f"""{_LOF},
+cands AS (
+  SELECT * FROM (VALUES (1, 0.01, 10), (2, 0.01, 20), (3, 0.01, 30),
+                        (4, 0.05, 10), (5, 0.05, 20), (6, 0.05, 30)) t(candidate_no, contamination, n_neighbors)
+),
+q AS (
+  SELECT m, 0.01 AS contamination, quantile_cont(lof, 0.99) AS threshold FROM lof GROUP BY m
+  UNION ALL
+  SELECT m, 0.05, quantile_cont(lof, 0.95) FROM lof GROUP BY m
+),
+thr AS (
+  SELECT c.candidate_no, c.contamination, c.n_neighbors, q.threshold
+  FROM cands c JOIN q ON q.m = c.n_neighbors AND q.contamination = c.contamination
+),
+labels AS (
+  SELECT t.candidate_no, l."PODID", l.lof, t.threshold, CAST(l.lof > t.threshold AS INTEGER) AS label
+  FROM thr t JOIN lof l ON l.m = t.n_neighbors
+),
+counts AS (SELECT candidate_no, label, count(*) AS cnt FROM labels GROUP BY ALL),
+sums AS (
+  SELECT a.candidate_no, a."PODID", a.label,
+         coalesce(sum(p.distance) FILTER (WHERE b.label = a.label), 0) AS same_sum,
+         coalesce(sum(p.distance) FILTER (WHERE b.label <> a.label), 0) AS other_sum
+  FROM labels a JOIN pairs p ON p."PODID" = a."PODID"
+       JOIN labels b ON b.candidate_no = a.candidate_no AND b."PODID" = p.neighbor
+  GROUP BY ALL
+),
+per_row AS (
+  SELECT s.candidate_no,
+         CASE WHEN cs.cnt <= 1 THEN 0.0
+              WHEN greatest(s.same_sum / (cs.cnt - 1), s.other_sum / co.cnt) = 0 THEN 0.0
+              ELSE (s.other_sum / co.cnt - s.same_sum / (cs.cnt - 1))
+                   / greatest(s.same_sum / (cs.cnt - 1), s.other_sum / co.cnt) END AS s
+  FROM sums s JOIN counts cs ON cs.candidate_no = s.candidate_no AND cs.label = s.label
+              JOIN counts co ON co.candidate_no = s.candidate_no AND co.label <> s.label
+),
+sil AS (SELECT candidate_no, avg(s) AS silhouette FROM per_row GROUP BY candidate_no),
+flags AS (SELECT candidate_no, count(*) FILTER (WHERE label = 1) AS flags FROM labels GROUP BY candidate_no),
+tuned AS (
+  SELECT t.candidate_no, t.contamination, t.n_neighbors, f.flags, sil.silhouette,
+         row_number() OVER (ORDER BY CASE WHEN sil.silhouette > -1 THEN round(sil.silhouette, 10) END DESC NULLS LAST,
+                            t.candidate_no) = 1 AND sil.silhouette IS NOT NULL AS best
+  FROM thr t JOIN flags f USING (candidate_no) LEFT JOIN sil USING (candidate_no)
+)"""
+
+TUNE_LOF = f"""WITH {_TUNE}
+SELECT CAST(candidate_no AS INTEGER) AS candidate_no, CAST(contamination AS DOUBLE) AS contamination,
+       CAST(n_neighbors AS INTEGER) AS n_neighbors, flags, silhouette, best
+FROM tuned"""
+
+LOF_ANOMALIES = f"""WITH {_TUNE}
+SELECT l."PODID", l.lof, l.threshold, l.label AS anomaly_lof_label
+FROM labels l JOIN tuned t ON t.candidate_no = l.candidate_no AND t.best"""

@@ -41,6 +41,8 @@ def reference_sql() -> dict[str, str]:
         "standardized_features": D.STANDARDIZED_FEATURES,
         "knn_graph": D.KNN_GRAPH,
         "lof_scores": D.LOF_SCORES,
+        "tune_lof": D.TUNE_LOF,
+        "lof_anomalies": D.LOF_ANOMALIES,
         "feature_null_profile": D.FEATURE_NULL_PROFILE,
         "load_statistics": D.LOAD_STATISTICS,
     }
