@@ -8,6 +8,7 @@ have no statement here; their tests compare against brute-force versions.
 from __future__ import annotations
 
 from lampyris.plans import detection_sql as D
+from lampyris.plans import feed_sql as FS
 from lampyris.plans import history_sql as H
 from lampyris.plans import readings_sql as R
 
@@ -45,4 +46,6 @@ def reference_sql() -> dict[str, str]:
         "lof_anomalies": D.LOF_ANOMALIES,
         "feature_null_profile": D.FEATURE_NULL_PROFILE,
         "load_statistics": D.LOAD_STATISTICS,
+        "quarantine_feed_messages": FS.QUARANTINE_FEED_MESSAGES,
+        "feed_partition_health": FS.FEED_PARTITION_HEALTH,
     }
