@@ -103,8 +103,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-spread an input read as fewer partitions than the cluster has cores.
 
     A large scan already has many splits and is left alone; a small one (a
-    single row group, say) would otherwise flatten on one core.
+    single row group, say) would otherwise flatten on one core.  Streams are
+    left as they are.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, key)
