@@ -94,12 +94,25 @@ def tree_grower(seed: int, d: int, psi: int):
     return run
 
 
-def sample_rows(z: DataFrame, key: str, trees: int, psi: int, seed: int) -> DataFrame:
-    """(tree, h, key, features) for the ψ rows with the smallest hash per tree."""
+def sample_rows(z: DataFrame, key: str, trees: int, psi: int, seed: int, n: int | None = None) -> DataFrame:
+    """(tree, h, key, features) for the ψ rows with the smallest hash per tree.
+
+    Hashes are uniform over the 64-bit range, so the ψ smallest of n lie
+    below about ψ/n of it.  Only keys under four times that share pass to the
+    per-tree ranking; if some tree keeps fewer than ψ, the ranking runs over
+    every key instead, so the sample is always exactly the ψ smallest.
+    """
     keys = z.select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     keys = keys.withColumn("h", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)))
     w = Window.partitionBy("tree").orderBy("h", key)
-    chosen = keys.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
+    candidates = keys
+    if n is not None and 4 * psi < n:
+        bound = -(2.0 ** 63) + (4.0 * psi / n) * (2.0 ** 64)
+        filtered = keys.where(F.col("h") < F.lit(int(bound)))
+        short = (filtered.groupBy("tree").count().where(F.col("count") >= psi).count() < trees)
+        if not short:
+            candidates = filtered
+    chosen = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
     # At most trees × ψ rows: a bound that does not grow with the data.
     return F.broadcast(chosen).join(z.select(key, "features"), key)
 
@@ -112,7 +125,7 @@ def fit_forests(z: DataFrame, n: int, d: int, trees: int = 100, max_features=(1.
     features a tree may split on.  Returns {max_features: node table}.
     """
     psi = min(max_samples, n)
-    sampled = sample_rows(z, key, trees, psi, seed)
+    sampled = sample_rows(z, key, trees, psi, seed, n)
     shares = F.array(*[F.lit(float(mf)) for mf in max_features])
     sampled = sampled.withColumn("max_features", F.explode(shares))
     nodes = (sampled.groupBy("max_features", "tree")

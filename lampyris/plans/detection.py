@@ -113,6 +113,21 @@ def approx_error_threshold(spark: SparkSession, tables_dir: str,
 
 MAX_NEIGHBORS = max(C.LOF_GRID["n_neighbors"])
 
+# Up to this many PODs, candidate silhouettes compare all pairs; beyond it they
+# are estimated from SILHOUETTE_SAMPLE hashed rows, each against all rows.
+SILHOUETTE_EXACT_LIMIT = 100_000
+SILHOUETTE_SAMPLE = 20_000
+
+
+def _hash_sample(z: DataFrame, rows: int, seed: int = 3) -> DataFrame:
+    """About ``rows`` rows chosen by a seeded hash of the key (same for any partitioning)."""
+    n = z.count()
+    frac = min(1.0, rows / max(n, 1))
+    if frac >= 1.0:
+        return z
+    u = (F.xxhash64(F.lit(seed), F.col(KEY)).cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
+    return z.where(u < F.lit(frac))
+
 
 def graph(m: Matrix, k: int = MAX_NEIGHBORS) -> DataFrame:
     if "graph" not in m.cache:
@@ -228,7 +243,11 @@ def candidate_silhouettes(m: Matrix, which=("lof", "iso", "pca")) -> dict:
         arrays.append(F.array(F.col("anomaly_pca_label")))
         names.append(("pca", 0))
     z = z.select(KEY, "features", F.concat(*arrays).alias("labels"))
-    scores = silhouette.silhouettes(z, len(names), KEY, m.n)
+    if m.n <= SILHOUETTE_EXACT_LIMIT:
+        scores = silhouette.silhouettes(z, len(names), KEY, m.n)
+    else:
+        # All pairs are too many: score a hashed sample of rows against every row.
+        scores, _ = silhouette.silhouettes(z, len(names), KEY, m.n, sample=_hash_sample(z, SILHOUETTE_SAMPLE))
     out = {}
     for (model, i), s in zip(names, scores):
         out.setdefault(model, []).append(s)
@@ -383,8 +402,6 @@ def sampled_silhouette(spark: SparkSession, tables_dir: str, sample_rows: int =
     m = matrix_for(spark, tables_dir)
     z = m.z.join(pca_labels(m).select(KEY, F.array("anomaly_pca_label").alias("labels")), KEY)
     z = z.select(KEY, "features", "labels")
-    frac = min(1.0, sample_rows / max(m.n, 1))
-    u = (F.xxhash64(F.lit(seed), F.col(KEY)).cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    sample = z.where(u < F.lit(frac)) if frac < 1.0 else z
+    sample = _hash_sample(z, sample_rows, seed)
     scores, scored = silhouette.silhouettes(z, 1, KEY, m.n, sample=sample)
     return spark.createDataFrame([(scores[0], scored)], "silhouette double, sample_rows bigint")

@@ -238,3 +238,12 @@ def test_forest_same_for_any_partitioning_and_finds_outlier(spark):
     assert top == "P017"
     assert all(0 < v < 1 for v in scores.values())
     assert a.groupby("tree").size().max() <= 2 * 64 - 1
+
+
+def test_prefiltered_tree_sample_equals_full_ranking(spark):
+    rng = np.random.default_rng(9)
+    z = vectors(spark, rng.normal(size=(2000, 2)))
+    fast = iforest.sample_rows(z, "PODID", 10, 32, 42, n=2000).select("tree", "PODID")
+    full = iforest.sample_rows(z, "PODID", 10, 32, 42).select("tree", "PODID")
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
+    assert fast.count() == 10 * 32
