@@ -33,10 +33,13 @@ def read_towns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_towns_csv(spark: SparkSession, path: str) -> DataFrame:
     """A town CSV with a header.
 
-    Every cell is read as text (no inference pass, so codes keep their leading
-    zeros) and the known columns are cast by name; missing ones become null.
+    Every cell is read as text, untrimmed (no inference pass, so codes keep
+    their leading zeros) and the known columns are cast by name; missing ones
+    become null.
     """
-    raw = spark.read.option("header", True).csv(path)
+    raw = (spark.read.option("header", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     present = set(raw.columns)
     cols = [
         (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present
