@@ -92,6 +92,29 @@ def new_and_cleared_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy("insertion_time"))
 
 
+def detector_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run in order: PODs published, how many of them each detector flagged, the
+    shares, and each detector's share change from the previous run.
+
+    A detector whose share creeps up or down run after run is drifting even when the
+    ensemble count stays level.  Copies appended by reruns count once.
+    """
+    per_run = _first_rows(read_history(spark, tables_dir))
+    shorts = {"anomaly_pca_label": "pca", "anomaly_iso_label": "iso",
+              "anomaly_lof_label": "lof", "anomaly_ensemble": "ensemble"}
+    runs = per_run.groupBy("insertion_time").agg(
+        F.count(F.lit(1)).alias("pods"),
+        *[F.count_if(F.col(c) == 1).alias(f"{s}_pods") for c, s in shorts.items()])
+    # One row per run: runs are few, so ordering them in one partition is cheap.
+    order = Window.orderBy("insertion_time")
+    shares = [(F.col(f"{s}_pods") / F.col("pods")).alias(f"{s}_share") for s in shorts.values()]
+    changes = [(F.col(f"{s}_share") - F.lag(f"{s}_share").over(order)).alias(f"{s}_share_change")
+               for s in ("pca", "iso", "lof")]
+    return (runs.select("insertion_time", "pods", *[f"{s}_pods" for s in shorts.values()], *shares)
+            .select("*", *changes)
+            .orderBy("insertion_time"))
+
+
 def merge_runs(state_table: str, run_rows: DataFrame, first_run) -> None:
     """Upsert runs into the POD-keyed state table, each run as its own delta.
 

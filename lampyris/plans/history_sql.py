@@ -47,3 +47,21 @@ SELECT r.insertion_time,
        (SELECT count(*) FROM pods c WHERE c.insertion_time = r.insertion_time
           AND EXISTS (SELECT 1 FROM pods p WHERE p.insertion_time = r.prev AND p."PODID" = c."PODID")) AS kept_pods
 FROM runs r ORDER BY r.insertion_time"""
+
+DETECTOR_DRIFT_BY_RUN = """
+WITH per_pod AS (
+  SELECT "PODID", insertion_time, arg_min(anomaly_pca_label, id) AS pca, arg_min(anomaly_iso_label, id) AS iso,
+         arg_min(anomaly_lof_label, id) AS lof, arg_min(anomaly_ensemble, id) AS ens
+  FROM flag_history GROUP BY "PODID", insertion_time),
+runs AS (
+  SELECT insertion_time, count(*) AS pods, count(*) FILTER (WHERE pca = 1) AS pca_pods,
+         count(*) FILTER (WHERE iso = 1) AS iso_pods, count(*) FILTER (WHERE lof = 1) AS lof_pods,
+         count(*) FILTER (WHERE ens = 1) AS ensemble_pods
+  FROM per_pod GROUP BY insertion_time)
+SELECT insertion_time, pods, pca_pods, iso_pods, lof_pods, ensemble_pods,
+       pca_pods / pods AS pca_share, iso_pods / pods AS iso_share, lof_pods / pods AS lof_share,
+       ensemble_pods / pods AS ensemble_share,
+       pca_pods / pods - lag(pca_pods / pods) OVER (ORDER BY insertion_time) AS pca_share_change,
+       iso_pods / pods - lag(iso_pods / pods) OVER (ORDER BY insertion_time) AS iso_share_change,
+       lof_pods / pods - lag(lof_pods / pods) OVER (ORDER BY insertion_time) AS lof_share_change
+FROM runs"""

@@ -39,6 +39,7 @@ def reference_sql() -> dict[str, str]:
         "latest_run_flags": H.LATEST_RUN_FLAGS,
         "flag_state_upsert": H.FLAG_STATE_UPSERT,
         "new_and_cleared_flags": H.NEW_AND_CLEARED_FLAGS,
+        "detector_drift_by_run": H.DETECTOR_DRIFT_BY_RUN,
         "standardized_features": D.STANDARDIZED_FEATURES,
         "knn_graph": D.KNN_GRAPH,
         "lof_scores": D.LOF_SCORES,

@@ -35,6 +35,7 @@ JOBS = {
     "latest_run_flags": history.latest_run_flags,
     "flag_state_upsert": history.flag_state_upsert,
     "new_and_cleared_flags": history.new_and_cleared_flags,
+    "detector_drift_by_run": history.detector_drift_by_run,
     "standardized_features": detection.standardized_features,
     "knn_graph": detection.knn_graph,
     "lof_scores": detection.lof_scores,
