@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lampyris.config import MEASURES
+from lampyris.config import ENTITY, MEASURES
+from lampyris.operators import features as feat
 from lampyris.sources.feed import classify, feed_readings, quarantine, read_feed, value_kinds
+from lampyris.sources.towns import read_towns
 from lampyris.workspace import new_location, write_table
 
 
@@ -37,6 +40,42 @@ def ingest_feed_messages(spark: SparkSession, tables_dir: str, output: str | Non
     return table
 
 
+def live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One live reading per POD and period.
+
+    Redelivered bodies count once; when several messages carry the same POD
+    and period, the latest-arrived one wins (highest ``msg_seq``, then line,
+    on equal arrival), as a later upload does for documents.  Readings with
+    no POD or no parseable period cannot be matched and are kept as they are.
+    """
+    feed = read_feed(spark, tables_dir)
+    msgs = feed.join(first_deliveries(feed).select("msg_seq"), "msg_seq", "left_semi")
+    live = feed_readings(classify(msgs), keep=("arrived_at",))
+    period = [ENTITY, "start_ts", "end_ts"]
+    keyed = F.col(ENTITY).isNotNull() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    newest = Window.partitionBy(*period).orderBy(F.desc("arrived_at"), F.desc("msg_seq"), F.desc("line_no"))
+    kept = (live.where(keyed).withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).drop("_rank"))
+    return kept.unionByName(live.where(~keyed))
+
+
+def feed_monthly_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Monthly per-capita feature rows built from the live feed alone.
+
+    Live readings (see ``live_readings``) are joined to towns, summed and
+    averaged per POD and month, and pivoted like the document features: one
+    row per POD that reports in every month the feed carries, sums then
+    means.  The detectors can score these rows before the month's documents
+    are uploaded.
+    """
+    monthly = (feat.monthly_energy(feat.joined_energy(live_readings(spark, tables_dir), read_towns(spark, tables_dir)))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    months = feat.months_present(monthly)
+    table = write_table(feat.pivot_features(monthly, months), output or new_location(spark, "feed-features"))
+    monthly.unpersist()
+    return table
+
+
 def quarantine_feed_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Feed messages that yield no reading, with the reason, written as their own table."""
     q = quarantine(classify(read_feed(spark, tables_dir)))
