@@ -43,6 +43,25 @@ def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.month_coverage(m, len(feat.months_present(m)))
 
 
+def pod_missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PODs that miss some month present in the joined data, and which months they miss.
+
+    These are the PODs ``build_features`` leaves out; the list tells a gap in
+    uploads (one month) from a POD that started or stopped reporting (a run
+    of months at either end).  Each POD holds at most twelve months, so the
+    per-POD month set stays small however many readings it has.
+    """
+    m = monthly(spark, tables_dir)
+    months = feat.months_present(m)
+    every = F.array(*[F.lit(int(x)) for x in months]) if months else F.array().cast("array<int>")
+    return (m.where(F.col(ENTITY).isNotNull())
+            .groupBy(ENTITY)
+            .agg(F.count(F.lit(1)).alias("months"), F.collect_set(F.col("month").cast("int")).alias("_have"))
+            .where(F.col("months") < len(months))
+            .select(ENTITY, "months", (F.lit(len(months)) - F.col("months")).alias("missing"),
+                    F.array_sort(F.array_except(every, "_have")).alias("missing_months")))
+
+
 def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months present among joined rows, ascending, with their row counts."""
     return (joined_rows(spark, tables_dir).where(F.col("month").isNotNull())

@@ -20,6 +20,7 @@ def reference_sql() -> dict[str, str]:
         "monthly_energy": R.MONTHLY_ENERGY,
         "distinct_months": R.DISTINCT_MONTHS,
         "month_coverage": R.MONTH_COVERAGE,
+        "pod_missing_months": R.POD_MISSING_MONTHS,
         "build_features": R.BUILD_FEATURES,
         "build_features_required_months": R.BUILD_FEATURES_REQUIRED_MONTHS,
         "unmatched_town_codes": R.UNMATCHED_TOWN_CODES,

@@ -113,6 +113,14 @@ SELECT "PODID", count(DISTINCT month) AS months, (SELECT total FROM m) AS total_
 FROM joined WHERE month IS NOT NULL AND "PODID" IS NOT NULL GROUP BY "PODID" """
 
 
+POD_MISSING_MONTHS = f"""WITH {JOINED},
+every AS (SELECT DISTINCT month FROM joined WHERE month IS NOT NULL),
+per AS (SELECT "PODID", list(DISTINCT month) AS have FROM joined
+        WHERE month IS NOT NULL AND "PODID" IS NOT NULL GROUP BY "PODID")
+SELECT "PODID", len(have) AS months, (SELECT count(*) FROM every) - len(have) AS missing,
+       list_sort(list_filter((SELECT list(month) FROM every), lambda x: NOT list_contains(have, x))) AS missing_months
+FROM per WHERE len(have) < (SELECT count(*) FROM every)"""
+
 def _features(required: str | None) -> str:
     sums = ", ".join(f"max(energy_sum) FILTER (WHERE month = {m}) AS \"TotalActiveEnergy_sum_{m}\""
                      for m in range(1, 13))

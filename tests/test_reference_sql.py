@@ -16,6 +16,7 @@ JOBS = {
     "monthly_energy": features.monthly_energy,
     "distinct_months": features.distinct_months,
     "month_coverage": features.month_coverage,
+    "pod_missing_months": features.pod_missing_months,
     "build_features": features.build_features,
     "build_features_required_months": features.build_features_required_months,
     "unmatched_town_codes": features.unmatched_town_codes,
