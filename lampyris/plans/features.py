@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lampyris.config import ENERGY, ENTITY, MEASURES
@@ -43,6 +43,25 @@ def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.month_coverage(m, len(feat.months_present(m)))
 
 
+def monthly_energy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per POD and month, per-capita energy and its change from the POD's previous month.
+
+    A sudden step up or down (lamps failing, a meter replaced, a circuit
+    added) shows as a large ``change`` between consecutive reported months;
+    ``prev_month`` names the month compared against, which is not the
+    calendar month before when the POD skipped one.  The window holds one
+    POD's months, at most twelve rows, however skewed the readings are.
+    """
+    m = feat.monthly_energy(joined_rows(spark, tables_dir)).where(F.col(ENTITY).isNotNull())
+    before = Window.partitionBy(ENTITY).orderBy("month")
+    prev_sum = F.lag("energy_sum").over(before)
+    return m.select(ENTITY, "month", "energy_sum",
+                    F.lag("month").over(before).alias("prev_month"),
+                    prev_sum.alias("prev_energy_sum"),
+                    (F.col("energy_sum") - prev_sum).alias("change"),
+                    F.when(prev_sum != 0, (F.col("energy_sum") - prev_sum) / F.abs(prev_sum)).alias("relative_change"))
+
+
 def pod_missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PODs that miss some month present in the joined data, and which months they miss.
 

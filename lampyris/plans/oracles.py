@@ -21,6 +21,7 @@ def reference_sql() -> dict[str, str]:
         "distinct_months": R.DISTINCT_MONTHS,
         "month_coverage": R.MONTH_COVERAGE,
         "pod_missing_months": R.POD_MISSING_MONTHS,
+        "monthly_energy_change": R.MONTHLY_ENERGY_CHANGE,
         "build_features": R.BUILD_FEATURES,
         "build_features_required_months": R.BUILD_FEATURES_REQUIRED_MONTHS,
         "unmatched_town_codes": R.UNMATCHED_TOWN_CODES,

@@ -113,6 +113,16 @@ SELECT "PODID", count(DISTINCT month) AS months, (SELECT total FROM m) AS total_
 FROM joined WHERE month IS NOT NULL AND "PODID" IS NOT NULL GROUP BY "PODID" """
 
 
+MONTHLY_ENERGY_CHANGE = f"""WITH {JOINED},
+m AS (SELECT "PODID", month, sum(energy) AS energy_sum FROM joined
+      WHERE month IS NOT NULL AND "PODID" IS NOT NULL GROUP BY "PODID", month)
+SELECT "PODID", month, energy_sum,
+       lag(month) OVER w AS prev_month, lag(energy_sum) OVER w AS prev_energy_sum,
+       energy_sum - lag(energy_sum) OVER w AS change,
+       CASE WHEN lag(energy_sum) OVER w <> 0
+            THEN (energy_sum - lag(energy_sum) OVER w) / abs(lag(energy_sum) OVER w) END AS relative_change
+FROM m WINDOW w AS (PARTITION BY "PODID" ORDER BY month)"""
+
 POD_MISSING_MONTHS = f"""WITH {JOINED},
 every AS (SELECT DISTINCT month FROM joined WHERE month IS NOT NULL),
 per AS (SELECT "PODID", list(DISTINCT month) AS have FROM joined

@@ -17,6 +17,7 @@ JOBS = {
     "distinct_months": features.distinct_months,
     "month_coverage": features.month_coverage,
     "pod_missing_months": features.pod_missing_months,
+    "monthly_energy_change": features.monthly_energy_change,
     "build_features": features.build_features,
     "build_features_required_months": features.build_features_required_months,
     "unmatched_town_codes": features.unmatched_town_codes,
