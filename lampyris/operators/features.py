@@ -76,6 +76,18 @@ def month_coverage(monthly: DataFrame, total_months: int) -> DataFrame:
                     (F.col("months") == F.lit(total_months)).alias("complete")))
 
 
+def missing_months(monthly: DataFrame, months) -> DataFrame:
+    """PODs lacking some of ``months``, with the count and sorted list of the months they lack."""
+    months = sorted(int(m) for m in months)
+    every = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<int>")
+    return (monthly.where(F.col(ENTITY).isNotNull() & F.col("month").isin(months))
+            .groupBy(ENTITY)
+            .agg(F.count(F.lit(1)).alias("months"), F.collect_set(F.col("month").cast("int")).alias("_have"))
+            .where(F.col("months") < len(months))
+            .select(ENTITY, "months", (F.lit(len(months)) - F.col("months")).alias("missing"),
+                    F.array_sort(F.array_except(every, "_have")).alias("missing_months")))
+
+
 def feature_columns(months, measure: str = ENERGY) -> list[str]:
     return ([f"{measure}_sum_{m}" for m in months] + [f"{measure}_mean_{m}" for m in months])
 

@@ -29,6 +29,16 @@ def monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.monthly_energy(joined_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def monthly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly table written under the checkpoint folder and read back.
+
+    Jobs that need the month list before their main pass read the documents
+    once this way; the written table (PODs x months) is small next to the
+    readings, and nothing stays cached after the job.
+    """
+    return write_table(feat.monthly_energy(joined_rows(spark, tables_dir)), new_location(spark, "monthly"))
+
+
 def monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum and mean of per-capita energy and reading count per (POD, month).
 
@@ -39,7 +49,7 @@ def monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months each POD has after the town join and whether it has them all."""
-    m = monthly(spark, tables_dir)
+    m = monthly_table(spark, tables_dir)
     return feat.month_coverage(m, len(feat.months_present(m)))
 
 
@@ -70,15 +80,8 @@ def pod_missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     of months at either end).  Each POD holds at most twelve months, so the
     per-POD month set stays small however many readings it has.
     """
-    m = monthly(spark, tables_dir)
-    months = feat.months_present(m)
-    every = F.array(*[F.lit(int(x)) for x in months]) if months else F.array().cast("array<int>")
-    return (m.where(F.col(ENTITY).isNotNull())
-            .groupBy(ENTITY)
-            .agg(F.count(F.lit(1)).alias("months"), F.collect_set(F.col("month").cast("int")).alias("_have"))
-            .where(F.col("months") < len(months))
-            .select(ENTITY, "months", (F.lit(len(months)) - F.col("months")).alias("missing"),
-                    F.array_sort(F.array_except(every, "_have")).alias("missing_months")))
+    m = monthly_table(spark, tables_dir)
+    return feat.missing_months(m, feat.months_present(m))
 
 
 def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
