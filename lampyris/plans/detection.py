@@ -383,6 +383,16 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled(matrix_for(spark, tables_dir))
 
 
+def feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three detectors and their vote over feature rows built from the live feed alone.
+
+    Scores the months the feed carries before their documents are uploaded;
+    the detectors tune and fit on these rows as on the document features.
+    """
+    from lampyris.plans.feed import feed_monthly_features
+    return labelled(standardized_matrix(feed_monthly_features(spark, tables_dir)))
+
+
 def detector_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags and silhouette of each detector's final split."""
     m = matrix_for(spark, tables_dir)

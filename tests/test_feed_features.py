@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampyris.functions.columns import digit_code
-from lampyris.plans import feed
+from lampyris.plans import detection, feed
 from lampyris.sources.feed import classify, feed_readings, read_feed
 from lampyris.sources.towns import read_towns
 from tests.conftest import assert_same_rows, data_dir
@@ -83,3 +83,17 @@ def test_later_message_wins_for_same_period(spark):
     # Every period of any message survives: a redelivered body's first delivery is kept.
     periods = feed_readings(classify(read_feed(spark, folder))).select("PODID", "start_ts", "end_ts")
     assert keyed.count() == periods.dropna().distinct().count()
+
+
+def test_feed_anomalies_label_every_complete_feed_row_once(spark):
+    folder = data_dir("sf0.01")
+    rows = feed.feed_monthly_features(spark, folder)
+    complete = rows.dropna().select("PODID")
+    out = detection.feed_anomalies(spark, folder)
+    labels = ["anomaly_pca_label", "anomaly_iso_label", "anomaly_lof_label"]
+    assert out.columns == ["PODID", *labels, "anomaly_ensemble"]
+    got = {r.PODID: r for r in out.collect()}
+    assert len(got) == out.count()
+    assert set(got) == {r.PODID for r in complete.collect()}
+    for r in got.values():
+        assert r.anomaly_ensemble == int(sum(r[c] for c in labels) >= 2)
