@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampyris.config import ENTITY, MEASURES
@@ -53,9 +53,13 @@ def live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = feed_readings(classify(msgs), keep=("arrived_at",))
     period = [ENTITY, "start_ts", "end_ts"]
     keyed = F.col(ENTITY).isNotNull() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-    newest = Window.partitionBy(*period).orderBy(F.desc("arrived_at"), F.desc("msg_seq"), F.desc("line_no"))
-    kept = (live.where(keyed).withColumn("_rank", F.row_number().over(newest))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    # max_by combines on the map side, so a period sent in very many messages
+    # does not gather in one task.
+    rest = [c for c in live.columns if c not in period]
+    order = F.struct("arrived_at", "msg_seq", "line_no")
+    kept = (live.where(keyed).groupBy(*period)
+            .agg(F.max_by(F.struct(*rest), order).alias("r"))
+            .select(*[F.col(f"r.{c}").alias(c) if c in rest else F.col(c) for c in live.columns]))
     return kept.unionByName(live.where(~keyed))
 
 
