@@ -1,5 +1,7 @@
 """Feature rows built from the live feed, checked against a plain-Python recomputation."""
 
+import datetime as dt
+import json
 from collections import defaultdict
 
 import pytest
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lampyris.functions.columns import digit_code
 from lampyris.plans import detection, feed
-from lampyris.sources.feed import classify, feed_readings, read_feed
-from lampyris.sources.towns import read_towns
+from lampyris.sources.feed import FEED, classify, feed_readings, read_feed
+from lampyris.sources.towns import TOWNS, read_towns
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -97,3 +99,32 @@ def test_feed_anomalies_label_every_complete_feed_row_once(spark):
     assert set(got) == {r.PODID for r in complete.collect()}
     for r in got.values():
         assert r.anomaly_ensemble == int(sum(r[c] for c in labels) >= 2)
+
+
+def _body(lines):
+    """A feed body in the document layout; readings are made up for the test."""
+    return json.dumps({"UrbanDataset": {"values": {"line": [
+        {"coordinates": {"latitude": 41.9, "longitude": 12.5, "height": 20.0},
+         "period": {"start_ts": start, "end_ts": end},
+         "property": [{"name": "PODID", "val": pod}, {"name": "TownCode", "val": "067305"},
+                      {"name": "TotalActiveEnergy", "val": energy}]}
+        for pod, start, end, energy in lines]}}})
+
+
+def test_correction_wins_and_redelivery_counts_once(spark, tmp_path):
+    period = ("2025-01-03T10:00:00", "2025-01-03T10:15:00")
+    first = _body([("PD-A", *period, "10"), ("PD-B", *period, "5")])
+    correction = _body([("PD-A", *period, "30")])
+    t0 = dt.datetime(2025, 1, 3, 11, 0, 0)
+    feed_rows = [(1, 0, t0, first),
+                 (2, 1, t0 + dt.timedelta(hours=1), correction),
+                 (3, 0, t0 + dt.timedelta(hours=2), first)]   # the first body delivered again
+    spark.createDataFrame(feed_rows, FEED).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    spark.createDataFrame([("067305", "Town", "RM", 100, 12.5)], TOWNS) \
+        .write.parquet(str(tmp_path / "towns.parquet"))
+
+    live = {r.PODID: r for r in feed.live_readings(spark, str(tmp_path)).collect()}
+    assert {p: (r.TotalActiveEnergy, r.msg_seq) for p, r in live.items()} == {"PD-A": (30.0, 2), "PD-B": (5.0, 1)}
+
+    got = {r.PODID: tuple(r)[1:] for r in feed.feed_monthly_features(spark, str(tmp_path)).collect()}
+    assert got == {"PD-A": (0.3, 0.3), "PD-B": (0.05, 0.05)}
