@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampyris.llm import decontaminate, near_duplicates, quality_gam, repeated_lines, source_mix
+from lampyris.llm import decontaminate, edited_digests, near_duplicates, page_text, quality_gam, repeated_lines, secret_scan, source_mix, warc
 from lampyris.sources.tables import read_table
+from lampyris.workspace import new_location
 
 #: Texts that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -50,3 +51,27 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = F.length(F.coalesce("text", F.lit(""))) - F.length(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit(""))) + 1
     return (repeated_lines.drop_repeated_lines(docs.withColumn("n_lines", lines.cast("long")), count="n_dropped")
             .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, by pattern and by a model trained on what the patterns find."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return secret_scan.secret_report(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, free of what its site adds."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives written from all pages hold: one record per page, repeated payloads once."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), new_location(spark, "warc"))
+    return warc.read_archives(archives, payloads=False).where("kind != 'gap'").select(
+        F.substring_index("record_id", ":", -1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"),
+        F.substring_index("refers_to", ":", -1).try_cast("long").alias("refers_to"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document beside that of an edited copy and of the next document."""
+    return edited_digests.compare_with_edits(read_table(spark, tables_dir, "documents"))
