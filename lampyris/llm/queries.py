@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampyris.llm import decontaminate, edited_digests, near_duplicates, page_text, quality_gam, repeated_lines, secret_scan, source_mix, warc
+from lampyris.llm import decontaminate, edited_digests, near_duplicates, page_text, quality_gam, repeated_lines, repeated_strings, secret_scan, source_mix, warc
 from lampyris.sources.tables import read_table
 from lampyris.workspace import new_location
 
@@ -75,3 +75,9 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document beside that of an edited copy and of the next document."""
     return edited_digests.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once strings of 50 bytes from earlier documents are gone."""
+    left = repeated_strings.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
