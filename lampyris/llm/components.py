@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every node of ``edges (a, b)``; a component is named by its smallest id.
 
     Alternates two steps that hang every node on the smallest node near it
-    until nothing changes.  The number of steps grows with the logarithm of
+    until every node hangs on the root of its tree.  The number of steps grows with the logarithm of
     the graph's size; each is a join and an aggregate, and its result is
     written to the shared folder, so no lineage builds up.
     """
@@ -34,13 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     home = new_location(spark, "components")
     links = (edges.where("a != b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state, step = None, 0
+    step = 0
     while True:
         links = write_table(_stars(_stars(links, True), False), f"{home}/{step}")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = links.select(F.col("a").alias("id"), F.lit(1).alias("below")).unionAll(links.select("b", F.lit(0)))
+        seen = ends.groupBy("id").agg(F.sum("below").alias("above"), F.min("below").alias("below"))
+        if seen.where("above > 1 or above = 1 and below = 0").isEmpty():  # every node hangs on one root
             break
-        state, step = now, step + 1
+        step += 1
     roots = links.select(F.col("b").alias("id")).distinct()
     return (links.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .unionAll(roots.select("id", F.col("id").alias("component"))))

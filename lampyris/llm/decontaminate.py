@@ -47,9 +47,14 @@ class ItemIndex:
         self.parts = [p for p in parts if len(p[1]) + len(p[2])]
         words = [np.concatenate(p[1:]) for p in self.parts]
         self.terms = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
+        places = [np.searchsorted(self.terms, w) for w in words]
+        common = np.bincount(np.concatenate([*places, np.zeros(0, np.int64)]), minlength=len(self.terms))
+        # items that share their most common term lie together, so that bounds of blocks are tight
+        order = sorted(range(len(words)), key=lambda i: (int(places[i][common[places[i]].argmax()]), i))
+        self.parts, words = [self.parts[i] for i in order], [words[i] for i in order]
         counts = np.zeros((-(-len(words) // BLOCK) * BLOCK, len(self.terms)), np.float32)
-        for row, w in enumerate(words):
-            np.add.at(counts[row], np.searchsorted(self.terms, w), 1)
+        for row, i in enumerate(order):
+            np.add.at(counts[row], places[i], 1)
         length = counts.sum(1, keepdims=True)
         holding = (counts > 0).sum(0)
         rarity = np.log1p((len(words) - holding + 0.5) / (holding + 0.5))
@@ -70,23 +75,33 @@ class ItemIndex:
         term = np.searchsorted(self.terms, words)
         term[term == len(self.terms)] = 0
         known = self.terms[term] == words
-        pairs = np.unique(half[known] * len(self.terms) + term[known])
+        pairs = np.sort(half[known] * len(self.terms) + term[known])
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
         half, term = np.divmod(pairs, len(self.terms))
         n = int(halves.sum())
         owner = np.repeat(np.arange(len(counts)), halves)
+        goes_on = np.append(owner[1:] == owner[:-1], False)  # a passage is a half and the next one of the same text
         cuts = np.searchsorted(half, np.arange(n + 1))
+
+        def reaching(halves, terms, weights):
+            sums = np.bincount(halves, weights[terms], n)
+            sums[:-1] += np.where(goes_on[:-1], sums[1:], 0)
+            return sums >= THRESHOLD
+
         for block, most in enumerate(self.most):
-            bound = np.bincount(half, most[term], n)
-            joined = bound.copy()  # a passage is a half and the next one of the same text
-            joined[:-1] += np.where(owner[1:] == owner[:-1], bound[1:], 0)
-            for h in np.flatnonzero(joined >= THRESHOLD):
-                last = h + 1 if h + 1 < n and owner[h + 1] == owner[h] else h
-                found = np.unique(term[cuts[h]:cuts[last + 1]])
-                scores = self.weights[block][:, found].sum(1)
-                for row in np.flatnonzero(scores >= THRESHOLD):
-                    at = int(owner[h])
-                    begin = int(starts[at] + (h - first_half[at]) * HALF)
-                    yield at, block * BLOCK + int(row), float(scores[row]), begin, int(min(begin + 2 * HALF, starts[at] + counts[at]))
+            open_halves = reaching(half, term, most)
+            if not open_halves.any():
+                continue
+            open_halves[1:] |= open_halves[:-1] & goes_on[:-1]
+            inside = open_halves[half]
+            near, terms = half[inside], term[inside]
+            for row, weights in enumerate(self.weights[block]):
+                for h in np.flatnonzero(reaching(near, terms, weights)):
+                    found = np.unique(term[cuts[h]:cuts[h + 1 + goes_on[h]]])
+                    if (score := float(weights[found].sum())) >= THRESHOLD:
+                        at = int(owner[h])
+                        begin = int(starts[at] + (h - first_half[at]) * HALF)
+                        yield at, block * BLOCK + row, score, begin, int(min(begin + 2 * HALF, starts[at] + counts[at]))
 
 
 def _runs(words: np.ndarray) -> set:

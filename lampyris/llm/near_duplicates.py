@@ -10,10 +10,11 @@ exact Jaccard similarity of their shingle sets decides.
 
 Texts of equal words are one class from the start, and only the one of the
 smallest id takes part in the search.  The members of a bucket are compared
-with two centres each round, not with each other: the member most like all
-that it was compared with so far (often the text the others were copied from)
-and one drawn at random.  Rounds go on for as long as they find links between
-classes, so a large group costs rows in proportion to its size.
+with centres, not with each other: a bucket's centres are the member most like
+all that it was compared with so far (often the text the others were copied
+from) and one drawn at random.  Each round a text is compared with the centre
+of either kind that it meets in most buckets, and rounds go on for as long as they find links
+between classes, so a large group costs rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -182,12 +183,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                         F.min(F.struct(draw, member.alias("member"))).alias("drawn"),
                         F.min("part").alias("low"), F.max("part").alias("high"))
                    .where("low != high")
-                   .select("bucket", F.explode(F.array("middle.member", "drawn.member")).alias("centre")))
-        pairs = (placed.join(centres, "bucket").where("part != centre.part")
-                 .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
-                 .distinct())
+                   .select("bucket", F.posexplode(F.array("middle.member", "drawn.member")).alias("kind", "centre")))
+        met = (placed.join(centres, "bucket").where("part != centre.part")
+               .groupBy("doc_id", "kind", F.col("centre.doc_id").alias("centre")).agg(F.count(F.lit(1)).alias("times")))
+        pairs = met.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"),
+                           "doc_id", "kind", "centre", "times")
         if tests is not None:
             pairs = pairs.join(tests, ["a", "b"], "left_anti")
+        pairs = (pairs.groupBy("doc_id", "kind").agg(F.max(F.struct("times", F.xxhash64("centre"), "a", "b")).alias("best"))
+                 .select("best.a", "best.b").distinct())
         found = write_table(_compared(pairs, sets), f"{home}/tests-{turn}")
         if found.where(F.col("similarity") >= SIMILARITY).isEmpty():
             break
