@@ -176,6 +176,6 @@ def with_next(docs: DataFrame, work, schema: str, rows_per_task: int = 5_000) ->
 
     home = F.explode(F.pandas_udf(homes, "array<int>")("place")).alias("home")
     placed = docs.select("doc_id", "text", "place", home).select(
-        "doc_id", "text", "place", F.pmod("home", F.lit(len(firsts))).alias("home"), (F.col("home") < 0).alias("follows"))
-    return (placed.repartition(len(firsts), "home").sortWithinPartitions("home", "follows", "place", "text")
+        "doc_id", "text", "place", F.pmod("home", F.lit(max(1, len(firsts)))).alias("home"), (F.col("home") < 0).alias("follows"))
+    return (placed.repartition(max(1, len(firsts)), "home").sortWithinPartitions("home", "follows", "place", "text")
             .select("home", "follows", "doc_id", "text").mapInArrow(walk, schema))

@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampyris.workspace import new_location, write_table
+
 #: A class is part of a template from this many pages on, if half of the host's pages have it.
 LEAST_PAGES = 3
 
@@ -125,7 +127,9 @@ def _occurrences(batches):
 def site_templates(pages: DataFrame) -> DataFrame:
     """``(host, texts)``: hashes of the texts in each host's template; hosts without any have no row."""
     found = pages.select("page_id", "url", "html").mapInArrow(_occurrences, "host string, token long, is_text boolean, spot long")
-    vectors = found.groupBy("host", "token", "is_text").agg(F.bit_xor("spot").alias("vector"), F.count(F.lit(1)).alias("pages"))
+    vectors = write_table(
+        found.groupBy("host", "token", "is_text").agg(F.bit_xor("spot").alias("vector"), F.count(F.lit(1)).alias("pages")),
+        new_location(pages.sparkSession, "site-tokens"))
     classes = vectors.groupBy("host", "vector", "pages").agg(
         F.count_if(~F.col("is_text")).alias("tags"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
     most = vectors.groupBy("host").agg(F.max("pages").alias("most"))

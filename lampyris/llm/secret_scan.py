@@ -8,6 +8,7 @@ than the second by a margin per character.  All of it is DataFrame expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 #: How much likelier, in nats a character pair, a secret must be than an identifier.
 MARGIN = 0.5
+#: Weight, in pairs, of a character's overall frequency beside its count after another one.
+PRIOR_PAIRS = 5
 #: Documents that labelled samples are taken from, at most (drawn by a hash of the id).
 SAMPLE_DOCUMENTS = 20_000
 
@@ -46,7 +49,8 @@ class Model:
 def train(samples: DataFrame) -> Model:
     """Fit on ``samples (token, secret)``: 1 for known secrets, 0 for ordinary identifiers.
 
-    Pairs never seen count half; without samples of a kind all pairs are equally likely in it.
+    A character's rare followers are estimated from how often each character
+    follows any; without samples of a kind all pairs are equally likely in it.
     """
     width = len(ALPHABET) + 1
     at = F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("at")
@@ -55,17 +59,13 @@ def train(samples: DataFrame) -> Model:
     counts = pairs.groupBy((code[0] * width + code[1]).alias("pair")).agg(
         F.count_if(F.col("secret") == 1).alias("secrets"), F.count_if(F.col("secret") == 0).alias("others"))
     seen = {r["pair"]: (r["secrets"], r["others"]) for r in counts.collect()}
-    rows = [[seen.get(a * width + b, (0, 0)) for b in range(width)] for a in range(width)]
-    ratios = []
-    for row in rows:
-        secrets, others = (sum(x[k] for x in row) + 0.5 * width for k in (0, 1))
-        ratios += [_log((s + 0.5) / secrets) - _log((o + 0.5) / others) for s, o in row]
-    return Model(ratios)
-
-
-def _log(x: float) -> float:
-    from math import log
-    return log(x)
+    logs = []
+    for kind in (0, 1):
+        rows = [[seen.get(a * width + b, (0, 0))[kind] for b in range(width)] for a in range(width)]
+        follows = [sum(column) + 0.5 for column in zip(*rows, strict=True)]
+        prior = [PRIOR_PAIRS * f / sum(follows) for f in follows]
+        logs.append([log((n + p) / (sum(row) + PRIOR_PAIRS)) for row in rows for n, p in zip(row, prior, strict=True)])
+    return Model([secret - other for secret, other in zip(*logs, strict=True)])
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
