@@ -15,11 +15,11 @@ from lampyris.config import NULL_TOKENS
 _MICROS_PER_DAY = 86_400_000_000
 
 # ISO date-time: date, 'T' or space, time, optional fraction, optional offset.
-_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Plain decimal text: optional sign, digits with an optional '.' part.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -52,7 +52,7 @@ def is_decimal_text(text) -> Column:
 def digit_code(text) -> Column:
     """The integer value of a non-empty all-digit string (leading zeros dropped), else null."""
     c = _col(text)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def parse_timestamp(text, default_offset: str = "+00:00") -> Column:

@@ -61,9 +61,10 @@ def _top_k(dist: np.ndarray, ids_a, ids_b, k: int, same: bool):
     none = (np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float64))
     if dist.size == 0:
         return none
-    if same:
+    if same:  # both sides hold the same rows, in any order
         dist = dist.copy()
-        np.fill_diagonal(dist, np.inf)
+        column = {x: i for i, x in enumerate(ids_b)}
+        dist[np.arange(len(ids_a)), [column[x] for x in ids_a]] = np.inf
     kk = min(k, dist.shape[1] - (1 if same else 0))
     if kk <= 0:
         return none

@@ -144,7 +144,7 @@ def flatten_period_mode(docs: DataFrame) -> DataFrame:
         parse_timestamp(F.col("line.period.start_ts")).alias("start_ts"),
         parse_timestamp(F.col("line.period.end_ts")).alias("end_ts"),
     ).distinct()
-    joined = static.join(picked, "record_id", "inner")
+    joined = static.join(picked, "record_id", "left")
     cols = [F.col(c) for c in ("latitude", "longitude", "height", "start_ts", "end_ts")]
     cols += [null_token(F.col(n)).alias(n) for n in IDENTIFIERS]
     cols += [measure_value(null_token(F.col(n))).alias(n) for n in MEASURES]

@@ -1,14 +1,16 @@
-"""Nearest-neighbour graphs: exact by block pairs, approximate by sorted buckets."""
+"""Nearest-neighbour graphs: exact by block pairs, approximate by trees of random splits."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampyris.config import ENTITY
 from lampyris.operators.blocks import (BLOCK_SIZE, block_count, knn_candidates,
                                        paired_sides)
+from lampyris.workspace import new_location, write_table
 
 
 def _rank_top(cand: DataFrame, key: str, kk: int) -> DataFrame:
@@ -37,47 +39,46 @@ def knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
 
 
 def approx_knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
-                     bucket_size: int = BLOCK_SIZE, tables: int = 4, seed: int = 7) -> DataFrame:
-    """Approximate k-nearest-neighbour graph from random-projection buckets.
+                     cell_size: int = BLOCK_SIZE, trees: int = 16, seed: int = 7) -> DataFrame:
+    """Approximate k-nearest-neighbour graph from trees of random splits.
 
-    For each of ``tables`` random directions the rows are cut, by quantiles of
-    their projection, into equal-size buckets of about ``bucket_size`` rows,
-    twice with a half-bucket shift.  Exact neighbours are searched within each
-    bucket only, and the union of candidates is ranked.  Work is linear in the
-    number of rows for a fixed bucket size; returned distances are exact.
+    Each tree halves the rows again and again at the median of their projection
+    on a random direction, until cells hold about ``cell_size`` rows.  Exact
+    neighbours are searched within each cell, and the candidates of all trees
+    are ranked.  Medians are kept in tables, and work is linear in the number of
+    rows for a fixed cell size; returned distances are exact.  Rows that fit
+    into one cell need no second tree.
     """
     n = n if n is not None else z.count()
     kk = min(k, n - 1)
     if kk <= 0:
         return _empty(z, key)
-    d = len(z.select("features").first()["features"])
+    spark, d = z.sparkSession, len(z.select("features").first()["features"])
     key_type = z.schema[key].dataType.simpleString()
-    buckets = max(1, int(np.ceil(n / bucket_size)))
-    rng = np.random.default_rng(seed)
-    parts = []
-    for t in range(tables):
-        r = rng.normal(size=d)
-        r /= np.linalg.norm(r)
-        proj = F.aggregate(F.zip_with("features", F.array(*[F.lit(float(x)) for x in r]),
-                                      lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-        zp = z.select(key, "features", proj.alias("_p"))
-        for shift in (0.0, 0.5):
-            if buckets == 1 and shift > 0:
-                continue
-            probs = [(i + shift) / buckets for i in range(1, buckets)]
-            cuts = zp.approxQuantile("_p", probs, 1.0 / (10 * buckets)) if probs else []
-            bucket = F.lit(0)
-            for c in cuts:
-                bucket = bucket + (F.col("_p") >= F.lit(c)).cast("int")
-            zb = zp.withColumn("lo", bucket).withColumn("hi", bucket).drop("_p")
-            parts.append(zb.groupBy("lo", "hi").cogroup(zb.groupBy("lo", "hi"))
-                         .applyInPandas(knn_candidates(key, kk),
-                                        f"id {key_type}, neighbor {key_type}, distance double"))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.dropDuplicates(["id", "neighbor"])
-    return _rank_top(cand, key, kk)
+    levels = max(0, int(np.ceil(np.log2(n / cell_size))))
+    trees = trees if levels else 1
+    directions = np.random.default_rng(seed).normal(size=(trees, levels, d))
+
+    def project(frames):
+        for frame in frames:
+            x = np.stack(frame["features"].to_numpy()).astype(np.float64)
+            for t in range(trees):
+                yield pd.DataFrame({key: frame[key], "tree": t, "along": list(x @ directions[t].T)})
+
+    home = new_location(spark, "neighbour-cells")
+    placed = write_table(z.select(key, "features").mapInPandas(project, f"{key} {key_type}, tree int, along array<double>"),
+                         f"{home}/projections").withColumn("cell", F.lit(0))
+    for level in range(levels):
+        at = F.col("along")[level]
+        middle = write_table(placed.groupBy("tree", "cell").agg(F.percentile_approx(at, F.lit(0.5), F.lit(1000)).alias("middle")),
+                             f"{home}/middles-{level}")
+        placed = placed.join(middle, ["tree", "cell"]).select(
+            key, "tree", "along", (F.col("cell") * 2 + (at > F.col("middle")).cast("int")).alias("cell"))
+    search = knn_candidates(key, kk)
+    cell = (F.col("tree") + F.col("cell") * trees).alias("lo")
+    cand = (placed.select(key, cell, cell.alias("hi")).join(z.select(key, "features"), key).groupBy("lo")
+            .applyInPandas(lambda rows: search(rows, rows), f"id {key_type}, neighbor {key_type}, distance double"))
+    return _rank_top(cand.dropDuplicates(["id", "neighbor"]), key, kk)
 
 
 def _empty(z: DataFrame, key: str) -> DataFrame:

@@ -69,7 +69,7 @@ def pca_labels(m: Matrix, q: float = C.PCA_QUANTILE) -> DataFrame:
     """PODID, reconstruction_error, threshold and anomaly_pca_label."""
     if "pca" not in m.cache:
         err = pca.reconstruction_error(m.z, spectrum(m)).persist()
-        t = exact_percentiles(err, [("reconstruction_error", q)], n=m.n)[0]
+        t = exact_percentiles(err, [("reconstruction_error", q)])[0]
         m.cache["pca"] = err.select(
             KEY, "reconstruction_error", F.lit(t).cast("double").alias("threshold"),
             (F.col("reconstruction_error") > F.lit(t)).cast("int").alias("anomaly_pca_label"))
@@ -104,7 +104,9 @@ def approx_error_threshold(spark: SparkSession, tables_dir: str,
     """Error threshold from a quantile sketch, with the exact count of errors above it."""
     m = matrix_for(spark, tables_dir)
     err = pca.reconstruction_error(m.z, spectrum(m))
-    t = err.approxQuantile("reconstruction_error", [q], rank_error / 2)[0]
+    at = q * (m.n - 1)
+    below, above = err.approxQuantile("reconstruction_error", [(int(at) + 0.5) / m.n, min(1.0, (int(at) + 1.5) / m.n)], rank_error / 2)
+    t = below + (above - below) * (at - int(at))
     return err.agg(F.lit(t).cast("double").alias("threshold"),
                    F.count_if(F.col("reconstruction_error") > F.lit(t)).alias("flags"))
 
@@ -113,11 +115,6 @@ def approx_error_threshold(spark: SparkSession, tables_dir: str,
 
 MAX_NEIGHBORS = max(C.LOF_GRID["n_neighbors"])
 
-# Up to this many PODs, candidate silhouettes compare all pairs; beyond it they
-# are estimated from SILHOUETTE_SAMPLE hashed rows, each against all rows.
-SILHOUETTE_EXACT_LIMIT = 100_000
-SILHOUETTE_SAMPLE = 20_000
-
 
 def _hash_sample(z: DataFrame, rows: int, seed: int = 3) -> DataFrame:
     """About ``rows`` rows chosen by a seeded hash of the key (same for any partitioning)."""
@@ -184,7 +181,7 @@ def lof_candidate_labels(m: Matrix):
     wide = (lof_table(m).groupBy(KEY).pivot("n_neighbors", list(sizes)).agg(F.first("lof"))
             .select(KEY, *[F.col(str(k)).alias(f"lof_{k}") for k in sizes]))
     cands = _lof_candidates()
-    ts = exact_percentiles(wide, [(f"lof_{k}", 1 - c) for c, k in cands], n=m.n)
+    ts = exact_percentiles(wide, [(f"lof_{k}", 1 - c) for c, k in cands])
     labels = F.array(*[(F.col(f"lof_{k}") > F.lit(t)).cast("int") for (c, k), t in zip(cands, ts)])
     out = wide.withColumn("lof_labels", labels).persist()
     m.cache["lof_labels"] = (out, cands, ts)
@@ -213,7 +210,7 @@ def iforest_candidate_labels(m: Matrix):
             for mf in C.IFOREST_GRID["max_features"] for t in C.IFOREST_GRID["n_estimators"]}
     scores = iforest.score_forests(m.z, spec, KEY).persist()
     cands = _iforest_candidates()
-    ts = exact_percentiles(scores, [(_forest_name(mf, t), 1 - c) for c, mf, t in cands], n=m.n)
+    ts = exact_percentiles(scores, [(_forest_name(mf, t), 1 - c) for c, mf, t in cands])
     labels = F.array(*[(F.col(_forest_name(mf, t)) > F.lit(th)).cast("int")
                        for (c, mf, t), th in zip(cands, ts)])
     out = scores.withColumn("iso_labels", labels).persist()
@@ -243,11 +240,7 @@ def candidate_silhouettes(m: Matrix, which=("lof", "iso", "pca")) -> dict:
         arrays.append(F.array(F.col("anomaly_pca_label")))
         names.append(("pca", 0))
     z = z.select(KEY, "features", F.concat(*arrays).alias("labels"))
-    if m.n <= SILHOUETTE_EXACT_LIMIT:
-        scores = silhouette.silhouettes(z, len(names), KEY, m.n)
-    else:
-        # All pairs are too many: score a hashed sample of rows against every row.
-        scores, _ = silhouette.silhouettes(z, len(names), KEY, m.n, sample=_hash_sample(z, SILHOUETTE_SAMPLE))
+    scores = silhouette.silhouettes(z, len(names), KEY, m.n)
     out = {}
     for (model, i), s in zip(names, scores):
         out.setdefault(model, []).append(s)
@@ -338,7 +331,7 @@ def iforest_anomalies(spark: SparkSession, tables_dir: str, trees: int = 100,
     nodes = iforest.fit_forest(m.z, m.n, trees, 1.0, C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY, d=m.d)
     psi = min(C.IFOREST_MAX_SAMPLES, m.n)
     scores = iforest.score_forests(m.z, {"iso_score": (nodes, trees, psi)}, KEY).persist()
-    t = exact_percentiles(scores, [("iso_score", 1 - contamination)], n=m.n)[0]
+    t = exact_percentiles(scores, [("iso_score", 1 - contamination)])[0]
     return scores.select(KEY, "iso_score",
                          (F.col("iso_score") > F.lit(t)).cast("int").alias("anomaly_iso_label"))
 

@@ -105,7 +105,8 @@ def feed_partition_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: measure values sent as JSON numbers, as text and as null."""
     classified = classify(read_feed(spark, tables_dir))
-    counted = (classified.where(F.col("reason").isNull()).groupBy("partition_no")
+    with_dataset = F.col("reason").isNull() | F.col("reason").isin("no_lines", "no_properties")
+    counted = (classified.where(with_dataset).groupBy("partition_no")
                .agg(F.count(F.lit(1)).alias("messages")))
     kinds = (value_kinds(classified, MEASURES).groupBy("partition_no")
              .agg(F.sum("as_number").alias("as_number"), F.sum("as_text").alias("as_text"),

@@ -60,7 +60,7 @@ def fit(features: DataFrame, columns, n_trees: int = 100, q: float = C.PCA_QUANT
     model = {"columns": list(columns), "means": means, "sds": sds, "spectrum": spectrum,
              "forest": (nodes, n_trees, psi)}
     scored = score(z, model, thresholds=False)
-    t_err, t_iso = exact_percentiles(scored, [("reconstruction_error", q), ("iso_score", 1 - contamination)], n=n)
+    t_err, t_iso = exact_percentiles(scored, [("reconstruction_error", q), ("iso_score", 1 - contamination)])
     model["thresholds"] = (t_err, t_iso)
     return model
 

@@ -155,11 +155,11 @@ def test_approx_knn_recall_and_exact_distances(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 4))
     z = vectors(spark, x)
-    approx = neighbors.approx_knn_graph(z, 10, bucket_size=100, tables=4).collect()
+    approx = neighbors.approx_knn_graph(z, 10, cell_size=100).collect()
     _, nbrs = brute_knn(x, 10)
     exact = {(f"P{i:03d}", f"P{j:03d}") for i, nb in enumerate(nbrs) for _, j in nb}
     got = {(r["PODID"], r["neighbor"]) for r in approx}
-    assert len(exact & got) / len(exact) >= 0.6
+    assert len(exact & got) / len(exact) >= 0.9
     for r in approx:
         i, j = int(r["PODID"][1:]), int(r["neighbor"][1:])
         assert r["distance"] == pytest.approx(np.linalg.norm(x[i] - x[j]), abs=1e-9)
