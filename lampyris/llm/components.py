@@ -19,7 +19,7 @@ def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("root"))
         linked = (edges.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
                   .unionAll(least.select("a", F.col("root").alias("b"))))
-    return linked.where("a != b").distinct()
+    return linked.where("a != b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     home = new_location(spark, "components")
     links = (edges.where("a != b")
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     step = 0
     while True:
-        links = write_table(_stars(_stars(links, True), False), f"{home}/{step}")
+        links = write_table(_stars(_stars(links, True), False).distinct(), f"{home}/{step}")
         ends = links.select(F.col("a").alias("id"), F.lit(1).alias("below")).unionAll(links.select("b", F.lit(0)))
         seen = ends.groupBy("id").agg(F.sum("below").alias("above"), F.min("below").alias("below"))
         if seen.where("above > 1 or above = 1 and below = 0").isEmpty():  # every node hangs on one root

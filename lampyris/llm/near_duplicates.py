@@ -12,8 +12,8 @@ Texts of equal words are one class from the start, and only the one of the
 smallest id takes part in the search.  The members of a bucket are compared
 with centres, not with each other: a bucket's centres are the member most like
 all that it was compared with so far (often the text the others were copied
-from) and one drawn at random.  Each round a text is compared with the centre
-of either kind that it meets in most buckets, and rounds go on for as long as they find links
+from) and one drawn at random.  Each round a text is compared with the few
+centres of either kind that it meets in most buckets, and rounds go on for as long as they find links
 between classes, so a large group costs rows in proportion to its size.
 """
 
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 4 slots: a pair of similarity 0.8 shares no band once in 38,000 times.
 BANDS, SLOTS_PER_BAND = 20, 4
+#: Centres of either kind that a text is compared with in one round; the next rounds take the others.
+CENTRES = 4
 
 
 def signatures(shingle: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int, slots: int) -> np.ndarray:
@@ -190,8 +192,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                            "doc_id", "kind", "centre", "times")
         if tests is not None:
             pairs = pairs.join(tests, ["a", "b"], "left_anti")
-        pairs = (pairs.groupBy("doc_id", "kind").agg(F.max(F.struct("times", F.xxhash64("centre"), "a", "b")).alias("best"))
-                 .select("best.a", "best.b").distinct())
+        best = F.sort_array(F.collect_list(F.struct("times", F.xxhash64("centre").alias("draw"), "a", "b")), asc=False)
+        pairs = (pairs.groupBy("doc_id", "kind").agg(F.slice(best, 1, CENTRES).alias("best"))
+                 .select(F.inline("best")).select("a", "b").distinct())
         found = write_table(_compared(pairs, sets), f"{home}/tests-{turn}")
         if found.where(F.col("similarity") >= SIMILARITY).isEmpty():
             break
