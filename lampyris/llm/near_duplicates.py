@@ -13,8 +13,10 @@ smallest id takes part in the search.  The members of a bucket are compared
 with centres, not with each other: a bucket's centres are the member most like
 all that it was compared with so far (often the text the others were copied
 from) and one drawn at random.  Each round a text is compared with the few
-centres of either kind that it meets in most buckets, and rounds go on for as long as they find links
-between classes, so a large group costs rows in proportion to its size.
+centres of either kind that it meets in most buckets, and rounds go on for as
+long as they find links between classes.  Buckets whose members are all in one
+class, and pairs once compared, leave the search, and a round reads only what
+the last one found, so a large group costs rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -132,15 +134,16 @@ def _compare(batches):
             both = np.sort(np.concatenate([a, b]), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             scores.append(common / (len(both) - common))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(scores, pa.float64())],
-                                         names=["a", "b", "similarity"])
+        kept = ["a", "b", "low", "high"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())],
+                                         names=[*kept, "similarity"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(_compare, "a long, b long, similarity double"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "low", "high", "left", "right")
+            .mapInArrow(_compare, "a long, b long, low long, high long, similarity double"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -168,38 +171,49 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sets = write_table(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), f"{home}/shingles")
 
-    tests, classes, turn = None, None, 0
+    live = buckets.select("doc_id", "bucket", F.col("doc_id").alias("part"), F.lit(0.0).alias("likeness"), F.lit(0).alias("times"))
+    tested, classes, turn = None, None, 0
     while True:
-        if tests is None:
-            placed = buckets.select("*", F.col("doc_id").alias("part"), F.lit(0.0).alias("likeness"))
-        else:
-            ends = tests.select(F.explode(F.array("a", "b")).alias("doc_id"), "similarity")
-            known = (ends.groupBy("doc_id").agg(F.avg("similarity").alias("likeness"))
-                     .join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left"))
-            placed = (buckets.join(known, "doc_id", "left")
-                      .select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("part"),
-                              F.coalesce("likeness", F.lit(0.0)).alias("likeness")))
         draw, member = F.xxhash64("doc_id", F.lit(turn)), F.struct("doc_id", "part")
-        centres = (placed.groupBy("bucket")
-                   .agg(F.max(F.struct("likeness", draw, member.alias("member"))).alias("middle"),
-                        F.min(F.struct(draw, member.alias("member"))).alias("drawn"),
-                        F.min("part").alias("low"), F.max("part").alias("high"))
-                   .where("low != high")
-                   .select("bucket", F.posexplode(F.array("middle.member", "drawn.member")).alias("kind", "centre")))
-        met = (placed.join(centres, "bucket").where("part != centre.part")
-               .groupBy("doc_id", "kind", F.col("centre.doc_id").alias("centre")).agg(F.count(F.lit(1)).alias("times")))
-        pairs = met.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"),
-                           "doc_id", "kind", "centre", "times")
-        if tests is not None:
-            pairs = pairs.join(tests, ["a", "b"], "left_anti")
-        best = F.sort_array(F.collect_list(F.struct("times", F.xxhash64("centre").alias("draw"), "a", "b")), asc=False)
+        centres = (
+            live.groupBy("bucket")
+            .agg(F.max(F.struct(F.coalesce(F.try_divide("likeness", "times"), F.lit(0.0)), draw, member.alias("member"))).alias("middle"),
+                 F.min(F.struct(draw, member.alias("member"))).alias("drawn"),
+                 F.min("part").alias("low"), F.max("part").alias("high"),
+                 F.when(F.count(F.lit(1)) == 2, F.min("doc_id")).alias("a"), F.max("doc_id").alias("b"))
+            .where("low != high"))
+        if tested is not None:  # one test settles a bucket of two
+            centres = centres.join(tested, ["a", "b"], "left_anti")
+        centres = write_table(centres.select("bucket", F.array("middle.member", "drawn.member").alias("centres")),
+                              f"{home}/centres-{turn}")
+        met = (live.join(centres, "bucket").select("doc_id", "part", F.posexplode("centres").alias("kind", "centre"))
+               .where("part != centre.part")
+               .groupBy("doc_id", "part", "kind", "centre").agg(F.count(F.lit(1)).alias("shared")))
+        pairs = met.select("doc_id", "kind", "shared", F.xxhash64("centre.doc_id").alias("draw"),
+                           F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"),
+                           F.least("part", "centre.part").alias("low"), F.greatest("part", "centre.part").alias("high"))
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        best = F.sort_array(F.collect_list(F.struct("shared", "draw", "a", "b", "low", "high")), asc=False)
         pairs = (pairs.groupBy("doc_id", "kind").agg(F.slice(best, 1, CENTRES).alias("best"))
-                 .select(F.inline("best")).select("a", "b").distinct())
+                 .select(F.inline("best")).select("a", "b", "low", "high").distinct())
         found = write_table(_compared(pairs, sets), f"{home}/tests-{turn}")
-        if found.where(F.col("similarity") >= SIMILARITY).isEmpty():
+        links = found.where(F.col("similarity") >= SIMILARITY).select(F.col("low").alias("a"), F.col("high").alias("b")).distinct()
+        if links.isEmpty():
             break
-        tests = found if tests is None else tests.unionAll(found)
-        classes = connected_components(tests.where(F.col("similarity") >= SIMILARITY))
+        tested = found.select("a", "b") if tested is None else tested.unionAll(found.select("a", "b"))
+        if classes is not None:  # earlier classes are stars, to which the new links are added
+            links = links.unionAll(classes.where("id != component"))
+        classes = connected_components(links)
+        news = (found.select(F.explode(F.array("a", "b")).alias("doc_id"), F.lit(None).cast("long").alias("component"), "similarity")
+                .unionAll(classes.select("id", "component", F.lit(None)))
+                .groupBy("doc_id").agg(F.max("component").alias("component"), F.sum("similarity").alias("more"),
+                                       F.count("similarity").alias("tests")))
+        live = write_table(
+            live.join(centres, "bucket", "left_semi").join(news, "doc_id", "left")
+            .select("doc_id", "bucket", F.coalesce("component", "part").alias("part"),
+                    (F.col("likeness") + F.coalesce("more", F.lit(0.0))).alias("likeness"),
+                    (F.col("times") + F.coalesce("tests", F.lit(0))).alias("times")), f"{home}/live-{turn}")
         turn += 1
     if classes is None:
         return members.select("doc_id", F.col("first_id").alias("class_id"))
