@@ -45,11 +45,11 @@ def join_towns(readings: DataFrame, towns: DataFrame, town_cols=("population",),
             .drop("_town_code", "istat_code"))
 
 
-def joined_energy(readings: DataFrame, towns: DataFrame, measures=(ENERGY,)) -> DataFrame:
+def joined_energy(readings: DataFrame, towns: DataFrame, measures=(ENERGY,), keep=()) -> DataFrame:
     """Joined rows with ``{measure}_normalized`` = measure / population for each measure."""
-    needed = [ENTITY, "month", "TownCode", *measures]
+    needed = [ENTITY, "month", "TownCode", *measures, *keep]
     joined = join_towns(readings.select(*needed), towns)
-    return joined.select(ENTITY, "month",
+    return joined.select(ENTITY, "month", *keep,
                          *[per_capita(F.col(m), F.col("population")).alias(f"{m}_normalized")
                            for m in measures])
 

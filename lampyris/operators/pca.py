@@ -71,3 +71,13 @@ def reconstruction_error(z: DataFrame, s: Spectrum, key: str = ENTITY) -> DataFr
     sq = F.aggregate(rest, F.lit(0.0), lambda acc, x: acc + x * x) / F.lit(float(s.d))
     err = F.when(sq < F.lit(ZERO_ERROR), F.lit(0.0)).otherwise(sq)
     return coordinates(z, s, key).select(key, err.alias("reconstruction_error"))
+
+
+def residuals(z: DataFrame, s: Spectrum, key: str = ENTITY) -> DataFrame:
+    """``key``, ``features`` and ``residuals``: each feature minus its projection on the k kept components."""
+    basis = s.model.pc.toArray()
+    left = []
+    for weights in basis[:, s.k:]:
+        terms = [F.col("coords")[s.k + j] * F.lit(float(w)) for j, w in enumerate(weights)]
+        left.append(sum(terms, F.lit(0.0)))
+    return coordinates(z, s, key).select(key, "features", F.array(*left).alias("residuals"))

@@ -19,8 +19,8 @@ from lampyris.operators import features as feat
 from lampyris.operators import iforest, lof, neighbors, pca, silhouette
 from lampyris.operators.scaling import apply_scaler, fit_scaler
 from lampyris.functions.quantiles import exact_percentiles
-from lampyris.plans.features import build_feature_table, feature_names
-from lampyris.workspace import materialize
+from lampyris.plans.features import build_feature_table, feature_names, features_from
+from lampyris.workspace import materialize, new_location, write_table
 
 KEY = C.ENTITY
 
@@ -34,6 +34,25 @@ class Matrix:
     d: int
     features: DataFrame | None = None
     cache: dict = field(default_factory=dict)
+    held: list = field(default_factory=list)
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Cache a table that several detectors read, until the job's result is written."""
+        self.held.append(df.persist())
+        return self.held[-1]
+
+    def finish(self, result: DataFrame, name: str) -> DataFrame:
+        """Write the job's result, release every cached table and return the written one."""
+        written = write_table(result, new_location(self.spark, name))
+        for df in self.held:
+            df.unpersist()
+        self.held.clear()
+        self.cache.clear()
+        return written
+
+
+class NoSplitError(ValueError):
+    """No candidate of a detector's grid separates the rows into two labels."""
 
 
 def standardized_matrix(features: DataFrame, columns=None) -> Matrix:
@@ -48,8 +67,7 @@ def standardized_matrix(features: DataFrame, columns=None) -> Matrix:
 
 
 def matrix_for(spark: SparkSession, tables_dir: str) -> Matrix:
-    features, _ = build_feature_table(spark, tables_dir)
-    return standardized_matrix(features)
+    return standardized_matrix(build_feature_table(spark, tables_dir))
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +86,7 @@ def spectrum(m: Matrix) -> pca.Spectrum:
 def pca_labels(m: Matrix, q: float = C.PCA_QUANTILE) -> DataFrame:
     """PODID, reconstruction_error, threshold and anomaly_pca_label."""
     if "pca" not in m.cache:
-        err = pca.reconstruction_error(m.z, spectrum(m)).persist()
+        err = m.hold(pca.reconstruction_error(m.z, spectrum(m)))
         t = exact_percentiles(err, [("reconstruction_error", q)])[0]
         m.cache["pca"] = err.select(
             KEY, "reconstruction_error", F.lit(t).cast("double").alias("threshold"),
@@ -90,7 +108,33 @@ def pca_reconstruction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PODs whose reconstruction error is above the 95th percentile of all errors."""
-    return pca_labels(matrix_for(spark, tables_dir))
+    m = matrix_for(spark, tables_dir)
+    return m.finish(pca_labels(m), "pca-labels")
+
+
+def explain_pca_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flagged POD and month: its share of the reconstruction error and how high its energy was.
+
+    ``error_share`` adds up to 1 over a POD's months; ``sum_z`` and ``mean_z``
+    are above 0 where its per-capita energy is above the average POD's.
+    """
+    m = matrix_for(spark, tables_dir)
+    names = m.cache["scaler"][0]
+    flagged = pca_labels(m).where("anomaly_pca_label = 1").select(KEY)
+    rows = pca.residuals(m.z.join(flagged, KEY, "left_semi"), spectrum(m))
+    total = F.aggregate("residuals", F.lit(0.0), lambda acc, x: acc + x * x)
+    at = {name: i for i, name in enumerate(names)}
+    months = sorted(int(name.rsplit("_", 1)[1]) for name in names if "_sum_" in name)
+    tidy = lambda v: F.when(F.abs(v) < C.ZERO_ERROR, F.lit(0.0)).otherwise(v)
+    cells = []
+    for month in months:
+        s, a = at[f"{C.ENERGY}_sum_{month}"], at[f"{C.ENERGY}_mean_{month}"]
+        r = F.col("residuals")
+        cells.append(F.struct(F.lit(month).alias("month"),
+                              tidy((r[s] * r[s] + r[a] * r[a]) / F.col("total")).alias("error_share"),
+                              tidy(F.col("features")[s]).alias("sum_z"), tidy(F.col("features")[a]).alias("mean_z")))
+    explained = rows.withColumn("total", total).select(KEY, F.explode(F.array(*cells)).alias("c")).select(KEY, "c.*")
+    return m.finish(explained, "pca-explained")
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,20 +172,20 @@ def _hash_sample(z: DataFrame, rows: int, seed: int = 3) -> DataFrame:
 
 def graph(m: Matrix, k: int = MAX_NEIGHBORS) -> DataFrame:
     if "graph" not in m.cache:
-        m.cache["graph"] = neighbors.knn_graph(m.z, k, m.n).persist()
+        m.cache["graph"] = m.hold(neighbors.knn_graph(m.z, k, m.n))
     return m.cache["graph"]
 
 
 def lof_table(m: Matrix, sizes=C.LOF_GRID["n_neighbors"]) -> DataFrame:
     if "lof" not in m.cache:
-        m.cache["lof"] = lof.lof_scores(graph(m, max(sizes)), sizes, m.n).persist()
+        m.cache["lof"] = m.hold(lof.lof_scores(graph(m, max(sizes)), sizes, m.n))
     return m.cache["lof"]
 
 
 def knn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30 nearest other PODs of every POD in standardized feature space."""
     m = matrix_for(spark, tables_dir)
-    return graph(m)
+    return m.finish(graph(m), "knn-graph")
 
 
 def approx_knn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +196,8 @@ def approx_knn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lof_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local Outlier Factor of every POD for 10, 20 and 30 neighbours."""
-    return lof_table(matrix_for(spark, tables_dir))
+    m = matrix_for(spark, tables_dir)
+    return m.finish(lof_table(m), "lof-scores")
 
 
 def approx_lof_scores(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -183,7 +228,7 @@ def lof_candidate_labels(m: Matrix):
     cands = _lof_candidates()
     ts = exact_percentiles(wide, [(f"lof_{k}", 1 - c) for c, k in cands])
     labels = F.array(*[(F.col(f"lof_{k}") > F.lit(t)).cast("int") for (c, k), t in zip(cands, ts)])
-    out = wide.withColumn("lof_labels", labels).persist()
+    out = m.hold(wide.withColumn("lof_labels", labels))
     m.cache["lof_labels"] = (out, cands, ts)
     return m.cache["lof_labels"]
 
@@ -208,12 +253,12 @@ def iforest_candidate_labels(m: Matrix):
     psi = min(C.IFOREST_MAX_SAMPLES, m.n)
     spec = {_forest_name(mf, t): (fs[mf], t, psi)
             for mf in C.IFOREST_GRID["max_features"] for t in C.IFOREST_GRID["n_estimators"]}
-    scores = iforest.score_forests(m.z, spec, KEY).persist()
+    scores = m.hold(iforest.score_forests(m.z, spec, KEY))
     cands = _iforest_candidates()
     ts = exact_percentiles(scores, [(_forest_name(mf, t), 1 - c) for c, mf, t in cands])
     labels = F.array(*[(F.col(_forest_name(mf, t)) > F.lit(th)).cast("int")
                        for (c, mf, t), th in zip(cands, ts)])
-    out = scores.withColumn("iso_labels", labels).persist()
+    out = m.hold(scores.withColumn("iso_labels", labels))
     m.cache["iso_labels"] = (out, cands, ts)
     return m.cache["iso_labels"]
 
@@ -258,7 +303,7 @@ def best_candidate(scores) -> int:
         if r > best:
             best, best_i = r, i
     if best_i is None:
-        raise ValueError("no candidate produced a silhouette: every split had a single label")
+        raise NoSplitError("no candidate produced a silhouette: every split had a single label")
     return best_i
 
 
@@ -309,19 +354,21 @@ def iso_final(m: Matrix, best: int) -> DataFrame:
 
 def tune_lof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LOF grid (contamination × neighbours) scored by silhouette; ``best`` marks the winner."""
-    return tune_lof_table(matrix_for(spark, tables_dir))[0]
+    m = matrix_for(spark, tables_dir)
+    return m.finish(tune_lof_table(m)[0], "lof-tuning")
 
 
 def lof_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every POD labelled by the tuned LOF detector."""
     m = matrix_for(spark, tables_dir)
     _, best = tune_lof_table(m)
-    return lof_final(m, best)
+    return m.finish(lof_final(m, best), "lof-labels")
 
 
 def tune_iforest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolation-forest grid (contamination × feature share × trees) scored by silhouette."""
-    return tune_iforest_table(matrix_for(spark, tables_dir))[0]
+    m = matrix_for(spark, tables_dir)
+    return m.finish(tune_iforest_table(m)[0], "forest-tuning")
 
 
 def iforest_anomalies(spark: SparkSession, tables_dir: str, trees: int = 100,
@@ -330,10 +377,10 @@ def iforest_anomalies(spark: SparkSession, tables_dir: str, trees: int = 100,
     m = matrix_for(spark, tables_dir)
     nodes = iforest.fit_forest(m.z, m.n, trees, 1.0, C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY, d=m.d)
     psi = min(C.IFOREST_MAX_SAMPLES, m.n)
-    scores = iforest.score_forests(m.z, {"iso_score": (nodes, trees, psi)}, KEY).persist()
+    scores = m.hold(iforest.score_forests(m.z, {"iso_score": (nodes, trees, psi)}, KEY))
     t = exact_percentiles(scores, [("iso_score", 1 - contamination)])[0]
-    return scores.select(KEY, "iso_score",
-                         (F.col("iso_score") > F.lit(t)).cast("int").alias("anomaly_iso_label"))
+    return m.finish(scores.select(KEY, "iso_score", (F.col("iso_score") > F.lit(t)).cast("int")
+                                  .alias("anomaly_iso_label")), "forest-labels")
 
 
 def iforest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +396,7 @@ def iforest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes["max_features"] = float(mf)
     nodes["contamination"] = float(c)
     nodes["threshold_score"] = float(iforest_candidate_labels(m)[2][best])
-    return spark.createDataFrame(nodes)
+    return m.finish(spark.createDataFrame(nodes), "forest-model")
 
 
 # --- the ensemble --------------------------------------------------------------
@@ -366,14 +413,25 @@ def labelled(m: Matrix) -> DataFrame:
            .join(lof_final(m, lof_best).select(KEY, "anomaly_lof_label"), KEY))
     votes = F.col("anomaly_pca_label") + F.col("anomaly_iso_label") + F.col("anomaly_lof_label")
     out = out.withColumn("anomaly_ensemble", (votes >= C.MIN_VOTES).cast("int"))
-    m.cache["labelled"] = out.persist()
+    m.cache["labelled"] = m.hold(out)
     m.cache["best"] = (lof_best, iso_best)
     return m.cache["labelled"]
 
 
+def detect(features: DataFrame) -> DataFrame:
+    """Label the complete rows of any feature table with the three detectors and their vote."""
+    m = standardized_matrix(features)
+    return m.finish(labelled(m), "labels")
+
+
+def detect_in_readings(readings: DataFrame, towns: DataFrame) -> DataFrame:
+    """As ``detect_anomalies`` for readings and coded towns from any source."""
+    return detect(features_from(readings, towns))
+
+
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PCA, isolation-forest and LOF labels of every complete POD and their vote."""
-    return labelled(matrix_for(spark, tables_dir))
+    return detect(build_feature_table(spark, tables_dir))
 
 
 def feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +441,7 @@ def feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     the detectors tune and fit on these rows as on the document features.
     """
     from lampyris.plans.feed import feed_monthly_features
-    return labelled(standardized_matrix(feed_monthly_features(spark, tables_dir)))
+    return detect(feed_monthly_features(spark, tables_dir))
 
 
 def detector_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,7 +454,7 @@ def detector_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [("pca", int(flags["anomaly_pca_label"]), sil["pca"][0]),
             ("iso", int(flags["anomaly_iso_label"]), sil["iso"][iso_best]),
             ("lof", int(flags["anomaly_lof_label"]), sil["lof"][lof_best])]
-    return spark.createDataFrame(rows, "model string, flags bigint, silhouette double")
+    return m.finish(spark.createDataFrame(rows, "model string, flags bigint, silhouette double"), "silhouettes")
 
 
 def sampled_silhouette(spark: SparkSession, tables_dir: str, sample_rows: int = 4000,
@@ -407,4 +465,5 @@ def sampled_silhouette(spark: SparkSession, tables_dir: str, sample_rows: int =
     z = z.select(KEY, "features", "labels")
     sample = _hash_sample(z, sample_rows, seed)
     scores, scored = silhouette.silhouettes(z, 1, KEY, m.n, sample=sample)
-    return spark.createDataFrame([(scores[0], scored)], "silhouette double, sample_rows bigint")
+    return m.finish(spark.createDataFrame([(scores[0], scored)], "silhouette double, sample_rows bigint"),
+                    "sampled-silhouette")

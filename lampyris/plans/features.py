@@ -24,11 +24,6 @@ def joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.joined_energy(readings(spark, tables_dir), read_towns(spark, tables_dir))
 
 
-def monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (POD, month) table, kept in memory or on local disk for reuse."""
-    return feat.monthly_energy(joined_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def monthly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly table written under the checkpoint folder and read back.
 
@@ -90,40 +85,50 @@ def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("month").agg(F.count(F.lit(1)).alias("rows")).orderBy("month"))
 
 
-def build_feature_table(spark: SparkSession, tables_dir: str, required_months=None,
-                        output: str | None = None) -> tuple[DataFrame, dict]:
-    """Write the feature table; return it with row, POD and month counts.
+def feature_table(monthly: DataFrame, required_months=None, output: str | None = None) -> tuple[DataFrame, dict]:
+    """Write the feature table of a monthly table; return it with row, POD and month counts.
 
     Without ``required_months`` a POD must have every month present in the
     joined data; with it, every listed month (other months are ignored).
     The counts are gathered by observing the write, not by extra passes.
     """
-    m = monthly(spark, tables_dir)
-    months = feat.months_present(m)
+    months = feat.months_present(monthly)
     wanted = sorted(required_months) if required_months is not None else months
-    wide = feat.pivot_features(m, wanted, required=wanted)
+    wide = feat.pivot_features(monthly, wanted, required=wanted)
     obs = Observation("features")
     observed = wide.observe(obs, F.count(F.lit(1)).alias("rows"),
                             F.count(ENTITY).alias("pods"))
-    path = output or new_location(spark, "features")
+    path = output or new_location(monthly.sparkSession, "features")
     table = write_table(observed, path)
     stats = dict(obs.get)
     stats["months"] = len(months)
     stats["month_list"] = months
     log.info("feature table %s: %s", path, stats)
-    m.unpersist()
     return table, stats
 
 
+def features_from(readings: DataFrame, towns: DataFrame, required_months=None) -> DataFrame:
+    """The feature table of any readings and coded towns, whatever they were read from."""
+    m = feat.monthly_energy(feat.joined_energy(readings, towns)).persist(StorageLevel.MEMORY_AND_DISK)
+    table, _ = feature_table(m, required_months)
+    m.unpersist()
+    return table
+
+
+def build_feature_table(spark: SparkSession, tables_dir: str, required_months=None) -> DataFrame:
+    """The feature table of a data folder's documents and towns."""
+    return features_from(readings(spark, tables_dir), read_towns(spark, tables_dir), required_months)
+
+
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per POD seen in every month present, monthly per-capita sums then means."""
-    return build_feature_table(spark, tables_dir)[0]
+    return build_feature_table(spark, tables_dir)
 
 
 def build_features_required_months(spark: SparkSession, tables_dir: str,
                                    required_months=tuple(range(1, 13))) -> DataFrame:
     """As ``build_features`` but a POD needs exactly the listed months."""
-    return build_feature_table(spark, tables_dir, required_months)[0]
+    return build_feature_table(spark, tables_dir, required_months)
 
 
 def feature_names(features: DataFrame) -> list[str]:
@@ -147,15 +152,20 @@ def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row of volume checks for a run: readings, joined rows, PODs, months and features."""
-    r = readings(spark, tables_dir)
-    joined = feat.joined_energy(r, read_towns(spark, tables_dir))
-    n_readings = r.count()
-    j = joined.agg(F.count(F.lit(1)).alias("rows"),
+    """One row of volume checks for a run: readings, joined rows, PODs, months and features.
+
+    The documents are flattened once, into energy and readings per POD, month
+    and town code; every count is read off that small table.
+    """
+    groups = write_table(readings(spark, tables_dir).groupBy(ENTITY, "month", "TownCode").agg(
+        F.sum(ENERGY).alias(ENERGY), F.count(F.lit(1)).alias("readings")), new_location(spark, "statistics"))
+    n_readings = groups.agg(F.sum("readings")).first()[0] or 0
+    joined = feat.joined_energy(groups, read_towns(spark, tables_dir), keep=("readings",))
+    j = joined.agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("rows"),
                    F.count_distinct(ENTITY).alias("pods"),
                    F.max(F.col(ENTITY).isNull().cast("int")).alias("null_pod"),
                    F.count_distinct("month").alias("months")).first()
-    features, stats = build_feature_table(spark, tables_dir)
+    features, _ = feature_table(feat.monthly_energy(joined))
     names = feature_names(features)
     counts = features.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_if(_complete(names)).alias("complete")).first()

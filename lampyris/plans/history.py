@@ -7,11 +7,16 @@ a run, keeping the smallest id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lampyris.config import ENTITY
-from lampyris.sources.results import read_history
+from lampyris.plans.readings import readings
+from lampyris.sources.results import read_history, read_scores
+from lampyris.streaming.tablelog import committed_versions, version_path
+from lampyris.workspace import new_location, write_table
 
 LABELS3 = ("anomaly_pca_label", "anomaly_iso_label", "anomaly_lof_label")
 LABELS4 = LABELS3 + ("anomaly_ensemble",)
@@ -115,75 +120,105 @@ def detector_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy("insertion_time"))
 
 
-def merge_runs(state_table: str, run_rows: DataFrame, first_run) -> None:
-    """Upsert runs into the POD-keyed state table, each run as its own delta.
-
-    The table is merged on read: a run's upsert is a delta of that run's
-    rows tagged with its ``run`` id, and readers resolve every POD to its
-    newest row.  The deltas of the runs given here are committed together
-    under the first run's id; the commit marker records them as merged, and
-    a retried commit rewrites the same folder.
-    """
-    from lampyris.streaming.tablelog import version_path
-    rows = run_rows.select(ENTITY, F.col("insertion_time").alias("last_flagged"), *LABELS3,
-                           F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                             F.col("insertion_time")).alias("run"))
-    rows.write.mode("overwrite").parquet(version_path(state_table, _run_version(first_run)))
-
-
-def flag_state(spark: SparkSession, state_table: str) -> DataFrame:
-    """Current state per POD: its newest merged row and the number of runs merged for it."""
-    from lampyris.streaming.tablelog import committed_versions
-    paths = [p for _, p in committed_versions(spark, state_table)]
-    if not paths:
-        raise RuntimeError(f"no merged runs in {state_table}")
-    deltas = spark.read.parquet(*paths)
-    newest = F.max_by(F.struct(*[F.col(c) for c in LABELS3]), F.col("last_flagged"))
-    return (deltas.groupBy(ENTITY)
+def merge_run(state: DataFrame | None, run_rows: DataFrame) -> DataFrame:
+    """Upsert one run's rows (one per POD) into the POD-keyed state; PODs of the run take its labels."""
+    new = run_rows.select(ENTITY, F.col("insertion_time").alias("last_flagged"), *LABELS3,
+                          F.lit(1).cast("bigint").alias("times_flagged"))
+    both = new if state is None else state.unionByName(new)
+    newest = F.max_by(F.struct(*LABELS3), "last_flagged")
+    return (both.groupBy(ENTITY)
             .agg(F.max("last_flagged").alias("last_flagged"), newest.alias("r"),
-                 F.count_distinct("last_flagged").alias("times_flagged"))
+                 F.sum("times_flagged").alias("times_flagged"))
             .select(ENTITY, "last_flagged", *[F.col(f"r.{c}").alias(c) for c in LABELS3], "times_flagged"))
 
 
-def last_merged_run(spark: SparkSession, state_table: str):
-    """Time of the newest merged run, or None."""
-    from lampyris.streaming.tablelog import committed_versions
-    paths = [p for _, p in committed_versions(spark, state_table)]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).agg(F.max("last_flagged")).first()[0]
+def merge_history(history: DataFrame, state_table: str) -> DataFrame:
+    """Merge every run of ``history`` not merged yet into ``state_table``, one merge per run in run order.
 
-
-def merge_history(history: DataFrame, state_table: str, runs_per_commit: int | None = None) -> DataFrame:
-    """Merge every run of ``history`` not merged yet, in run order.
-
-    ``runs_per_commit`` bounds how many run deltas share one commit (default:
-    all pending runs); 1 commits each run on its own.
+    Each merge writes a new version of the table named by its run, so the
+    newest complete version says where a restart goes on, and a merge that
+    stopped half-way is written again.
     """
     spark = history.sparkSession
-    done = last_merged_run(spark, state_table)
-    pending = history.select("insertion_time").distinct()
-    if done is not None:
-        pending = pending.where(F.col("insertion_time") > F.lit(done).cast("timestamp_ntz"))
+    versions = committed_versions(spark, state_table)
+    done, path = versions[-1] if versions else (None, None)
     # One row per run: run times are few (one per detection run), unlike rows.
-    runs = sorted(r[0] for r in pending.collect())
-    step = runs_per_commit or max(len(runs), 1)
-    per_run = _first_rows(history)
-    for i in range(0, len(runs), step):
-        chunk = runs[i:i + step]
-        lo, hi = F.lit(chunk[0]).cast("timestamp_ntz"), F.lit(chunk[-1]).cast("timestamp_ntz")
-        merge_runs(state_table, per_run.where(F.col("insertion_time").between(lo, hi)), chunk[0])
-    return flag_state(spark, state_table)
-
-
-def _run_version(run_time) -> int:
+    runs = sorted(r[0] for r in history.select("insertion_time").distinct().collect())
+    pending = [t for t in runs if done is None or _run_version(t) > done]
+    rows = write_table(_first_rows(history.where(F.col("insertion_time").isin(pending))),
+                       new_location(spark, "pending-runs")) if pending else None
+    state = spark.read.parquet(path) if path else None
+    for run_time in pending:
+        run_rows = rows.where(F.col("insertion_time") == F.lit(run_time).cast("timestamp_ntz"))
+        # The state holds one small row per POD ever flagged.
+        state = write_table(merge_run(state, run_rows), version_path(state_table, _run_version(run_time)))
+    if state is None:
+        raise ValueError("the history holds no run to merge")
+    return state
+
+
+def _run_version(run_time: dt.datetime) -> int:
     """Version id of a run: its time in microseconds since 1970."""
-    import datetime as dt
-    return int((run_time - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+    return (run_time - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
 
 
 def flag_state_upsert(spark: SparkSession, tables_dir: str, state_table: str | None = None) -> DataFrame:
     """Current flag state per POD after merging every recorded run in order."""
-    from lampyris.workspace import new_location
-    table = state_table or new_location(spark, "flag-state")
-    return merge_history(read_history(spark, tables_dir), table)
+    return merge_history(read_history(spark, tables_dir), state_table or new_location(spark, "flag-state"))
+
+
+def lof_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per POD and run: the LOF score, whether it is above the run's threshold, its change and trend.
+
+    ``trend`` is the least-squares slope in LOF per week over the POD's runs
+    up to this one, so a score creeping up shows before it crosses the
+    threshold.  Runs that lost the POD's score are skipped; copies appended by
+    a rerun count once.
+    """
+    kept = read_scores(spark, tables_dir).where(
+        F.col("lof").isNotNull() & ~F.isnan("lof") & (F.abs("lof") < F.lit(float("inf"))))
+    runs = (kept.groupBy(ENTITY, "insertion_time")
+            .agg(F.min_by(F.struct("lof", "lof_threshold"), "id").alias("r"))
+            .select(ENTITY, "insertion_time", "r.lof", "r.lof_threshold"))
+    order = Window.partitionBy(ENTITY).orderBy("insertion_time")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Weeks since the POD's first run: small numbers keep the slope precise.
+    weeks = F.timestamp_diff("MICROSECOND", F.first("insertion_time").over(so_far), F.col("insertion_time")) / F.lit(6.048e11)
+    tidy = lambda v: F.when(F.abs(v) < 1e-12, F.lit(0.0)).otherwise(v)
+    timed = runs.withColumn("_weeks", weeks)
+    slope = F.when(F.row_number().over(order) > 1, F.regr_slope("lof", "_weeks").over(so_far))
+    return timed.select(ENTITY, "insertion_time", "lof", "lof_threshold",
+                        (F.col("lof") > F.col("lof_threshold")).alias("above"),
+                        tidy(F.col("lof") - F.lag("lof").over(order)).alias("change"), tidy(slope).alias("trend"))
+
+
+def flag_streaks(history: DataFrame) -> DataFrame:
+    """PODs flagged in the latest run, with how many runs in a row flag them and since when."""
+    flagged = history.select(ENTITY, "insertion_time").distinct()
+    # One row per run: numbering them back from the latest in one partition is cheap.
+    runs = (history.select("insertion_time").distinct()
+            .withColumn("runs_back", F.row_number().over(Window.orderBy(F.desc("insertion_time")))))
+    back = Window.partitionBy(ENTITY).orderBy("runs_back")
+    return (flagged.join(runs, "insertion_time").withColumn("nth", F.row_number().over(back))
+            .where("nth = runs_back").groupBy(ENTITY)
+            .agg(F.min("insertion_time").alias("flagged_since"), F.count(F.lit(1)).alias("runs_in_row")))
+
+
+def inspection_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work list for field crews: where each POD of the latest run is, its panels and how long it is flagged.
+
+    The position is that of the POD's newest reading with usable coordinates.
+    PODs without readings stay, with no panels and null elsewhere.
+    """
+    streaks = flag_streaks(read_history(spark, tables_dir))
+    lat, lon = F.col("latitude"), F.col("longitude")
+    usable = F.col("start_ts").isNotNull() & lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))
+    newest = F.when(usable, F.struct("start_ts", "doc_id", -F.col("line_no")))
+    seen = (readings(spark, tables_dir).join(streaks.select(ENTITY), ENTITY, "left_semi").groupBy(ENTITY)
+            .agg(F.array_sort(F.collect_set("ElectricPanelID")).alias("panels"),
+                 F.max("start_ts").alias("last_reading"),
+                 F.max_by(F.struct("latitude", "longitude"), newest).alias("place")))
+    return (streaks.join(seen, ENTITY, "left")
+            .select(ENTITY, "flagged_since", "runs_in_row",
+                    F.coalesce("panels", F.array().cast("array<string>")).alias("panels"), "last_reading",
+                    F.col("place.latitude").alias("latitude"), F.col("place.longitude").alias("longitude")))

@@ -65,3 +65,17 @@ SELECT insertion_time, pods, pca_pods, iso_pods, lof_pods, ensemble_pods,
        iso_pods / pods - lag(iso_pods / pods) OVER (ORDER BY insertion_time) AS iso_share_change,
        lof_pods / pods - lag(lof_pods / pods) OVER (ORDER BY insertion_time) AS lof_share_change
 FROM runs"""
+
+LOF_SCORE_HISTORY = """
+WITH runs AS (SELECT "PODID", insertion_time, arg_min(lof, id) AS lof, arg_min(coalesce(lof_threshold, 'nan'), id) AS t
+              FROM score_history WHERE isfinite(lof) GROUP BY "PODID", insertion_time),
+timed AS (SELECT *, row_number() OVER w AS nth, lag(lof) OVER w AS before,
+                 (epoch_us(insertion_time) - min(epoch_us(insertion_time)) OVER (PARTITION BY "PODID")) / 6.048e11 AS week
+          FROM runs WINDOW w AS (PARTITION BY "PODID" ORDER BY insertion_time)),
+sloped AS (SELECT *, CASE WHEN nth > 1 THEN regr_slope(lof, week) OVER (PARTITION BY "PODID" ORDER BY insertion_time) END AS slope
+           FROM timed)
+SELECT "PODID", insertion_time, lof, CASE WHEN NOT isnan(t) THEN t END AS lof_threshold,
+       lof > CASE WHEN NOT isnan(t) THEN t END AS above,
+       CASE WHEN abs(lof - before) < 1e-12 THEN 0 ELSE lof - before END AS change,
+       CASE WHEN abs(slope) < 1e-12 THEN 0 ELSE slope END AS trend
+FROM sloped"""

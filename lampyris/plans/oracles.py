@@ -42,6 +42,9 @@ def reference_sql() -> dict[str, str]:
         "flag_state_upsert": H.FLAG_STATE_UPSERT,
         "new_and_cleared_flags": H.NEW_AND_CLEARED_FLAGS,
         "detector_drift_by_run": H.DETECTOR_DRIFT_BY_RUN,
+        "lof_score_history": H.LOF_SCORE_HISTORY,
+        "inspection_list": R.INSPECTION_LIST,
+        "validate_readings": R.VALIDATE_READINGS,
         "standardized_features": D.STANDARDIZED_FEATURES,
         "knn_graph": D.KNN_GRAPH,
         "lof_scores": D.LOF_SCORES,

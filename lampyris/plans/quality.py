@@ -29,12 +29,14 @@ def document_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(line.isNotNull() & (F.size(line) == 0)).alias("empty_line"),
         F.sum(F.coalesce(F.size(line), F.lit(0))).alias("lines"),
         F.sum(F.coalesce(F.size(F.filter(line, lambda l: no_props(l["property"]))), F.lit(0)))
-        .alias("lines_without_properties"))
-    distinct_docs = docs.distinct().count()
+        .alias("lines_without_properties"),
+        # Copies are told by a hash of the nested part, so whole documents are not shuffled.
+        F.count_distinct(F.struct("doc_id", "received_at", "source_file", F.xxhash64("UrbanDataset")))
+        .alias("distinct_rows"))
     r = doc_stats.first()
     readings_n = r["lines"] - r["lines_without_properties"]
     row = (r["documents"], r["null_values"], r["null_line"], r["empty_line"], r["lines"],
-           r["lines_without_properties"], readings_n, r["documents"] - distinct_docs)
+           r["lines_without_properties"], readings_n, r["documents"] - r["distinct_rows"])
     return spark.createDataFrame(
         [row], "documents bigint, null_values bigint, null_line bigint, empty_line bigint, "
                "lines bigint, lines_without_properties bigint, readings bigint, duplicate_rows bigint")

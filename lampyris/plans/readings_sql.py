@@ -232,6 +232,42 @@ MEASURE_CAST_FAILURES = f"""WITH {readings_cte().replace("_picked AS (", "picked
        count(*) FILTER (WHERE regexp_matches("{m}", '{_DECIMAL}')) AS valid
 FROM picked_raw""" for m in MEASURES)
 
+_AGREE = "(abs({a} - ({b})) <= 0.01 + 0.01 * greatest(abs({a}), abs({b})))"
+_FACTORS = " AND ".join(
+    _AGREE.format(a=f"k.Phase{p}ActivePower", b=f"k.Phase{p}PowerFactor * k.Phase{p}ApparentPower") for p in (1, 2, 3))
+_CHECKED = ["TotalActiveEnergy", "TotalActivePower"] + [
+    f"Phase{p}{m}" for p in (1, 2, 3) for m in ("ActivePower", "PowerFactor", "ApparentPower")]
+_KNOWN = ", ".join(f"CASE WHEN NOT isnan({m}) THEN {m} END AS {m}" for m in _CHECKED)
+
+VALIDATE_READINGS = f"""WITH {readings_cte()},
+known AS (SELECT doc_id, line_no, "PODID", start_ts, TotalActiveEnergy AS energy,
+                 (epoch_us(end_ts) - epoch_us(start_ts)) / 3.6e9 AS hours, {_KNOWN} FROM readings),
+checked AS (
+  SELECT k.*, {_AGREE.format(a="k.TotalActiveEnergy", b="k.TotalActivePower * k.hours")} AS energy_ok,
+         {_AGREE.format(a="k.TotalActivePower", b="k.Phase1ActivePower + k.Phase2ActivePower + k.Phase3ActivePower")} AS power_ok,
+         {_FACTORS} AS factor_ok
+  FROM known k WHERE true)
+SELECT doc_id, line_no, "PODID", start_ts, energy AS "TotalActiveEnergy", energy_ok, power_ok, factor_ok,
+       coalesce(energy_ok AND power_ok AND factor_ok, true) AS trusted FROM checked"""
+
+INSPECTION_LIST = f"""WITH {readings_cte()},
+runs AS (SELECT insertion_time AS t, row_number() OVER (ORDER BY insertion_time DESC) AS back
+         FROM (SELECT DISTINCT insertion_time FROM flag_history)),
+flags AS (SELECT DISTINCT "PODID" AS pod, back, t FROM flag_history JOIN runs ON insertion_time = t),
+-- The streak ends before the first run, going back, that does not flag the POD.
+streaks AS (SELECT pod, min(t) AS since, count(*) AS n FROM flags f
+            WHERE back = (SELECT count(*) FROM flags g WHERE g.pod = f.pod AND g.back <= f.back) GROUP BY pod),
+places AS (SELECT "PODID" AS pod, latitude, longitude,
+                  row_number() OVER (PARTITION BY "PODID" ORDER BY start_ts DESC, doc_id DESC, line_no) AS nth
+           FROM readings WHERE start_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+             AND NOT (latitude = 0 AND longitude = 0)),
+seen AS (SELECT "PODID" AS pod, max(start_ts) AS last_reading,
+                list_sort(list(DISTINCT "ElectricPanelID") FILTER (WHERE "ElectricPanelID" IS NOT NULL)) AS panels
+         FROM readings GROUP BY 1)
+SELECT s.pod AS "PODID", s.since AS flagged_since, s.n AS runs_in_row, coalesce(r.panels, []) AS panels,
+       r.last_reading, p.latitude, p.longitude
+FROM streaks s LEFT JOIN seen r ON r.pod = s.pod LEFT JOIN places p ON p.pod = s.pod AND p.nth = 1"""
+
 DOCUMENT_VALIDITY = """
 WITH d AS (SELECT * FROM meter_documents),
 l AS (SELECT unnest(UrbanDataset."values".line) AS line FROM meter_documents)

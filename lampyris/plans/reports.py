@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampyris.config import ENTITY, MEASURES
+from lampyris.config import ENERGY, ENTITY, MEASURES
 from lampyris.functions.columns import digit_code
 from lampyris.operators import features as feat
 from lampyris.plans import detection as D
-from lampyris.plans.features import feature_names
+from lampyris.plans.features import features_from
 from lampyris.plans.readings import readings
 from lampyris.sources.results import read_history
 from lampyris.sources.towns import read_towns
@@ -78,8 +78,12 @@ def anomaly_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> Dat
 
 def pca_anomalies_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per town: PODs scored by PCA, how many are flagged and the share."""
-    scored = D.pca_anomalies(spark, tables_dir).select(ENTITY, "anomaly_pca_label")
-    codes = (readings(spark, tables_dir).where(F.col(ENTITY).isNotNull())
+    # Flattened once: the columns that the features and the POD's towns need.
+    rows = write_table(readings(spark, tables_dir).select(ENTITY, "month", "TownCode", ENERGY),
+                       new_location(spark, "energy-readings"))
+    m = D.standardized_matrix(features_from(rows, read_towns(spark, tables_dir)))
+    scored = m.finish(D.pca_labels(m), "pca-labels").select(ENTITY, "anomaly_pca_label")
+    codes = (rows.where(F.col(ENTITY).isNotNull())
              .select(ENTITY, digit_code("TownCode").alias("istat_code"))
              .where(F.col("istat_code").isNotNull()).distinct())
     towns = read_towns(spark, tables_dir).where(F.col("istat_code").isNotNull()) \
@@ -110,12 +114,12 @@ def pca_anomalies_all_measures(spark: SparkSession, tables_dir: str) -> DataFram
     r = readings(spark, tables_dir)
     towns = read_towns(spark, tables_dir)
     joined = feat.joined_energy(r, towns, MEASURES).where(F.col("month").isNotNull())
-    months = sorted(x[0] for x in joined.select("month").distinct().collect())
     aggs = []
     for m in MEASURES:
         v = F.col(f"{m}_normalized")
         aggs += [F.sum(v).alias(f"{m}__s"), F.avg(v).alias(f"{m}__m")]
-    monthly = joined.groupBy(ENTITY, "month").agg(*aggs, F.count(F.lit(1)).alias("_rows"))
+    monthly = write_table(joined.groupBy(ENTITY, "month").agg(*aggs), new_location(spark, "monthly-all-measures"))
+    months = feat.months_present(monthly)
     keep = (monthly.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY)
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(months)).select(ENTITY))
     cells = monthly.join(keep, ENTITY, "left_semi")
@@ -126,4 +130,4 @@ def pca_anomalies_all_measures(spark: SparkSession, tables_dir: str) -> DataFram
     features = write_table(wide.select(ENTITY, *[F.col(c) for c in cols]),
                            new_location(spark, "features-all-measures"))
     m = D.standardized_matrix(features, cols)
-    return D.pca_labels(m)
+    return m.finish(D.pca_labels(m), "pca-labels-all-measures")

@@ -9,6 +9,7 @@ column pruning reaches the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lampyris.sources.tables import read_table
@@ -57,6 +58,15 @@ def read_document_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_TABLE).parquet(path)
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a folder of newline-delimited JSON as ``body``, numbered by ``msg_seq``.
+
+    These are the columns the live feed is parsed from, which takes measures
+    sent as JSON numbers or as text and sets lines that are not JSON aside.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("msg_seq"), F.col("value").alias("body"))
+
+
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Newline-delimited JSON documents; malformed lines yield no document."""
     return (spark.read.schema(DOCUMENT).option("mode", "PERMISSIVE").json(path)

@@ -34,6 +34,20 @@ def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flag_history", HISTORY)
 
 
+SCORES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("PODID", T.StringType()),
+    T.StructField("lof", T.DoubleType()),
+    T.StructField("lof_threshold", T.DoubleType()),
+    T.StructField("insertion_time", T.TimestampNTZType()),
+])
+
+
+def read_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``score_history`` table of a data folder: one LOF score per scored POD and run."""
+    return read_table(spark, tables_dir, "score_history", SCORES)
+
+
 def result_rows(labelled: DataFrame, run_time) -> DataFrame:
     """Ensemble anomalies stamped with the run time, in the results table's columns."""
     return (labelled.where(F.col("anomaly_ensemble") == 1)

@@ -29,7 +29,7 @@ def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None, mode="append") -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None, mode="append") -> None:
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     q = writer.start()
@@ -70,7 +70,7 @@ def deliver(out_dir: str):
 def stream_feed_readings(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
                          trigger: dict | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Run the feed stream into the readings table (redeliveries dropped); return the table."""
-    _run(feed_stream(spark, feed_path, files_per_trigger), deliver(out_dir), checkpoint, trigger)
+    run_batches(feed_stream(spark, feed_path, files_per_trigger), deliver(out_dir), checkpoint, trigger)
     return stream_readings_table(spark, out_dir)
 
 
@@ -104,7 +104,7 @@ def stream_late_readings(spark: SparkSession, feed_path: str, out_dir: str, chec
         new = read_batches(batch.sparkSession, f"{out_dir}/readings").where(F.col("batch") == batch_id)
         write_batch(late_readings(new.drop("batch"), hours), f"{out_dir}/late", batch_id)
 
-    _run(feed_stream(spark, feed_path, files_per_trigger), handle, checkpoint, trigger)
+    run_batches(feed_stream(spark, feed_path, files_per_trigger), handle, checkpoint, trigger)
     return read_batches(spark, f"{out_dir}/late").drop("batch")
 
 
@@ -131,7 +131,7 @@ def stream_monthly_energy(spark: SparkSession, feed_path: str, towns: DataFrame,
     def handle(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, f"{out_dir}/monthly", batch_id)
 
-    _run(groups, handle, checkpoint, trigger, mode="update")
+    run_batches(groups, handle, checkpoint, trigger, mode="update")
     log = read_batches(spark, f"{out_dir}/monthly")
     return latest_per_key(log, [ENTITY, "month"])
 
@@ -165,7 +165,7 @@ def stream_town_daily_energy(spark: SparkSession, feed_path: str, towns: DataFra
         new = read_batches(batch.sparkSession, f"{out_dir}/readings").where(F.col("batch") == batch_id)
         write_batch(town_day_partials(new.drop("batch"), towns), f"{out_dir}/town_day", batch_id)
 
-    _run(feed_stream(spark, feed_path, files_per_trigger), handle, checkpoint, trigger)
+    run_batches(feed_stream(spark, feed_path, files_per_trigger), handle, checkpoint, trigger)
     return town_daily_table(read_batches(spark, f"{out_dir}/town_day"))
 
 

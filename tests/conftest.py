@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("meter_documents", "feed_messages", "towns", "flag_history")
+TABLES = ("meter_documents", "feed_messages", "towns", "flag_history", "score_history")
 
 
 def data_dir(name: str) -> str:

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lampyris.plans.history import flag_state, merge_history
+from lampyris.plans.history import merge_history
 from lampyris.sources.documents import DOCUMENT_TABLE
 from lampyris.sources.feed import FEED, classify, feed_readings, quarantine
 from lampyris.sources.results import HISTORY, ParquetResults
@@ -138,7 +138,7 @@ def test_results_append_is_idempotent(spark):
     assert got.select("id").distinct().count() == 6
 
 
-def test_flag_state_is_the_same_however_runs_are_committed(spark):
+def test_flag_state_is_the_same_after_a_restart(spark):
     t0 = dt.datetime(2024, 2, 5)
     hist = spark.createDataFrame(
         [(1, "A", 1, 0, 1, 1, t0), (2, "B", 0, 1, 1, 1, t0), (3, "A", 0, 1, 1, 1, t0),
@@ -146,9 +146,9 @@ def test_flag_state_is_the_same_however_runs_are_committed(spark):
         HISTORY)
     one = merge_history(hist, tempfile.mkdtemp(prefix="state-") + "/s")
     each = tempfile.mkdtemp(prefix="state-") + "/s"
-    merge_history(hist.where(F.col("insertion_time") == F.lit(t0)), each, runs_per_commit=1)
-    merge_history(hist, each, runs_per_commit=1)   # resumes after the merged run
+    merge_history(hist.where(F.col("insertion_time") == F.lit(t0)), each)
+    resumed = merge_history(hist, each)   # goes on after the merged run
     a = sorted(tuple(r) for r in one.collect())
-    b = sorted(tuple(r) for r in flag_state(spark, each).collect())
+    b = sorted(tuple(r) for r in resumed.collect())
     assert a == b
     assert {r["PODID"]: r["times_flagged"] for r in one.collect()} == {"A": 2, "B": 1, "C": 1}

@@ -6,7 +6,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from lampyris.plans import detection, features, feed, history, quality, readings
+from lampyris.plans import detection, features, feed, history, quality, readings, validation
 from lampyris.plans.oracles import reference_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -38,6 +38,9 @@ JOBS = {
     "flag_state_upsert": history.flag_state_upsert,
     "new_and_cleared_flags": history.new_and_cleared_flags,
     "detector_drift_by_run": history.detector_drift_by_run,
+    "lof_score_history": history.lof_score_history,
+    "inspection_list": history.inspection_list,
+    "validate_readings": validation.validate_readings,
     "standardized_features": detection.standardized_features,
     "knn_graph": detection.knn_graph,
     "lof_scores": detection.lof_scores,
