@@ -1,99 +1,112 @@
 """Exact percentiles without gathering a column into one task.
 
 ``F.percentile`` is exact but holds every distinct value of a column in one
-aggregation buffer.  Here an approximate quantile sketch first brackets the
-wanted rank; only the distinct values inside that narrow bracket (about
-4 / ``accuracy`` of the rows, with their counts) reach the driver, and the
-exact interpolated value is read off them.  Many percentiles of many columns
-share the same four passes.
+aggregation buffer.  Here an approximate quantile sketch brackets the wanted
+rank, again and again inside the last bracket, until few rows are left; their
+distinct values (with counts) reach the driver, and the exact interpolated
+value is read off them.  Many percentiles of many columns share the passes.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rank accuracy of the bracketing sketch: rank error at most n / ACCURACY.
 ACCURACY = 10_000
 
+# A bracket with more rows than this is narrowed further before it is collected.
+ROWS_COLLECTED = 10_000
 
-def exact_percentiles(df: DataFrame, specs, accuracy: int = ACCURACY) -> list:
+
+@dataclass
+class Bracket:
+    """The rows of a column among which the values at two neighbouring ranks lie."""
+    column: str
+    rank: int
+    next_rank: int
+    fraction: float
+    rows: int
+    below: int = 0
+    low: float | None = None
+    high: float | None = None
+
+    def holds(self) -> Column:
+        v = F.col(self.column)
+        inside = v.isNotNull()
+        if self.low is not None:
+            inside = inside & (v >= F.lit(self.low))
+        if self.high is not None:
+            inside = inside & (v <= F.lit(self.high))
+        return inside
+
+
+def _narrow(df: DataFrame, brackets: list[Bracket], accuracy: int) -> list[Bracket]:
+    """Tighten every bracket by the sketch's rank error; return those that lost rows."""
+    sketches = []
+    for i, b in enumerate(brackets):
+        margin = 2.0 * b.rows / accuracy + 2
+        inside = F.when(b.holds(), F.col(b.column))
+        for side, at in (("low", b.rank - b.below - margin), ("high", b.next_rank - b.below + margin)):
+            if 0 < at < b.rows:
+                sketches.append(F.percentile_approx(inside, at / b.rows, accuracy).alias(f"{side}{i}"))
+    if not sketches:
+        return []
+    bounds = df.agg(*sketches).first().asDict()
+    for i, b in enumerate(brackets):
+        b.low, b.high = bounds.get(f"low{i}", b.low), bounds.get(f"high{i}", b.high)
+    counts = []
+    for i, b in enumerate(brackets):
+        below = F.lit(False) if b.low is None else F.col(b.column) < F.lit(b.low)
+        counts += [F.count_if(below).alias(f"below{i}"), F.count_if(b.holds()).alias(f"rows{i}")]
+    counted = df.agg(*counts).first()
+    smaller = [b for i, b in enumerate(brackets) if counted[f"rows{i}"] < b.rows]
+    for i, b in enumerate(brackets):
+        b.below, b.rows = counted[f"below{i}"], counted[f"rows{i}"]
+    return smaller
+
+
+def _value_at(values: list, rank: int):
+    """The value at ``rank`` among sorted (value, count) pairs."""
+    for value, count in values:
+        if rank < count:
+            return value
+        rank -= count
+    raise RuntimeError("percentile bracket missed the target rank")
+
+
+def exact_percentiles(df: DataFrame, specs, accuracy: int = ACCURACY, rows_collected: int = ROWS_COLLECTED) -> list:
     """Percentiles with linear interpolation at position q·(n−1) of each column's sorted values.
 
     ``specs`` is a list of ``(column, q)``.  Nulls are ignored; NaN must not
     occur.  Returns None for an empty column.
     """
     specs = list(specs)
-    columns = sorted({c for c, _ in specs})
-    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    n_of = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
-    plans = []
-    for c, q in specs:
-        n = n_of[c]
-        if n == 0:
-            plans.append(None)
-            continue
-        pos = q * (n - 1)
-        lo = int(math.floor(pos))
-        hi = min(lo + 1, n - 1)
-        margin = 2.0 * n / accuracy + 2
-        plans.append({"col": c, "n": n, "lo": lo, "hi": hi, "frac": pos - lo,
-                      "p_lo": (lo - margin) / n, "p_hi": (hi + margin) / n})
-    probes = []
-    for i, p in enumerate(plans):
-        if p is None:
-            continue
-        for side in ("p_lo", "p_hi"):
-            if 0.0 < p[side] < 1.0:
-                probes.append((i, side))
-    if probes:
-        row = df.agg(*[F.percentile_approx(plans[i]["col"], plans[i][side], accuracy).alias(f"b{j}")
-                       for j, (i, side) in enumerate(probes)]).first()
-        for j, (i, side) in enumerate(probes):
-            plans[i][side.replace("p_", "b_")] = row[f"b{j}"]
-    lows = [(i, p) for i, p in enumerate(plans) if p is not None and p.get("b_lo") is not None]
-    below = {}
-    if lows:
-        row = df.agg(*[F.count_if(F.col(p["col"]) < F.lit(p["b_lo"])).alias(f"c{i}")
-                       for i, p in lows]).first()
-        below = {i: row[f"c{i}"] for i, _ in lows}
-    parts = []
-    for i, p in enumerate(plans):
-        if p is None:
-            continue
-        v = F.col(p["col"])
-        cond = v.isNotNull()
-        if p.get("b_lo") is not None:
-            cond = cond & (v >= F.lit(p["b_lo"]))
-        if p.get("b_hi") is not None:
-            cond = cond & (v <= F.lit(p["b_hi"]))
-        parts.append(df.where(cond).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-                     .select(F.lit(i).alias("spec"), "v", "c"))
-    bracket = reduce(DataFrame.unionAll, parts).collect() if parts else []
-    by_spec = {}
-    for r in bracket:
-        by_spec.setdefault(r["spec"], []).append((r["v"], r["c"]))
-    out = []
-    for i, p in enumerate(plans):
-        if p is None:
-            out.append(None)
-            continue
-        rank = below.get(i, 0)
-        v_lo = v_hi = None
-        for v, c in sorted(by_spec.get(i, [])):
-            first, last = rank, rank + c - 1
-            if v_lo is None and first <= p["lo"] <= last:
-                v_lo = v
-            if first <= p["hi"] <= last:
-                v_hi = v
-                break
-            rank = last + 1
-        if v_lo is None or v_hi is None:
-            raise RuntimeError("percentile bracket missed the target rank")
-        out.append(v_lo + (v_hi - v_lo) * p["frac"])
+    sizes = df.agg(*[F.count(c).alias(f"n{i}") for i, (c, _) in enumerate(specs)]).first() if specs else []
+    brackets = {}
+    for i, ((column, q), n) in enumerate(zip(specs, sizes)):
+        if n:
+            at = q * (n - 1)
+            rank = math.floor(at)
+            brackets[i] = Bracket(column, rank, min(rank + 1, n - 1), at - rank, n)
+    # A bracket that stops shrinking holds copies of few values, so collecting it is cheap too.
+    wide = list(brackets.values())
+    while wide:
+        wide = [b for b in _narrow(df, wide, accuracy) if b.rows > rows_collected]
+    found = {i: [] for i in brackets}
+    parts = [df.where(b.holds()).groupBy(F.col(b.column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+             .select(F.lit(i).alias("i"), "v", "c") for i, b in brackets.items()]
+    for r in (reduce(DataFrame.unionAll, parts).collect() if parts else []):
+        found[r["i"]].append((r["v"], r["c"]))
+    out = [None] * len(specs)
+    for i, b in brackets.items():
+        values = sorted(found[i])
+        value, following = (_value_at(values, rank - b.below) for rank in (b.rank, b.next_rank))
+        out[i] = value + (following - value) * b.fraction
     return out
 
 
