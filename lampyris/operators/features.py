@@ -115,10 +115,7 @@ def pivot_features(monthly: DataFrame, months, measure: str = ENERGY,
 
 def complete_rows(features: DataFrame, columns) -> DataFrame:
     """Feature rows with no null and no NaN in ``columns``."""
-    ok = F.lit(True)
-    for c in columns:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return features.where(ok)
+    return features.dropna(subset=list(columns))
 
 
 def measure_profile(readings: DataFrame, towns: DataFrame, measures=MEASURES) -> DataFrame:
