@@ -17,6 +17,12 @@ centres of either kind that it meets in most buckets, and rounds go on for as
 long as they find links between classes.  Buckets whose members are all in one
 class, and pairs once compared, leave the search, and a round reads only what
 the last one found, so a large group costs rows in proportion to its size.
+
+Centres miss pairs inside families of texts that share a template, where every
+text is nearly as much like any other.  So in the buckets that still hold
+several classes, all members are compared with each other at last, in blocks of
+bounded size.  Every two texts that share a bucket are then in one class or
+known to differ.
 """
 
 from __future__ import annotations
@@ -36,6 +42,10 @@ SIMILARITY = 0.8
 BANDS, SLOTS_PER_BAND = 20, 4
 #: Centres of either kind that a text is compared with in one round; the next rounds take the others.
 CENTRES = 4
+#: Texts, and bytes of their shingles, in a block of a bucket whose members are all compared; two blocks are held at once.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 8 << 20
+#: Shingles counted at once when blocks are compared.
+COLUMNS = 4096
 
 
 def signatures(shingle: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int, slots: int) -> np.ndarray:
@@ -146,6 +156,44 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_compare, "a long, b long, low long, high long, similarity double"))
 
 
+def _block_links(block: pa.Table) -> pa.Table:
+    """Classes ``(a, b)`` of all similar texts of different classes, one from each of two blocks or both from the same."""
+    part, first, second = (block[c].to_numpy() for c in ("part", "first", "second"))
+    links = np.zeros((0, 2), np.int64)
+    if (part != part[0]).any():
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["shingles"]]
+        size = np.array([len(s) for s in sets])
+        _, column, texts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = texts > 1
+        kept = shared[column]
+        row, column = np.repeat(np.arange(len(sets)), size)[kept], (np.cumsum(shared) - 1)[column[kept]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        left, right = (np.flatnonzero(block["own"].to_numpy() == side[0]) for side in (first, second))
+        common = np.zeros((len(left), len(right)))
+        for begin in range(0, int(shared.sum()), COLUMNS):
+            i, j = np.searchsorted(column, (begin, begin + COLUMNS))
+            held = np.zeros((len(sets), COLUMNS), np.float32)
+            held[row[i:j], column[i:j] - begin] = 1
+            common += held[left] @ held[right].T
+        alike = common / (size[left][:, None] + size[right] - common) >= SIMILARITY
+        x, y = np.nonzero(alike & (part[left][:, None] != part[right]))
+        links = np.unique(np.sort(np.stack([part[left[x]], part[right[y]]], axis=1), axis=1), axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(a, b)`` for all classes that similar texts in a bucket of ``members (doc_id, bucket, part)`` link."""
+    sized = members.join(sets.select("doc_id", "bytes"), "doc_id")
+    blocks = sized.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    placed = (members.join(blocks, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (placed.select("doc_id", "bucket", "part", "own", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+            .join(sets.select("doc_id", "shingles"), "doc_id")
+            .groupBy("bucket", "first", "second").applyInArrow(_block_links, "a long, b long").distinct())
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs (doc_id, text)``.
 
@@ -169,7 +217,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = write_table(places.join(shared, "bucket"), f"{home}/buckets")
     wanted = buckets.select("doc_id").distinct()
     sets = write_table(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                       .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), f"{home}/shingles")
+                       .mapInArrow(_shingle_sets, "doc_id long, shingles binary")
+                       .withColumn("bytes", F.length("shingles")), f"{home}/shingles")
 
     live = buckets.select("doc_id", "bucket", F.col("doc_id").alias("part"), F.lit(0.0).alias("likeness"), F.lit(0).alias("times"))
     tested, classes, turn = None, None, 0
@@ -215,6 +264,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                     (F.col("likeness") + F.coalesce("more", F.lit(0.0))).alias("likeness"),
                     (F.col("times") + F.coalesce("tests", F.lit(0))).alias("times")), f"{home}/live-{turn}")
         turn += 1
+    links = write_table(_remaining_links(live.join(centres, "bucket", "left_semi").select("doc_id", "bucket", "part"), sets), f"{home}/links")
+    if not links.isEmpty():
+        classes = connected_components(links if classes is None else links.unionAll(classes.where("id != component")))
     if classes is None:
         return members.select("doc_id", F.col("first_id").alias("class_id"))
     return (members.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left")
