@@ -3,8 +3,9 @@
 A page is a sequence of tokens: tags with their place in the page, and runs of
 text.  Tokens that occur equally often on each page of a host share an
 occurrence vector and form an equivalence class.  Classes that are on most
-pages of the host and nest in its markup are its template; the text in them is
-the site's, not the page's.  What is left are the slots that a page fills.
+pages of the host and hold a tag are its template; the text in them is the
+site's, not the page's.  Copies of a page count once, or the article of an
+often copied page would pass for the site's.  What is left are the slots that a page fills.
 Slots in menus, adverts, forms and the like are told by the elements they nest
 in; where a page marks its article, only slots inside it count.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lampyris.workspace import new_location, write_table
 
-#: A class is part of a template from this many pages on, if half of the host's pages have it.
+#: A class is part of a template from this many different pages on, if half of the host's different pages have it.
 LEAST_PAGES = 3
 
 _TAG = re.compile(
@@ -105,30 +106,43 @@ def _signed(values) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
+def _candidates(found) -> list:
+    """The tokens of a page that can be its article's texts: those in marked elements, or all outside of asides."""
+    texts = [x for x in found if x[1] is not None and x[2] != "aside"]
+    return [x for x in texts if x[2] == "main"] or texts
+
+
 def _occurrences(batches):
-    """Host, token, whether it is text, and a hash of the page and the number of times it is there."""
+    """One row a page: host, hash of its candidate texts, and its tokens with whether they are text and how often they are there."""
     for batch in batches:
-        hosts, keys, texts, spots = [], [], [], []
-        for number, url, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html")), strict=True):
+        hosts, contents, ends, keys, texts, times = [], [], [0], [], [], []
+        for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            found = list(tokens(page or ""))
             counts: dict[tuple[str, str | None], int] = {}
-            for path, text, role in tokens(page or ""):
+            for path, text, role in found:
                 if text is None or role != "main":
                     counts[path, text] = counts.get((path, text), 0) + 1
-            host = _host(url)
+            hosts.append(_host(url))
+            contents.append(xxhash.xxh3_64_intdigest("\n".join(text for _, text, _ in _candidates(found))))
             for (path, text), n in counts.items():
-                hosts.append(host)
                 keys.append(xxhash.xxh3_64_intdigest(f"{path}\0{text}" if text is not None else path))
                 texts.append(text is not None)
-                spots.append(xxhash.xxh3_64_intdigest(f"{number} {n}"))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), _signed(keys), pa.array(texts, pa.bool_()), _signed(spots)],
-                                         names=["host", "token", "is_text", "spot"])
+                times.append(n)
+            ends.append(len(keys))
+        held = pa.StructArray.from_arrays([_signed(keys), pa.array(texts, pa.bool_()), pa.array(times, pa.int32())], names=["token", "is_text", "times"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), pa.array(hosts, pa.string()), _signed(contents), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), held)],
+            names=["page_id", "host", "content", "tokens"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """``(host, texts)``: hashes of the texts in each host's template; hosts without any have no row."""
-    found = pages.select("page_id", "url", "html").mapInArrow(_occurrences, "host string, token long, is_text boolean, spot long")
+    found = (pages.select("page_id", "url", "html")
+             .mapInArrow(_occurrences, "page_id long, host string, content long, tokens array<struct<token:long,is_text:boolean,times:int>>")
+             .groupBy("host", "content").agg(F.min(F.struct("page_id", "tokens")).alias("page"))
+             .select("host", "content", F.inline("page.tokens")))
     vectors = write_table(
-        found.groupBy("host", "token", "is_text").agg(F.bit_xor("spot").alias("vector"), F.count(F.lit(1)).alias("pages")),
+        found.groupBy("host", "token", "is_text").agg(F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count(F.lit(1)).alias("pages")),
         new_location(pages.sparkSession, "site-tokens"))
     classes = vectors.groupBy("host", "vector", "pages").agg(
         F.count_if(~F.col("is_text")).alias("tags"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
@@ -141,10 +155,8 @@ def _slots(batches):
     for batch in batches:
         hosts, ends, texts, keys = [], [0], [], []
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            found = [x for x in tokens(page or "") if x[1] is not None and x[2] != "aside"]
-            marked = [x for x in found if x[2] == "main"]
             hosts.append(_host(url))
-            for path, text, role in marked or found:
+            for path, text, role in _candidates(tokens(page or "")):
                 texts.append(text)
                 keys.append(0 if role == "main" else xxhash.xxh3_64_intdigest(f"{path}\0{text}"))
             ends.append(len(texts))
