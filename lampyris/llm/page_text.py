@@ -7,7 +7,8 @@ pages of the host and hold a tag are its template; the text in them is the
 site's, not the page's.  Copies of a page count once, or the article of an
 often copied page would pass for the site's.  What is left are the slots that a page fills.
 Slots in menus, adverts, forms and the like are told by the elements they nest
-in; where a page marks its article, only slots inside it count.
+in; where a page marks its article, only slots inside it count, and the
+template's texts are left out there too.
 """
 
 from __future__ import annotations
@@ -120,7 +121,7 @@ def _occurrences(batches):
             found = list(tokens(page or ""))
             counts: dict[tuple[str, str | None], int] = {}
             for path, text, role in found:
-                if text is None or role != "main":
+                if text is None or role != "aside":
                     counts[path, text] = counts.get((path, text), 0) + 1
             hosts.append(_host(url))
             contents.append(xxhash.xxh3_64_intdigest("\n".join(text for _, text, _ in _candidates(found))))
@@ -156,9 +157,9 @@ def _slots(batches):
         hosts, ends, texts, keys = [], [0], [], []
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
             hosts.append(_host(url))
-            for path, text, role in _candidates(tokens(page or "")):
+            for path, text, _ in _candidates(tokens(page or "")):
                 texts.append(text)
-                keys.append(0 if role == "main" else xxhash.xxh3_64_intdigest(f"{path}\0{text}"))
+                keys.append(xxhash.xxh3_64_intdigest(f"{path}\0{text}"))
             ends.append(len(texts))
         slots = pa.StructArray.from_arrays([pa.array(texts, pa.string()), _signed(keys)], names=["text", "token"])
         yield pa.RecordBatch.from_arrays(
@@ -175,6 +176,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     slots = pages.select("page_id", "url", "html").mapInArrow(
         _slots, "page_id long, url string, host string, slots array<struct<text:string,token:long>>")
-    own = F.filter("slots", lambda s: F.col("texts").isNull() | (s["token"] == 0) | ~F.array_contains("texts", s["token"]))
+    own = F.filter("slots", lambda s: F.col("texts").isNull() | ~F.array_contains("texts", s["token"]))
     return slots.join(site_templates(pages), "host", "left").select(
         "page_id", "url", F.array_join(F.transform(own, lambda s: s["text"]), "\n").alias("text"))
