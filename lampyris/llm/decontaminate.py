@@ -6,6 +6,7 @@ that stands whole in a passage scores 1.  Items lie in blocks, and a block keeps
 the largest weight of each term: where these upper bounds add up to less than
 the threshold, no item of the block can reach it and the passage skips the
 block.  All items above the threshold are retrieved, then compared word by word.
+Long items are indexed in parts; a part's hit says where to compare the whole item.
 
 Items are indexed in slices of a fixed number, each with its own statistics,
 and every text is held against every slice, so no index outgrows a task.
@@ -27,7 +28,7 @@ K1, B = 1.2, 0.75
 THRESHOLD = 0.5
 #: Least share of the item's runs of three words that the passage has, for the question and the answer.
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.7, 0.5
-#: Half a passage, in words.  Longer items are indexed in parts of this length, each found by itself.
+#: Half a passage, in words.  Longer items are indexed in parts of this length, of which the last two may overlap.
 HALF = 64
 BLOCK, SLICE = 16, 1024
 
@@ -40,12 +41,12 @@ class ItemIndex:
         for item, question, answer in zip(ids, questions, answers, strict=True):
             asked, said = (word_hashes([t])[0] for t in (question, answer))
             both = np.concatenate([asked, said])
-            for i in range(0, len(both), HALF):
-                if i == 0 or len(both) - i >= HALF // 2:
-                    cut = max(0, len(asked) - i)
-                    parts.append((item, both[i:i + HALF][:cut], both[i:i + HALF][cut:]))
-        self.parts = [p for p in parts if len(p[1]) + len(p[2])]
-        words = [np.concatenate(p[1:]) for p in self.parts]
+            last = max(0, len(both) - HALF)
+            for i in [*range(0, last, HALF), last] if len(both) else []:
+                parts.append((item, asked, said, both[i:i + HALF], i, last - i))
+        #: Item, its question and answer, the part's words, and how many words of the item lie before and after them.
+        self.parts = parts
+        words = [p[3] for p in parts]
         self.terms = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
         places = [np.searchsorted(self.terms, w) for w in words]
         common = np.bincount(np.concatenate([*places, np.zeros(0, np.int64)]), minlength=len(self.terms))
@@ -64,7 +65,10 @@ class ItemIndex:
         self.most = self.weights.max(1)
 
     def search(self, words: np.ndarray, counts: np.ndarray):
-        """``(text, part, score, first word, last word)`` of every item part above the threshold in a passage."""
+        """``(text, part, score, first word, last word)`` of every item part above the threshold in a passage.
+
+        The words are those of the passage and, on either side, of twice what the item has there beyond the part.
+        """
         if not len(self.terms) or not len(words):
             return
         halves = -(-counts // HALF)
@@ -101,7 +105,9 @@ class ItemIndex:
                     if (score := float(weights[found].sum())) >= THRESHOLD:
                         at = int(owner[h])
                         begin = int(starts[at] + (h - first_half[at]) * HALF)
-                        yield at, block * BLOCK + row, score, begin, int(min(begin + 2 * HALF, starts[at] + counts[at]))
+                        before, after = self.parts[block * BLOCK + row][4:]
+                        yield (at, block * BLOCK + row, score, int(max(begin - 2 * before, starts[at])),
+                               int(min(begin + 2 * HALF + 2 * after, starts[at] + counts[at])))
 
 
 def _runs(words: np.ndarray) -> set:
@@ -142,7 +148,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, question: str = "text", an
                 for i, j in chunks(texts):
                     words, counts = word_hashes(texts[i:j])
                     for at, part, score, begin, end in held.search(words, counts):
-                        item, asked, said = held.parts[part]
+                        item, asked, said = held.parts[part][:3]
                         runs, single = _runs(words[begin:end]), set(words[begin:end].tolist())
                         overlap = _overlap(asked if len(asked) else said, runs, single)
                         if overlap >= QUESTION_OVERLAP and _overlap(said, runs, single) >= ANSWER_OVERLAP:
