@@ -19,8 +19,8 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Tokens the model judges: 16 or more characters of a key alphabet, a digit and a letter among them.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
+#: Tokens the model judges: 16 or more characters of a key alphabet, a letter among them.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
 #: Characters of a key; all others count as one more.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 #: How much likelier, in nats a character pair, a secret must be than an identifier.
@@ -69,12 +69,12 @@ def train(samples: DataFrame) -> Model:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``(token, secret)`` from the texts of ``docs``: what the patterns find, and words of 8 or more letters."""
+    """``(token, secret)`` from the texts of ``docs``: what the patterns find, and words and names of 8 or more characters."""
     n = max(1, docs.count())
     share = min(1.0, SAMPLE_DOCUMENTS / n)
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10**9)) < round(share * 10**9)).select("text")
     known = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(g)) for _, p, g, _ in PATTERNS])
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?:[_-][A-Za-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+[0-9]{0,4}(?:[_-](?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,4}))*(?![A-Za-z0-9+/_=-])"), F.lit(0))
     return (drawn.select(F.explode(known).alias("token"), F.lit(1).alias("secret"))
             .unionAll(drawn.select(F.explode(words).alias("token"), F.lit(0).alias("secret"))).where("length(token) >= 8"))
 
