@@ -55,6 +55,17 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(out)
 
 
+def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` values, by its start."""
+    n = len(values) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up, out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n])
+
+
 def chunks(texts: list, limit: int = PIECE):
     """Ranges of consecutive texts of about ``limit`` characters together (one text at least)."""
     start = size = 0

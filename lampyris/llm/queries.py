@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampyris.llm import decontaminate, edited_digests, near_duplicates, page_text, quality_gam, repeated_lines, repeated_strings, secret_scan, source_mix, warc
+from lampyris.llm import (decontaminate, edited_digests, lexical_search, near_duplicates, page_text, quality_gam, repeated_lines,
+                          repeated_passages, repeated_strings, secret_scan, source_mix, vector_codes, warc)
 from lampyris.sources.tables import read_table
-from lampyris.workspace import new_location
+from lampyris.workspace import new_location, write_table
 
 #: Texts that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -81,3 +82,21 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once strings of 50 bytes from earlier documents are gone."""
     left = repeated_strings.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 50 words from earlier documents are gone."""
+    left = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for every benchmark item."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every embedding, its error and that of its label."""
+    coded, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    written = write_table(coded, new_location(spark, "embedding-codes"))
+    return vector_codes.add_label_error(written).select("vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
