@@ -9,20 +9,15 @@ can't win.  Texts that agree in a whole band of slots are candidates, and the
 exact Jaccard similarity of their shingle sets decides.
 
 Texts of equal words are one class from the start, and only the one of the
-smallest id takes part in the search.  The members of a bucket are compared
-with centres, not with each other: a bucket's centres are the member most like
-all that it was compared with so far (often the text the others were copied
-from) and one drawn at random.  Each round a text is compared with the few
-centres of either kind that it meets in most buckets, and rounds go on for as
-long as they find links between classes.  Buckets whose members are all in one
-class, and pairs once compared, leave the search, and a round reads only what
-the last one found, so a large group costs rows in proportion to its size.
-
-Centres miss pairs inside families of texts that share a template, where every
-text is nearly as much like any other.  So in the buckets that still hold
-several classes, all members are compared with each other at last, in blocks of
-bounded size.  Every two texts that share a bucket are then in one class or
-known to differ.
+smallest id takes part in the search.  The members of a bucket are first
+compared with its centre, the member that shares the most buckets with other
+texts; that is often the text the others were copied from, so most of a large
+group joins one class at the cost of one comparison each.
+
+Centres miss texts that are alike but less like the centre.  So in the buckets
+that still hold several classes, every text outside the bucket's largest class
+is compared with all members, in blocks of bounded size.  Every two texts that
+share a bucket are then in one class or known to differ.
 """
 
 from __future__ import annotations
@@ -40,8 +35,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 4 slots: a pair of similarity 0.8 shares no band once in 38,000 times.
 BANDS, SLOTS_PER_BAND = 20, 4
-#: Centres of either kind that a text is compared with in one round; the next rounds take the others.
-CENTRES = 4
 #: Texts, and bytes of their shingles, in a block of a bucket whose members are all compared; two blocks are held at once.
 BLOCK_TEXTS, BLOCK_BYTES = 512, 8 << 20
 #: Shingles counted at once when blocks are compared.
@@ -144,21 +137,18 @@ def _compare(batches):
             both = np.sort(np.concatenate([a, b]), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             scores.append(common / (len(both) - common))
-        kept = ["a", "b", "low", "high"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())],
-                                         names=[*kept, "similarity"])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(scores, pa.float64())], names=["a", "b", "similarity"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "low", "high", "left", "right")
-            .mapInArrow(_compare, "a long, b long, low long, high long, similarity double"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_compare, "a long, b long, similarity double")
 
 
 def _block_links(block: pa.Table) -> pa.Table:
-    """Classes ``(a, b)`` of all similar texts of different classes, one from each of two blocks or both from the same."""
-    part, first, second = (block[c].to_numpy() for c in ("part", "first", "second"))
+    """Classes ``(a, b)`` of similar texts of different classes, one of them among the block's ``asking`` rows."""
+    part, asking = (block[c].to_numpy() for c in ("part", "asking"))
     links = np.zeros((0, 2), np.int64)
     if (part != part[0]).any():
         sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["shingles"]]
@@ -169,7 +159,7 @@ def _block_links(block: pa.Table) -> pa.Table:
         row, column = np.repeat(np.arange(len(sets)), size)[kept], (np.cumsum(shared) - 1)[column[kept]]
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
-        left, right = (np.flatnonzero(block["own"].to_numpy() == side[0]) for side in (first, second))
+        left, right = np.flatnonzero(asking), np.flatnonzero(~asking)
         common = np.zeros((len(left), len(right)))
         for begin in range(0, int(shared.sum()), COLUMNS):
             i, j = np.searchsorted(column, (begin, begin + COLUMNS))
@@ -185,11 +175,26 @@ def _block_links(block: pa.Table) -> pa.Table:
 def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``(a, b)`` for all classes that similar texts in a bucket of ``members (doc_id, bucket, part)`` link."""
     sized = members.join(sets.select("doc_id", "bytes"), "doc_id")
-    blocks = sized.groupBy("bucket").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (placed.select("doc_id", "bucket", "part", "own", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    parts = sized.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("texts"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("texts", "bytes", "part"))
+
+    def blocks(texts, size):
+        return F.greatest(F.lit(1), F.ceil(F.greatest(texts / BLOCK_TEXTS, size / BLOCK_BYTES))).cast("int")
+
+    split = parts.groupBy("bucket").agg(largest.alias("main"), F.sum("texts").alias("texts"), F.sum("bytes").alias("bytes")).select(
+        "bucket", F.col("main.part").alias("main"), blocks(F.col("texts"), F.col("bytes")).alias("answer_blocks"),
+        blocks(F.col("texts") - F.col("main.texts"), F.col("bytes") - F.col("main.bytes")).alias("ask_blocks"))
+
+    def own(count):
+        return F.array(F.pmod(F.xxhash64("doc_id"), count).cast("int"))
+
+    def every(count):
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    placed = members.join(split, "bucket")
+    answering = placed.select("doc_id", "bucket", "part", F.lit(False).alias("asking"), own("answer_blocks").alias("second"), every("ask_blocks").alias("first"))
+    asking = placed.where("part != main").select("doc_id", "bucket", "part", F.lit(True).alias("asking"), every("answer_blocks").alias("second"), own("ask_blocks").alias("first"))
+    return (answering.unionByName(asking).withColumn("first", F.explode("first")).withColumn("second", F.explode("second"))
             .join(sets.select("doc_id", "shingles"), "doc_id")
             .groupBy("bucket", "first", "second").applyInArrow(_block_links, "a long, b long").distinct())
 
@@ -213,60 +218,27 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     distinct = members.where("doc_id = first_id").select("doc_id").distinct()
     places = (signed.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
               .select("doc_id", F.explode("bands").alias("bucket")))
-    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     buckets = write_table(places.join(shared, "bucket"), f"{home}/buckets")
-    wanted = buckets.select("doc_id").distinct()
-    sets = write_table(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = buckets.groupBy("doc_id").agg(F.sum("texts").alias("known"))
+    sets = write_table(docs.join(known.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .mapInArrow(_shingle_sets, "doc_id long, shingles binary")
                        .withColumn("bytes", F.length("shingles")), f"{home}/shingles")
 
-    live = buckets.select("doc_id", "bucket", F.col("doc_id").alias("part"), F.lit(0.0).alias("likeness"), F.lit(0).alias("times"))
-    tested, classes, turn = None, None, 0
-    while True:
-        draw, member = F.xxhash64("doc_id", F.lit(turn)), F.struct("doc_id", "part")
-        centres = (
-            live.groupBy("bucket")
-            .agg(F.max(F.struct(F.coalesce(F.try_divide("likeness", "times"), F.lit(0.0)), draw, member.alias("member"))).alias("middle"),
-                 F.min(F.struct(draw, member.alias("member"))).alias("drawn"),
-                 F.min("part").alias("low"), F.max("part").alias("high"),
-                 F.when(F.count(F.lit(1)) == 2, F.min("doc_id")).alias("a"), F.max("doc_id").alias("b"))
-            .where("low != high"))
-        if tested is not None:  # one test settles a bucket of two
-            centres = centres.join(tested, ["a", "b"], "left_anti")
-        centres = write_table(centres.select("bucket", F.array("middle.member", "drawn.member").alias("centres")),
-                              f"{home}/centres-{turn}")
-        met = (live.join(centres, "bucket").select("doc_id", "part", F.posexplode("centres").alias("kind", "centre"))
-               .where("part != centre.part")
-               .groupBy("doc_id", "part", "kind", "centre").agg(F.count(F.lit(1)).alias("shared")))
-        pairs = met.select("doc_id", "kind", "shared", F.xxhash64("centre.doc_id").alias("draw"),
-                           F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"),
-                           F.least("part", "centre.part").alias("low"), F.greatest("part", "centre.part").alias("high"))
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        best = F.sort_array(F.collect_list(F.struct("shared", "draw", "a", "b", "low", "high")), asc=False)
-        pairs = (pairs.groupBy("doc_id", "kind").agg(F.slice(best, 1, CENTRES).alias("best"))
-                 .select(F.inline("best")).select("a", "b", "low", "high").distinct())
-        found = write_table(_compared(pairs, sets), f"{home}/tests-{turn}")
-        links = found.where(F.col("similarity") >= SIMILARITY).select(F.col("low").alias("a"), F.col("high").alias("b")).distinct()
-        if links.isEmpty():
-            break
-        tested = found.select("a", "b") if tested is None else tested.unionAll(found.select("a", "b"))
-        if classes is not None:  # earlier classes are stars, to which the new links are added
-            links = links.unionAll(classes.where("id != component"))
+    centres = buckets.join(known, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("known", F.xxhash64("doc_id"))).alias("centre"))
+    pairs = (buckets.join(centres, "bucket").where("doc_id != centre")
+             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
+    links = write_table(_compared(pairs, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b"), f"{home}/links")
+    if links.isEmpty():
+        classes, live = None, buckets.withColumn("part", F.col("doc_id"))
+    else:
         classes = connected_components(links)
-        news = (found.select(F.explode(F.array("a", "b")).alias("doc_id"), F.lit(None).cast("long").alias("component"), "similarity")
-                .unionAll(classes.select("id", "component", F.lit(None)))
-                .groupBy("doc_id").agg(F.max("component").alias("component"), F.sum("similarity").alias("more"),
-                                       F.count("similarity").alias("tests")))
-        live = write_table(
-            live.join(centres, "bucket", "left_semi").join(news, "doc_id", "left")
-            .select("doc_id", "bucket", F.coalesce("component", "part").alias("part"),
-                    (F.col("likeness") + F.coalesce("more", F.lit(0.0))).alias("likeness"),
-                    (F.col("times") + F.coalesce("tests", F.lit(0))).alias("times")), f"{home}/live-{turn}")
-        turn += 1
-    links = write_table(_remaining_links(live.join(centres, "bucket", "left_semi").select("doc_id", "bucket", "part"), sets), f"{home}/links")
-    if not links.isEmpty():
-        classes = connected_components(links if classes is None else links.unionAll(classes.where("id != component")))
+        live = buckets.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    live = write_table(live.where("texts > 2").select("doc_id", "bucket", "part"), f"{home}/parts")  # two texts have been compared
+    mixed = live.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("bucket")
+    more = write_table(_remaining_links(live.join(mixed, "bucket", "left_semi"), sets), f"{home}/more-links")
+    if not more.isEmpty():
+        classes = connected_components(more if classes is None else more.unionAll(classes.where("id != component")))
     if classes is None:
         return members.select("doc_id", F.col("first_id").alias("class_id"))
     return (members.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left")
