@@ -28,8 +28,10 @@ from lampyris.llm.hashing import PIECE, _powers, chunks, mix, run_hashes
 
 LEAST, PART = 50, 16
 SPREAD = LEAST - PART + 1
-#: Text whose hashes, or repeated contexts, one group holds on average, in bytes.
-GROUP_BYTES = 32 << 20
+#: Text whose hashes, and whose repeated contexts, one group holds on average, in bytes; contexts overlap and may take four times that.
+HASH_GROUP_BYTES, GROUP_BYTES = 32 << 20, 8 << 20
+#: Contexts that are searched together within a group, in bytes.  The search takes about 40 times as much memory.
+SEARCH_BYTES = 2 << 20
 _NOBODY = -2**63
 
 
@@ -82,6 +84,11 @@ def _split(home: np.ndarray, *columns):
         yield int(home[order[a]]), *(c[order[a:b]] for c in columns)
 
 
+def _filed(keys: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each hash and 32 more of its bits, which tell the hashes of a group apart."""
+    return (keys % np.uint64(groups)) << np.uint64(32) | keys >> np.uint64(32)
+
+
 def _ask_hashes(groups: int):
     """Send each hash of a batch once to its group; hashes that two of its documents have need no answer."""
 
@@ -90,6 +97,7 @@ def _ask_hashes(groups: int):
         for batch in batches:
             for ids, _, data, sizes in _pieces(batch):
                 keys, text, _, _ = contexts(data, sizes)
+                keys = _filed(keys, groups)
                 order = np.argsort(keys, kind="stable")
                 keys, docs = keys[order], ids[text[order]]
                 at = _groups(keys)
@@ -98,7 +106,7 @@ def _ask_hashes(groups: int):
                 shared = np.minimum.reduceat(docs, at) != np.maximum.reduceat(docs, at)
                 known = np.repeat(shared, np.diff(np.append(at, len(keys))))
                 asked, who = keys[at], np.where(shared, _NOBODY, docs[at])
-                rows = [(home, False, k, d) for home, k, d in _split((asked % np.uint64(groups)).astype(np.int64), asked, who)]
+                rows = [(home, False, k.astype(np.uint32), d) for home, k, d in _split((asked >> np.uint64(32)).astype(np.int64), asked, who)]
                 turn += 1
                 if known.any():
                     rows.append((turn % groups, True, keys[known], docs[known]))
@@ -114,7 +122,8 @@ def _ask_hashes(groups: int):
 def _answer_hashes(group):
     """``(doc_id, keys)`` of the hashes that several documents have."""
     import pandas as pd
-    found = [(np.frombuffer(k, np.uint64), np.frombuffer(d, np.int64)[np.frombuffer(i, np.uint16)], known)
+    home = np.uint64(group["home"].iloc[0] << 32)
+    found = [(np.frombuffer(k, np.uint64) if known else home | np.frombuffer(k, np.uint32), np.frombuffer(d, np.int64)[np.frombuffer(i, np.uint16)], known)
              for k, d, i, known in zip(group["keys"], group["docs"], group["doc_at"], group["known"], strict=True)]
     asked = [f[:2] for f in found if not f[2]]
     out = [f[:2] for f in found if f[2]]
@@ -150,7 +159,7 @@ def _settle(keys, docs):
     return docs > least
 
 
-def _send_contexts(groups: int):
+def _send_contexts(hash_groups: int, groups: int):
     """Send the contexts of repeated hashes to their groups, and spans that this batch settles by itself."""
 
     def send(batches):
@@ -159,20 +168,21 @@ def _send_contexts(groups: int):
             wanted = np.unique(np.concatenate([*wanted, np.zeros(0, np.uint64)]))
             for ids, offsets, data, sizes in _pieces(batch):
                 keys, text, first, last = contexts(data, sizes)
-                keep = np.isin(keys, wanted)
+                keep = np.isin(_filed(keys, hash_groups), wanted)
                 keys, text, first, end = keys[keep], text[keep], first[keep], last[keep] + LEAST
                 begins = np.cumsum(sizes) - sizes
                 docs, starts = ids[text], offsets[text] + first - begins[text]
                 done = _settle(run_hashes(data, first, end), docs)
-                rows = [(int(k % groups), None, None, None, None, doc, spans) for k, (doc, spans) in
+                rows = [(int(k % groups), None, None, None, None, None, doc, spans) for k, (doc, spans) in
                         enumerate(_merged(docs[done], starts[done], starts[done] + (end - first)[done]))]
                 left = ~done
                 home = (keys[left] % np.uint64(groups)).astype(np.int64)
-                for where, a, b, d, s in _split(home, first[left], end[left], docs[left], starts[left]):
+                for where, a, b, k, d, s in _split(home, first[left], end[left], keys[left], docs[left], starts[left]):
                     texts = b"".join(data[x:y].tobytes() for x, y in zip(a.tolist(), b.tolist(), strict=True))
-                    rows.append((where, texts, (b - a).astype(np.int32).tobytes(), d.tobytes(), s.tobytes(), None, None))
-                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
-                names = ("home", "texts", "sizes", "docs", "starts", "doc_id", "spans")
+                    rows.append((where, pa.compress(texts, "zstd", asbytes=True), (b - a).astype(np.uint8).tobytes(),
+                                 (k >> np.uint64(48)).astype(np.uint16).tobytes(), d.tobytes(), s.astype(np.int32).tobytes(), None, None))
+                kinds = (pa.int32(), *(pa.binary(),) * 5, pa.int64(), pa.binary())
+                names = ("home", "texts", "sizes", "keys", "docs", "starts", "doc_id", "spans")
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
     return send
@@ -231,31 +241,49 @@ def _related(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return labels
 
 
+def _searches(keys: np.ndarray, sizes: np.ndarray):
+    """Ranges of entries to search together: of whole keys, and of about ``SEARCH_BYTES`` unless one key has more."""
+    at, size = np.append(_groups(keys), len(keys)), np.append(0, np.cumsum(sizes))
+    begin = 0
+    for end, after in zip(at[1:], np.append(at[2:], at[-1]), strict=False):
+        if end == at[-1] or size[after] - size[begin] > SEARCH_BYTES:
+            yield begin, end
+            begin = end
+
+
+def _later_copies(texts: list[bytes], owners: np.ndarray):
+    """``(text, start, end)`` of maximal repeats that a text of a smaller owner holds too."""
+    labels = _related(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64))
+    for label, members in _split(labels, np.arange(len(labels))):
+        if label >= 0:
+            members = members.tolist()
+            for length, places in maximal_repeats([texts[m] for m in members]):
+                first = min(owners[members[n]] for n, _ in places)
+                yield from ((members[n], at, at + length) for n, at in places if owners[members[n]] > first)
+
+
 def _find_repeats(group):
     """``(doc_id, spans)`` to remove, from the contexts of one group."""
     import pandas as pd
     rows = [(int(d), s) for d, s in zip(group["doc_id"], group["spans"], strict=True) if s is not None]
     asked = group[group["texts"].notna()]
     if len(asked):
-        data = np.frombuffer(b"".join(asked["texts"]), np.uint8)
-        sizes = np.frombuffer(b"".join(asked["sizes"]), np.int32).astype(np.int64)
-        docs, starts = (np.frombuffer(b"".join(asked[c]), np.int64) for c in ("docs", "starts"))
+        data = np.frombuffer(b"".join(pa.decompress(t, sum(s), "zstd", asbytes=True) for t, s in zip(asked["texts"], asked["sizes"], strict=True)), np.uint8)
+        sizes, filed, docs, starts = (np.frombuffer(b"".join(asked[c]), kind) for c, kind in (
+            ("sizes", np.uint8), ("keys", np.uint16), ("docs", np.int64), ("starts", np.int32)))
+        sizes, starts = sizes.astype(np.int64), starts.astype(np.int64)
         ends = np.cumsum(sizes)
         keys = run_hashes(data, ends - sizes, ends)
         done = _settle(keys, docs)
         found = [(docs[done], starts[done], (starts + sizes)[done])]
         left = np.flatnonzero(~done)
         _, one, entry = np.unique(keys[left], return_index=True, return_inverse=True)
-        texts = [data[ends[i] - sizes[i]:ends[i]].tobytes() for i in left[one].tolist()]
-        owners = docs[left[one]]
-        labels = _related(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64))
+        order = np.argsort(filed[left[one]], kind="stable")
         gone = []
-        for label, members in _split(labels, np.arange(len(labels))):
-            if label >= 0:
-                members = members.tolist()
-                for length, places in maximal_repeats([texts[m] for m in members]):
-                    first = min(owners[members[n]] for n, _ in places)
-                    gone += [(members[n], at, at + length) for n, at in places if owners[members[n]] > first]
+        for i, j in _searches(filed[left[one[order]]], sizes[left[one[order]]]):
+            which = order[i:j]
+            texts = [data[ends[k] - sizes[k]:ends[k]].tobytes() for k in left[one[which]].tolist()]
+            gone += [(int(which[n]), a, b) for n, a, b in _later_copies(texts, docs[left[one[which]]])]
         if gone:
             gone = np.array(sorted(set(gone)), np.int64)
             order = np.argsort(entry, kind="stable")  # a text may stand at several places of its document
@@ -294,12 +322,12 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
     known = docs.where("doc_id is not null").select("doc_id", text)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + total // GROUP_BYTES
-    answers = (known.mapInArrow(_ask_hashes(groups), "home int, known boolean, keys binary, docs binary, doc_at binary")
+    hash_groups, groups = 1 + total // HASH_GROUP_BYTES, 1 + total // GROUP_BYTES
+    answers = (known.mapInArrow(_ask_hashes(hash_groups), "home int, known boolean, keys binary, docs binary, doc_at binary")
                .groupBy("home").applyInPandas(_answer_hashes, "doc_id long, keys binary")
                .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
     spans = (known.join(answers, "doc_id").select("doc_id", "text", "keys")
-             .mapInArrow(_send_contexts(groups), "home int, texts binary, sizes binary, docs binary, starts binary, doc_id long, spans binary")
+             .mapInArrow(_send_contexts(hash_groups, groups), "home int, texts binary, sizes binary, keys binary, docs binary, starts binary, doc_id long, spans binary")
              .groupBy("home").applyInPandas(_find_repeats, "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
     cut = F.pandas_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
