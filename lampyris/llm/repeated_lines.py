@@ -160,10 +160,10 @@ def drop_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFrame:
     than 10 code points stay.  A null text becomes empty.  Rows without an id
     keep all their lines and take none from others; repeated rows of one id
     keep the same lines.  ``count`` names a column for the number of lines
-    dropped.  Other columns stay as they are.
+    dropped, which replaces one of that name.  Other columns stay as they are.
     """
-    gone = repeated_line_numbers(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"))
-    joined = docs.join(gone, docs["doc_id"] == gone["_id"], "left").withColumn(
-        "_kept", F.pandas_udf(_without, "text string, n_dropped long")(F.coalesce("text", F.lit("")), "_gone"))
-    columns = [F.col("_kept.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, *([F.col("_kept.n_dropped").alias(count)] if count else []))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id")
+    rows = rows.join(repeated_line_numbers(docs), "doc_id", "left").withColumn(
+        "kept", F.pandas_udf(_without, "text string, n_dropped long")(F.coalesce("row.text", F.lit("")), "lines"))
+    columns = [F.col("kept.text").alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != count]
+    return rows.select(*columns, *([F.col("kept.n_dropped").alias(count)] if count else []))

@@ -18,7 +18,6 @@ from collections import deque
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: A group's documents are ordered within this many slices, so that no task sorts a whole source.
 SLICE_BITS = 12
@@ -103,9 +102,11 @@ def mix_sources(docs: DataFrame, sources: Column, cycle=(3, 1, 2), budget: float
     however it is partitioned; rows that are equal in id and size may swap.
     """
     spark = docs.sparkSession
-    docs = docs.withColumns({"size": word_count(F.col("text")), "_group": F.to_json(F.array_distinct(sources))})
-    groups = {tuple(json.loads(r["_group"])): (r["_group"], r["words"])
-              for r in docs.groupBy("_group").agg(F.sum("size").alias("words")).collect()}
+    added = ("size", "source_size", "target", "taken")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("row"), F.col("doc_id").alias("doc_id"),
+                       word_count(F.col("text")).alias("size"), F.to_json(F.array_distinct(sources)).alias("group"))
+    groups = {tuple(json.loads(r["group"])): (r["group"], r["words"])
+              for r in rows.groupBy("group").agg(F.sum("size").alias("words")).collect()}
     sizes: dict = {}
     for group, (_, words) in groups.items():
         for source in group:
@@ -117,21 +118,18 @@ def mix_sources(docs: DataFrame, sources: Column, cycle=(3, 1, 2), budget: float
     taken = route({g: words for g, (_, words) in groups.items()}, {s: round(t) for s, t in targets.items()}, passes)
     plan = spark.createDataFrame(
         [(key, float(sum(targets[s] for s in g)), sum(sizes[s] for s in g), taken[g] // max(1, words), taken[g] % max(1, words))
-         for g, (key, words) in groups.items()],
-        T.StructType([T.StructField("_group", T.StringType()), T.StructField("target", T.DoubleType()),
-                      T.StructField("source_size", T.LongType()), T.StructField("_whole", T.LongType()),
-                      T.StructField("_part", T.LongType())]))
-
-    drawn = docs.drop("source_size", "target", "taken").withColumn("_draw", F.xxhash64("doc_id", F.lit(seed)))
-    drawn = drawn.withColumn("_slice", F.shiftrightunsigned("_draw", 64 - SLICE_BITS))
-    before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (drawn.groupBy("_group", "_slice").agg(F.sum("size").alias("_words"))
-              .withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
-              .join(F.broadcast(plan), "_group").drop("_words"))
-    within = (Window.partitionBy("_group", "_slice").orderBy("_draw", "doc_id", "size")
+         for g, (key, words) in groups.items()], "group string, target double, source_size long, whole long, part long")
+
+    drawn = rows.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    drawn = drawn.withColumn("slice", F.shiftrightunsigned("draw", 64 - SLICE_BITS))
+    before = Window.partitionBy("group").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (drawn.groupBy("group", "slice").agg(F.sum("size").alias("words"))
+              .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+              .join(F.broadcast(plan), "group").drop("words"))
+    within = (Window.partitionBy("group", "slice").orderBy("draw", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
-    start = F.col("_before") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_part") - start))
-    return (drawn.join(slices, ["_group", "_slice"])
-            .withColumn("taken", (F.col("_whole") * F.col("size") + part).cast("long"))
-            .drop("_group", "_slice", "_draw", "_before", "_whole", "_part"))
+    start = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("part") - start))
+    return (drawn.join(slices, ["group", "slice"])
+            .withColumn("taken", (F.col("whole") * F.col("size") + part).cast("long"))
+            .select("row.*", *added))
