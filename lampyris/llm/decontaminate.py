@@ -2,23 +2,26 @@
 
 Every passage of every text is a query.  The index holds the BM25 weight of
 each term in each item, divided by the item's score against itself, so an item
-that stands whole in a passage scores 1.  Items lie in blocks, and a block keeps
-the largest weight of each term: where these upper bounds add up to less than
-the threshold, no item of the block can reach it and the passage skips the
-block.  All items above the threshold are retrieved, then compared word by word.
-Long items are indexed in parts; a part's hit says where to compare the whole item.
-
-Items are indexed in slices of a fixed number, each with its own statistics,
-and every text is held against every slice, so no index outgrows a task.
+that stands whole in a passage scores 1.  Statistics are those of all items.
+The postings lie in blocks of items, and a block keeps the largest weight of
+each of its terms: where these upper bounds add up to less than the threshold,
+no item of the block can reach it and the passage skips the block.  All items
+above the threshold are retrieved, then compared word by word.  Long items are
+indexed in parts; a part's hit says where to compare the whole item.
+
+Texts are read once for an index of up to ``SEGMENT`` postings.  A larger one
+is shipped in segments of that size, each of which is held against every text;
+where it is cut changes no result.
 """
 
 from __future__ import annotations
 
+from copy import copy
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampyris.llm.hashing import chunks, word_hashes
@@ -30,11 +33,12 @@ THRESHOLD = 0.5
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.7, 0.5
 #: Half a passage, in words.  Longer items are indexed in parts of this length, of which the last two may overlap.
 HALF = 64
-BLOCK, SLICE = 16, 1024
+#: Item parts in a block, and postings in what a task holds at once.
+BLOCK, SEGMENT = 16, 4_000_000
 
 
 class ItemIndex:
-    """BM25 weights of one slice of items, by block."""
+    """BM25 postings of all items, by block."""
 
     def __init__(self, ids: list[int], questions: list[str], answers: list[str]):
         parts = []
@@ -46,23 +50,37 @@ class ItemIndex:
                 parts.append((item, asked, said, both[i:i + HALF], i, last - i))
         #: Item, its question and answer, the part's words, and how many words of the item lie before and after them.
         self.parts = parts
-        words = [p[3] for p in parts]
-        self.terms = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
-        places = [np.searchsorted(self.terms, w) for w in words]
-        common = np.bincount(np.concatenate([*places, np.zeros(0, np.int64)]), minlength=len(self.terms))
+        self.terms, places = np.unique(np.concatenate([*(p[3] for p in parts), np.zeros(0, np.uint64)]), return_inverse=True)
+        length = np.array([len(p[3]) for p in parts], float)
+        common = np.bincount(places, minlength=len(self.terms))
+        own = np.split(places, np.cumsum(length[:-1]).astype(int)) if parts else []
         # items that share their most common term lie together, so that bounds of blocks are tight
-        order = sorted(range(len(words)), key=lambda i: (int(places[i][common[places[i]].argmax()]), i))
-        self.parts, words = [self.parts[i] for i in order], [words[i] for i in order]
-        counts = np.zeros((-(-len(words) // BLOCK) * BLOCK, len(self.terms)), np.float32)
-        for row, i in enumerate(order):
-            np.add.at(counts[row], places[i], 1)
-        length = counts.sum(1, keepdims=True)
-        holding = (counts > 0).sum(0)
-        rarity = np.log1p((len(words) - holding + 0.5) / (holding + 0.5))
-        weight = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / max(1.0, length.sum() / max(1, len(words)))) + 1e-9)
-        weight /= np.maximum(weight.sum(1, keepdims=True), 1e-9)
-        self.weights = weight.reshape(-1, BLOCK, len(self.terms)).astype(np.float32)
-        self.most = self.weights.max(1)
+        order = np.array([i for _, i in sorted((int(p[common[p].argmax()]), i) for i, p in enumerate(own))], int)
+        self.parts, length = [parts[i] for i in order], length[order]
+        postings = [np.unique(own[i], return_counts=True) for i in order]
+        holding = np.bincount(np.concatenate([*(t for t, _ in postings), np.zeros(0, int)]), minlength=len(self.terms))
+        rarity = np.log1p((len(parts) - holding + 0.5) / (holding + 0.5))
+        #: Per block: its first part, its terms, the weights of each part's terms and the largest weight of each term.
+        self.blocks = []
+        for first in range(0, len(parts), BLOCK):
+            held = postings[first:first + BLOCK]
+            terms = np.unique(np.concatenate([t for t, _ in held]))
+            weights = np.zeros((len(held), len(terms)), np.float32)
+            for row, (term, times) in enumerate(held):
+                weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[first + row] / length.mean()))
+                weights[row, np.searchsorted(terms, term)] = weight / weight.sum()
+            self.blocks.append((first, terms, weights, weights.max(0)))
+
+    def segments(self):
+        """The index in pieces of bounded size."""
+        blocks, size = [], 0
+        for i, block in enumerate(self.blocks):
+            blocks.append(block)
+            size += block[2].size
+            if size >= SEGMENT or i == len(self.blocks) - 1:
+                piece = copy(self)
+                piece.blocks, blocks, size = blocks, [], 0
+                yield piece
 
     def search(self, words: np.ndarray, counts: np.ndarray):
         """``(text, part, score, first word, last word)`` of every item part above the threshold in a passage.
@@ -92,22 +110,27 @@ class ItemIndex:
             sums[:-1] += np.where(goes_on[:-1], sums[1:], 0)
             return sums >= THRESHOLD
 
-        for block, most in enumerate(self.most):
-            open_halves = reaching(half, term, most)
+        spread = np.zeros(len(self.terms), np.float32)
+        for first, own, rows, most in self.blocks:
+            spread[own] = most
+            open_halves = reaching(half, term, spread)
+            spread[own] = 0
             if not open_halves.any():
                 continue
             open_halves[1:] |= open_halves[:-1] & goes_on[:-1]
             inside = open_halves[half]
             near, terms = half[inside], term[inside]
-            for row, weights in enumerate(self.weights[block]):
-                for h in np.flatnonzero(reaching(near, terms, weights)):
+            for part, weights in enumerate(rows, first):
+                spread[own] = weights
+                for h in np.flatnonzero(reaching(near, terms, spread)):
                     found = np.unique(term[cuts[h]:cuts[h + 1 + goes_on[h]]])
-                    if (score := float(weights[found].sum())) >= THRESHOLD:
+                    if (score := float(spread[found].sum())) >= THRESHOLD:
                         at = int(owner[h])
                         begin = int(starts[at] + (h - first_half[at]) * HALF)
-                        before, after = self.parts[block * BLOCK + row][4:]
-                        yield (at, block * BLOCK + row, score, int(max(begin - 2 * before, starts[at])),
+                        before, after = self.parts[part][4:]
+                        yield (at, part, score, int(max(begin - 2 * before, starts[at])),
                                int(min(begin + 2 * HALF + 2 * after, starts[at] + counts[at])))
+            spread[own] = 0
 
 
 def _runs(words: np.ndarray) -> set:
@@ -132,13 +155,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, question: str = "text", an
     items = items.where("item_id is not null").select(
         "item_id", F.coalesce(F.col(question), F.lit("")).alias("question"),
         F.coalesce(F.col(answer) if answer else F.lit(""), F.lit("")).alias("answer"))
-    slices = max(1, -(-items.count() // SLICE))
-    if slices > 1:
-        items = items.withColumn("slice", F.ntile(slices).over(Window.orderBy("item_id")))
-    found = []
-    for n in range(slices):
-        rows = (items.where(F.col("slice") == n + 1) if slices > 1 else items).orderBy("item_id", "question").collect()
-        index = spark.sparkContext.broadcast(ItemIndex(*([r[c] for r in rows] for c in ("item_id", "question", "answer"))))
+    rows = sorted(items.collect(), key=lambda r: (r["item_id"], r["question"], r["answer"]))
+    hits = "doc_id long, item_id long, score double, overlap double"
+    found = [spark.createDataFrame([], hits)]
+    for segment in ItemIndex(*([r[c] for r in rows] for c in ("item_id", "question", "answer"))).segments():
+        index = spark.sparkContext.broadcast(segment)
 
         def search(batches, index=index):
             held = index.value
@@ -158,7 +179,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, question: str = "text", an
                     names=["doc_id", "item_id", "score", "overlap"])
 
         found.append(docs.where("doc_id is not null").select("doc_id", "text")
-                     .mapInArrow(search, "doc_id long, item_id long, score double, overlap double"))
+                     .mapInArrow(search, hits))
     return (reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id")
             .agg(F.max("score").alias("score"), F.max("overlap").alias("overlap")))
 

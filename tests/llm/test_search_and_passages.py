@@ -8,8 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lampyris.llm import lexical_search, repeated_passages, repeated_strings, vector_codes
-from lampyris.llm.hashing import window_hashes
+from lampyris.llm import decontaminate, lexical_search, repeated_passages, repeated_strings, vector_codes
+from lampyris.llm.hashing import window_hashes, word_hashes
 
 DOCS = "doc_id long, text string, row string, known long, first_id string"
 
@@ -150,3 +150,34 @@ def test_strings_are_searched_in_bounded_pieces(monkeypatch):
     assert ranges[0][0] == 0 and ranges[-1][1] == 120 and all(a[1] == b[0] for a, b in zip(ranges, ranges[1:], strict=False))
     assert all((b - a) * 90 <= 1000 and a % 4 == 0 for a, b in ranges)
     assert list(repeated_strings._searches(keys[:0], sizes[:0])) == []
+
+
+def test_item_search_equals_scoring_every_item(spark, monkeypatch):
+    rng = random.Random(11)
+    items = [words(rng, rng.randrange(3, 60), 900) for _ in range(1500)]
+    texts = [f"{words(rng, 70, 900)} {items[i]} {words(rng, 30, 900)}" for i in range(0, 1500, 60)] + [words(rng, 400, 900), "", items[3]]
+    index = decontaminate.ItemIndex(list(range(1500)), items, [""] * 1500)
+    hashes, counts = word_hashes(texts)
+    got = {}
+    for at, part, score, *_ in index.search(hashes, counts):
+        got[at, index.parts[part][0]] = max(score, got.get((at, index.parts[part][0]), 0))
+    split = [i.split() for i in items]
+    df, mean = Counter(w for i in split for w in set(i)), sum(map(len, split)) / 1500
+    want = {}
+    for n, item in enumerate(split):
+        times = Counter(item)
+        weight = {w: math.log1p((1500 - df[w] + 0.5) / (df[w] + 0.5)) * t * 2.2 / (t + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, t in times.items()}
+        for at, text in enumerate(texts):
+            own = text.split()
+            score = max((sum(weight[w] for w in set(own[i:i + 128]) & weight.keys()) for i in range(0, max(1, len(own)), 64)), default=0) / sum(weight.values())
+            if score >= 0.5:
+                want[at, n] = score
+    assert got.keys() == want.keys() and len(want) > 25 and all(abs(got[k] - want[k]) < 1e-4 for k in want)
+    monkeypatch.setattr(decontaminate, "SEGMENT", 5000)
+    pieces = list(index.segments())
+    assert len(pieces) > 3 and sum(len(list(p.search(hashes, counts))) for p in pieces) == len(list(index.search(hashes, counts)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_hits(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(at, 60 * at) for at in range(25)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    empty = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.benchmark_hits(docs, empty).count() == 0 and decontaminate.drop_contaminated(docs, empty).count() == len(texts)
