@@ -3,12 +3,17 @@
 A page is a sequence of tokens: tags with their place in the page, and runs of
 text.  Tokens that occur equally often on each page of a host share an
 occurrence vector and form an equivalence class.  Classes that are on most
-pages of the host and hold a tag are its template; the text in them is the
-site's, not the page's.  Copies of a page count once, or the article of an
-often copied page would pass for the site's.  What is left are the slots that a page fills.
-Slots in menus, adverts, forms and the like are told by the elements they nest
-in; where a page marks its article, only slots inside it count, and the
-template's texts are left out there too.
+pages of the host, hold a tag and keep one order on all pages are its template;
+the text in them is the site's, not the page's.  Copies of a page count once, or
+the article of an often copied page would pass for the site's.  What is left are
+the slots that a page fills.  Slots in menus, adverts, forms and the like are
+told by the elements they nest in; where a page marks its article, only slots
+inside it count.
+
+Classes nest: inside a marked article the template may place boxes of its own,
+whose texts are left out too, but headings, paragraphs, lists and tables there
+are the article's slots.  What stands in them stays, even if most articles of
+the site have the same heading or end in the same sentence.
 """
 
 from __future__ import annotations
@@ -40,6 +45,10 @@ _ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                          "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo "
                          "promoted related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _MAIN_TAGS = frozenset(("article", "main"))
+#: Elements of an article's own text, which are never a box of the template.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li blockquote pre td th dt dd caption figcaption".split())
+#: A host's pages meet its template in this many groups, so that no task gets all pages of a large host.
+SPREAD = 16
 
 
 def _role(tag: str, attributes: str, in_article: bool) -> str:
@@ -104,7 +113,8 @@ def _host(url: str | None) -> str:
 
 
 def _signed(values) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
+    """Hashes as signed numbers; none for an element that has no hash."""
+    return pa.array(np.array([v or 0 for v in values], np.uint64).view(np.int64), mask=np.array([v is None for v in values], bool))
 
 
 def _candidates(found) -> list:
@@ -113,15 +123,19 @@ def _candidates(found) -> list:
     return [x for x in texts if x[2] == "main"] or texts
 
 
+def _is_prose(path: str, role: str) -> bool:
+    return role == "main" and not _PROSE.isdisjoint(path.split("/"))
+
+
 def _occurrences(batches):
-    """One row a page: host, hash of its candidate texts, and its tokens with whether they are text and how often they are there."""
+    """One row a page: host, hash of its candidate texts, and its tokens in order with whether they are text and how often they are there."""
     for batch in batches:
         hosts, contents, ends, keys, texts, times = [], [], [0], [], [], []
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
             found = list(tokens(page or ""))
             counts: dict[tuple[str, str | None], int] = {}
             for path, text, role in found:
-                if text is None or role != "aside":
+                if text is None or role != "aside" and not _is_prose(path, role):
                     counts[path, text] = counts.get((path, text), 0) + 1
             hosts.append(_host(url))
             contents.append(xxhash.xxh3_64_intdigest("\n".join(text for _, text, _ in _candidates(found))))
@@ -141,15 +155,23 @@ def site_templates(pages: DataFrame) -> DataFrame:
     found = (pages.select("page_id", "url", "html")
              .mapInArrow(_occurrences, "page_id long, host string, content long, tokens array<struct<token:long,is_text:boolean,times:int>>")
              .groupBy("host", "content").agg(F.min(F.struct("page_id", "tokens")).alias("page"))
-             .select("host", "content", F.inline("page.tokens")))
+             .select("host", "content", F.posexplode("page.tokens").alias("place", "token"))
+             .select("host", "content", "place", "token.*"))
+    home = new_location(pages.sparkSession, "site-tokens")
+    found = write_table(found, f"{home}/tokens")
     vectors = write_table(
         found.groupBy("host", "token", "is_text").agg(F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count(F.lit(1)).alias("pages")),
-        new_location(pages.sparkSession, "site-tokens"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(
-        F.count_if(~F.col("is_text")).alias("tags"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+        f"{home}/vectors")
     most = vectors.groupBy("host").agg(F.max("pages").alias("most"))
-    valid = (F.col("tags") > 0) & (F.col("pages") >= LEAST_PAGES) & (2 * F.col("pages") >= F.col("most")) & (F.size("texts") > 0)
-    return classes.join(most, "host").where(valid).groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
+    classes = (vectors.groupBy("host", "vector", "pages").agg(
+        F.count_if(~F.col("is_text")).alias("tags"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+        .join(most, "host").where((F.col("tags") > 0) & (F.col("pages") >= LEAST_PAGES) & (2 * F.col("pages") >= F.col("most")) & (F.size("texts") > 0)))
+    members = vectors.join(classes.select("host", "vector"), ["host", "vector"], "left_semi").select("host", "token", "vector")
+    order = F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda t: t["token"])
+    ordered = (found.join(members, ["host", "token"]).groupBy("host", "vector", "content").agg(F.xxhash64(order).alias("order"))
+               .groupBy("host", "vector").agg(F.min("order").alias("low"), F.max("order").alias("high")).where("low = high"))
+    return (classes.join(ordered, ["host", "vector"], "left_semi")
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts")))
 
 
 def _slots(batches):
@@ -157,9 +179,9 @@ def _slots(batches):
         hosts, ends, texts, keys = [], [0], [], []
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
             hosts.append(_host(url))
-            for path, text, _ in _candidates(tokens(page or "")):
+            for path, text, role in _candidates(tokens(page or "")):
                 texts.append(text)
-                keys.append(xxhash.xxh3_64_intdigest(f"{path}\0{text}"))
+                keys.append(None if _is_prose(path, role) else xxhash.xxh3_64_intdigest(f"{path}\0{text}"))
             ends.append(len(texts))
         slots = pa.StructArray.from_arrays([pa.array(texts, pa.string()), _signed(keys)], names=["text", "token"])
         yield pa.RecordBatch.from_arrays(
@@ -176,6 +198,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     slots = pages.select("page_id", "url", "html").mapInArrow(
         _slots, "page_id long, url string, host string, slots array<struct<text:string,token:long>>")
-    own = F.filter("slots", lambda s: F.col("texts").isNull() | ~F.array_contains("texts", s["token"]))
-    return slots.join(site_templates(pages), "host", "left").select(
+    own = F.filter("slots", lambda s: F.col("texts").isNull() | s["token"].isNull() | ~F.array_contains("texts", s["token"]))
+    templates = site_templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return slots.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int")).join(templates, ["host", "part"], "left").select(
         "page_id", "url", F.array_join(F.transform(own, lambda s: s["text"]), "\n").alias("text"))
