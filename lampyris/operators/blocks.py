@@ -113,6 +113,20 @@ def knn_candidates(key: str, k: int):
     return run
 
 
+def nearest_others(key: str, k: int):
+    """Cogroup function: the k nearest right rows of each left row, leaving out those of the same key."""
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if len(left) == 0 or len(right) == 0:
+            return _no_candidates()
+        ours, theirs = (side[key].to_numpy().astype(object) for side in (left, right))
+        dist = distances(_matrix(left["features"]), _matrix(right["features"]))
+        dist[ours[:, None] == theirs[None, :]] = np.inf
+        return pd.DataFrame(dict(zip(("id", "neighbor", "distance"), _top_k(dist, ours, theirs, k, False))))
+
+    return run
+
+
 def label_sums(key: str, n_labels: int):
     """Cogroup function: per row, distance sums to all rows and to rows labelled 1.
 

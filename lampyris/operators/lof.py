@@ -34,3 +34,22 @@ def lof_scores(graph: DataFrame, sizes, n: int, key: str = ENTITY) -> DataFrame:
     return (ratio.join(lrd, [key, "n_neighbors"])
             .select(key, F.col("n_neighbors").cast("int"),
                     (F.col("mean_nb_lrd") / F.col("lrd")).alias("lof")))
+
+
+def lof_against(neighbors: DataFrame, graph: DataFrame, size: int, n: int, key: str = ENTITY) -> DataFrame:
+    """``key, lof`` of rows against the ``n`` rows of a kept neighbour graph, which may not hold them.
+
+    ``neighbors`` are the rows' ranked neighbours among those of ``graph``.
+    For the rows of the graph itself the factors equal those of ``lof_scores``.
+    """
+    k = min(size, n - 1)
+    kept, near = graph.where(F.col("rank") <= k), neighbors.where(F.col("rank") <= k)
+    kdist = kept.where(F.col("rank") == k).select(F.col(key).alias("neighbor"), F.col("distance").alias("kdist"))
+
+    def density(rows: DataFrame) -> DataFrame:
+        reach = F.avg(F.greatest("kdist", "distance"))
+        return rows.join(kdist, "neighbor").groupBy(key).agg((F.lit(1.0) / (reach + F.lit(1e-10))).alias("lrd"))
+
+    around = density(kept).select(F.col(key).alias("neighbor"), F.col("lrd").alias("nb_lrd"))
+    return (near.join(around, "neighbor").groupBy(key).agg(F.avg("nb_lrd").alias("mean_nb_lrd"))
+            .join(density(near), key).select(key, (F.col("mean_nb_lrd") / F.col("lrd")).alias("lof")))

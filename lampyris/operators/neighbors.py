@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampyris.config import ENTITY
-from lampyris.operators.blocks import (BLOCK_SIZE, block_count, knn_candidates,
+from lampyris.operators.blocks import (BLOCK_SIZE, block_count, knn_candidates, nearest_others,
                                        paired_sides)
 from lampyris.workspace import new_location, write_table
 
@@ -38,6 +38,25 @@ def knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
     return _rank_top(cand, key, kk)
 
 
+def neighbors_among(rows: DataFrame, reference: DataFrame, k: int, key: str = ENTITY,
+                    block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For every one of ``rows`` its k nearest rows of ``reference`` with another key, ranked as in ``knn_graph``."""
+    key_type = rows.schema[key].dataType.simpleString()
+    down, across = (block_count(side.count(), block_size) for side in (rows, reference))
+
+    def own(count):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(count)).cast("int")
+
+    def every(count):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    left = rows.select(key, "features", own(down).alias("lo"), every(across).alias("hi"))
+    right = reference.select(key, "features", every(down).alias("lo"), own(across).alias("hi"))
+    cand = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
+            .applyInPandas(nearest_others(key, k), f"id {key_type}, neighbor {key_type}, distance double"))
+    return _rank_top(cand, key, k)
+
+
 def approx_knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
                      cell_size: int = BLOCK_SIZE, trees: int = 16, seed: int = 7) -> DataFrame:
     """Approximate k-nearest-neighbour graph from trees of random splits.

@@ -19,7 +19,8 @@ from lampyris.operators import features as feat
 from lampyris.operators import iforest, lof, neighbors, pca, silhouette
 from lampyris.operators.scaling import apply_scaler, fit_scaler
 from lampyris.functions.quantiles import exact_percentiles
-from lampyris.plans.features import build_feature_table, feature_names, features_from
+from lampyris.plans.features import all_measure_features, build_feature_table, feature_names, features_from
+from lampyris.sources.towns import read_towns
 from lampyris.workspace import materialize, new_location, write_table
 
 KEY = C.ENTITY
@@ -418,9 +419,9 @@ def labelled(m: Matrix) -> DataFrame:
     return m.cache["labelled"]
 
 
-def detect(features: DataFrame) -> DataFrame:
+def detect(features: DataFrame, columns=None) -> DataFrame:
     """Label the complete rows of any feature table with the three detectors and their vote."""
-    m = standardized_matrix(features)
+    m = standardized_matrix(features, columns)
     return m.finish(labelled(m), "labels")
 
 
@@ -435,13 +436,16 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three detectors and their vote over feature rows built from the live feed alone.
+    """The three detectors and their vote over profiles built from the live feed alone.
 
-    Scores the months the feed carries before their documents are uploaded;
-    the detectors tune and fit on these rows as on the document features.
+    Scores the months the feed carries before their documents are uploaded.
+    These are few, and PCA needs more features than it keeps components, so a
+    profile has the monthly sum and mean of all 23 measures; the detectors tune
+    and fit on these rows as on the document features.  PODs that never report
+    one of the measures are not scored.
     """
-    from lampyris.plans.feed import feed_monthly_features
-    return detect(feed_monthly_features(spark, tables_dir))
+    from lampyris.plans.feed import live_readings
+    return detect(*all_measure_features(live_readings(spark, tables_dir), read_towns(spark, tables_dir)))
 
 
 def detector_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,3 +211,21 @@ def towns_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(bad).alias("bad_population"))
     return (g.where((F.col("rows") > 1) | (F.col("bad_population") > 0))
             .select("istat", "rows", "distinct_rows", "populations", "bad_population"))
+
+
+def all_measure_features(readings: DataFrame, towns: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per POD seen in every month, the monthly per-capita sum and mean of all 23 measures; and the columns' names."""
+    home = new_location(readings.sparkSession, "all-measures")
+    joined = feat.joined_energy(readings, towns, MEASURES).where(F.col("month").isNotNull())
+    aggs = []
+    for m in MEASURES:
+        v = F.col(f"{m}_normalized")
+        aggs += [F.sum(v).alias(f"{m}__s"), F.avg(v).alias(f"{m}__m")]
+    monthly = write_table(joined.groupBy(ENTITY, "month").agg(*aggs), f"{home}/monthly")
+    months = feat.months_present(monthly)
+    keep = (monthly.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY)
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(months)).select(ENTITY))
+    wide = monthly.join(keep, ENTITY, "left_semi").groupBy(ENTITY).pivot("month", months).agg(
+        *[F.first(f"{m}__{k}").alias(f"{m}__{k}") for m in MEASURES for k in ("s", "m")])
+    cols = [f"{mo}_{m}__{k}" for k in ("s", "m") for m in MEASURES for mo in months]
+    return write_table(wide.select(ENTITY, *[F.col(c) for c in cols]), f"{home}/features"), cols

@@ -44,8 +44,8 @@ def live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One live reading per POD and period.
 
     Redelivered bodies count once; when several messages carry the same POD
-    and period, the latest-arrived one wins (highest ``msg_seq``, then line,
-    on equal arrival), as a later upload does for documents.  Readings with
+    and period, the latest-arrived one wins (highest ``msg_seq``, then the
+    first line, on equal arrival), as a later upload does for documents.  Readings with
     no POD or no parseable period cannot be matched and are kept as they are.
     """
     feed = read_feed(spark, tables_dir)
@@ -56,7 +56,7 @@ def live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     # max_by combines on the map side, so a period sent in very many messages
     # does not gather in one task.
     rest = [c for c in live.columns if c not in period]
-    order = F.struct("arrived_at", "msg_seq", "line_no")
+    order = F.struct(F.col("arrived_at"), F.col("msg_seq"), -F.col("line_no"))
     kept = (live.where(keyed).groupBy(*period)
             .agg(F.max_by(F.struct(*rest), order).alias("r"))
             .select(*[F.col(f"r.{c}").alias(c) if c in rest else F.col(c) for c in live.columns]))

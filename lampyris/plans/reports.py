@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampyris.config import ENERGY, ENTITY, MEASURES
+from lampyris.config import ENERGY, ENTITY
 from lampyris.functions.columns import digit_code
 from lampyris.operators import features as feat
 from lampyris.plans import detection as D
-from lampyris.plans.features import features_from
+from lampyris.plans.features import all_measure_features, features_from
 from lampyris.plans.readings import readings
 from lampyris.sources.results import read_history
 from lampyris.sources.towns import read_towns
@@ -111,23 +111,6 @@ def compare_with_last_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_anomalies_all_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PCA reconstruction detector on monthly per-capita sums and means of all 23 measures."""
-    r = readings(spark, tables_dir)
-    towns = read_towns(spark, tables_dir)
-    joined = feat.joined_energy(r, towns, MEASURES).where(F.col("month").isNotNull())
-    aggs = []
-    for m in MEASURES:
-        v = F.col(f"{m}_normalized")
-        aggs += [F.sum(v).alias(f"{m}__s"), F.avg(v).alias(f"{m}__m")]
-    monthly = write_table(joined.groupBy(ENTITY, "month").agg(*aggs), new_location(spark, "monthly-all-measures"))
-    months = feat.months_present(monthly)
-    keep = (monthly.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY)
-            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(months)).select(ENTITY))
-    cells = monthly.join(keep, ENTITY, "left_semi")
-    wide = cells.groupBy(ENTITY).pivot("month", months).agg(
-        *[F.first(f"{m}__{k}").alias(f"{m}__{k}") for m in MEASURES for k in ("s", "m")])
-    cols = ([f"{mo}_{m}__s" for m in MEASURES for mo in months]
-            + [f"{mo}_{m}__m" for m in MEASURES for mo in months])
-    features = write_table(wide.select(ENTITY, *[F.col(c) for c in cols]),
-                           new_location(spark, "features-all-measures"))
+    features, cols = all_measure_features(readings(spark, tables_dir), read_towns(spark, tables_dir))
     m = D.standardized_matrix(features, cols)
     return m.finish(D.pca_labels(m), "pca-labels-all-measures")

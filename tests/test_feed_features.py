@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lampyris.functions.columns import digit_code
 from lampyris.plans import detection, feed
+from lampyris.plans.features import all_measure_features
 from lampyris.sources.feed import FEED, classify, feed_readings, read_feed
 from lampyris.sources.towns import TOWNS, read_towns
 from tests.conftest import assert_same_rows, data_dir
@@ -89,7 +90,7 @@ def test_later_message_wins_for_same_period(spark):
 
 def test_feed_anomalies_label_every_complete_feed_row_once(spark):
     folder = data_dir("sf0.01")
-    rows = feed.feed_monthly_features(spark, folder)
+    rows, _ = all_measure_features(feed.live_readings(spark, folder), read_towns(spark, folder))
     complete = rows.dropna().select("PODID")
     out = detection.feed_anomalies(spark, folder)
     labels = ["anomaly_pca_label", "anomaly_iso_label", "anomaly_lof_label"]
@@ -97,6 +98,7 @@ def test_feed_anomalies_label_every_complete_feed_row_once(spark):
     got = {r.PODID: r for r in out.collect()}
     assert len(got) == out.count()
     assert set(got) == {r.PODID for r in complete.collect()}
+    assert all(any(r[c] for r in got.values()) for c in labels)  # two features a POD would leave PCA nothing to flag
     for r in got.values():
         assert r.anomaly_ensemble == int(sum(r[c] for c in labels) >= 2)
 
