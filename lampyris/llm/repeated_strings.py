@@ -120,7 +120,11 @@ def _ask_hashes(groups: int):
 
 
 def _answer_hashes(group):
-    """``(doc_id, keys)`` of the hashes that several documents have."""
+    """``(doc_id, key)`` of the hashes that several documents have.
+
+    One row per hash: rows that pack the hashes of a document would number
+    documents times groups, which grows with the square of the texts.
+    """
     import pandas as pd
     home = np.uint64(group["home"].iloc[0] << 32)
     found = [(np.frombuffer(k, np.uint64) if known else home | np.frombuffer(k, np.uint32), np.frombuffer(d, np.int64)[np.frombuffer(i, np.uint16)], known)
@@ -135,8 +139,8 @@ def _answer_hashes(group):
         shared = np.minimum.reduceat(docs, at) != np.maximum.reduceat(docs, at)
         keep = np.repeat(shared, np.diff(np.append(at, len(keys)))) & (docs != _NOBODY)
         out.append((keys[keep], docs[keep]))
-    rows = [(int(doc), k.tobytes()) for keys, docs in out for doc, k in _split(docs, keys)]
-    return pd.DataFrame(rows, columns=["doc_id", "keys"])
+    keys, docs = (np.concatenate([o[i] for o in out]) for i in (0, 1))
+    return pd.DataFrame({"doc_id": docs, "key": keys.view(np.int64)})
 
 
 def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray):
@@ -164,8 +168,7 @@ def _send_contexts(hash_groups: int, groups: int):
 
     def send(batches):
         for batch in batches:
-            wanted = [np.frombuffer(k, np.uint64) for keys in batch.column("keys").to_pylist() for k in keys]
-            wanted = np.unique(np.concatenate([*wanted, np.zeros(0, np.uint64)]))
+            wanted = np.unique(batch.column("keys").flatten().to_numpy()).view(np.uint64)
             for ids, offsets, data, sizes in _pieces(batch):
                 keys, text, first, last = contexts(data, sizes)
                 keep = np.isin(_filed(keys, hash_groups), wanted)
@@ -324,8 +327,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hash_groups, groups = 1 + total // HASH_GROUP_BYTES, 1 + total // GROUP_BYTES
     answers = (known.mapInArrow(_ask_hashes(hash_groups), "home int, known boolean, keys binary, docs binary, doc_at binary")
-               .groupBy("home").applyInPandas(_answer_hashes, "doc_id long, keys binary")
-               .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
+               .groupBy("home").applyInPandas(_answer_hashes, "doc_id long, key long")
+               .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
     spans = (known.join(answers, "doc_id").select("doc_id", "text", "keys")
              .mapInArrow(_send_contexts(hash_groups, groups), "home int, texts binary, sizes binary, keys binary, docs binary, starts binary, doc_id long, spans binary")
              .groupBy("home").applyInPandas(_find_repeats, "doc_id long, spans binary")
