@@ -59,21 +59,46 @@ def neighbors_among(rows: DataFrame, reference: DataFrame, k: int, key: str = EN
 
 def approx_knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
                      cell_size: int = BLOCK_SIZE, trees: int = 16, seed: int = 7) -> DataFrame:
-    """Approximate k-nearest-neighbour graph from trees of random splits.
-
-    Each tree halves the rows again and again at the median of their projection
-    on a random direction, until cells hold about ``cell_size`` rows.  Exact
-    neighbours are searched within each cell, and the candidates of all trees
-    are ranked.  Medians are kept in tables, and work is linear in the number of
-    rows for a fixed cell size; returned distances are exact.  Rows that fit
-    into one cell need no second tree.
+    """Approximate k-nearest-neighbour graph, ranked as in ``knn_graph``; returned distances are exact.
+
+    Rows with equal features, such as those of dead meters, are one profile.
+    Near profiles are searched once, whatever the number of rows that share
+    them.  Each profile then lists the k + 1 nearest rows, its own included,
+    and every row takes the first k others from the list of its profile.
     """
     n = n if n is not None else z.count()
     kk = min(k, n - 1)
     if kk <= 0:
         return _empty(z, key)
-    spark, d = z.sparkSession, len(z.select("features").first()["features"])
-    key_type = z.schema[key].dataType.simpleString()
+    home = new_location(z.sparkSession, "neighbour-cells")
+    rows = z.select(key, F.md5(F.col("features").cast("string")).alias("profile"), "features")
+    profiles = write_table(rows.groupBy("profile").agg(F.first("features").alias("features")), f"{home}/profiles")
+    near = _near_profiles(profiles, kk, home, cell_size, trees, seed)
+    around = near.union(profiles.select("profile", F.col("profile").alias("neighbor"), F.lit(0.0).alias("distance")))
+
+    def first(group: str, *order: str):
+        return F.row_number().over(Window.partitionBy(group).orderBy(*order)) <= kk + 1
+
+    members = (rows.select(F.col("profile").alias("neighbor"), F.col(key).alias("member"))
+               .withColumn("first", first("neighbor", "member")).where("first").drop("first"))
+    nearest = (around.join(members, "neighbor").withColumn("first", first("profile", "distance", "member")).where("first")
+               .groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("distance", "member"))).alias("nearest")))
+    others = F.slice(F.filter("nearest", lambda x: x["member"] != F.col(key)), 1, kk)
+    return (rows.select(key, "profile").join(nearest, "profile").select(key, F.posexplode(others).alias("at", "other"))
+            .select(key, (F.col("at") + 1).alias("rank"), F.col("other.member").alias("neighbor"), "other.distance"))
+
+
+def _near_profiles(profiles: DataFrame, k: int, home: str, cell_size: int, trees: int, seed: int) -> DataFrame:
+    """``profile, neighbor, distance``: about the k nearest other profiles, from trees of random splits.
+
+    Each tree halves the profiles again and again at the median of their
+    projection on a random direction, until cells hold about ``cell_size``.
+    Exact neighbours are searched within each cell, and the candidates of all
+    trees are ranked.  Medians are kept in tables, and work is linear in the
+    number of profiles for a fixed cell size.  Profiles that fit into one cell
+    need no second tree.
+    """
+    n, d = profiles.count(), len(profiles.first()["features"])
     levels = max(0, int(np.ceil(np.log2(n / cell_size))))
     trees = trees if levels else 1
     directions = np.random.default_rng(seed).normal(size=(trees, levels, d))
@@ -82,22 +107,21 @@ def approx_knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTI
         for frame in frames:
             x = np.stack(frame["features"].to_numpy()).astype(np.float64)
             for t in range(trees):
-                yield pd.DataFrame({key: frame[key], "tree": t, "along": list(x @ directions[t].T)})
+                yield pd.DataFrame({"profile": frame["profile"], "tree": t, "along": list(x @ directions[t].T)})
 
-    home = new_location(spark, "neighbour-cells")
-    placed = write_table(z.select(key, "features").mapInPandas(project, f"{key} {key_type}, tree int, along array<double>"),
+    placed = write_table(profiles.mapInPandas(project, "profile string, tree int, along array<double>"),
                          f"{home}/projections").withColumn("cell", F.lit(0))
     for level in range(levels):
         at = F.col("along")[level]
         middle = write_table(placed.groupBy("tree", "cell").agg(F.percentile_approx(at, F.lit(0.5), F.lit(1000)).alias("middle")),
                              f"{home}/middles-{level}")
         placed = placed.join(middle, ["tree", "cell"]).select(
-            key, "tree", "along", (F.col("cell") * 2 + (at > F.col("middle")).cast("int")).alias("cell"))
-    search = knn_candidates(key, kk)
+            "profile", "tree", "along", (F.col("cell") * 2 + (at > F.col("middle")).cast("int")).alias("cell"))
+    search = knn_candidates("profile", k)
     cell = (F.col("tree") + F.col("cell") * trees).alias("lo")
-    cand = (placed.select(key, cell, cell.alias("hi")).join(z.select(key, "features"), key).groupBy("lo")
-            .applyInPandas(lambda rows: search(rows, rows), f"id {key_type}, neighbor {key_type}, distance double"))
-    return _rank_top(cand.dropDuplicates(["id", "neighbor"]), key, kk)
+    cand = (placed.select("profile", cell, cell.alias("hi")).join(profiles, "profile").groupBy("lo")
+            .applyInPandas(lambda rows: search(rows, rows), "id string, neighbor string, distance double"))
+    return _rank_top(cand.dropDuplicates(["id", "neighbor"]), "profile", k).drop("rank")
 
 
 def _empty(z: DataFrame, key: str) -> DataFrame:

@@ -40,6 +40,37 @@ def test_approximate_neighbours_find_nine_in_ten_over_many_cells(spark):
     z.unpersist()
 
 
+def test_equal_profiles_do_not_crowd_a_cell(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([np.repeat(rng.normal(size=(2, 3)), [300, 4], axis=0), rng.normal(size=(200, 3))])
+    x = x[rng.permutation(len(x))]
+
+    def watched(key, k):
+        search = blocks.knn_candidates(key, k)
+
+        def run(left, right):
+            assert len(left) <= 80
+            return search(left, right)
+
+        return run
+
+    monkeypatch.setattr(neighbors, "knn_candidates", watched)
+    got = neighbors.approx_knn_graph(_matrix(spark, x), 6, cell_size=50).toPandas()
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(distance, np.inf)
+    exact = {(f"p{i:05d}", f"p{j:05d}") for i, row in enumerate(np.argsort(distance, 1, kind="stable")[:, :6]) for j in row}
+    assert len(got) == 6 * len(x) and got.groupby("PODID")["rank"].agg(list).map(sorted).map(lambda r: r == [*range(1, 7)]).all()
+    assert len(exact & set(zip(got.PODID, got.neighbor))) >= 0.9 * len(exact)
+    for row in got.itertuples():
+        assert abs(row.distance - distance[int(row.PODID[1:]), int(row.neighbor[1:])]) < 1e-9
+
+
+def test_rows_of_one_profile_are_neighbours(spark):
+    got = neighbors.approx_knn_graph(_matrix(spark, np.ones((5, 2))), 2).collect()
+    assert sorted((r["PODID"], r["rank"], r["neighbor"], r["distance"]) for r in got)[:4] == [
+        ("p00000", 1, "p00001", 0.0), ("p00000", 2, "p00002", 0.0), ("p00001", 1, "p00000", 0.0), ("p00001", 2, "p00002", 0.0)]
+
+
 def test_feed_bodies_are_one_object(spark):
     good = '{"UrbanDataset":{"values":{"line":[{"property":[{"name":"PODID","val":"x"}]}]}}}'  # made up for the test
     bodies = {good: None, f"\n {good}\r\n": None, good + good: "malformed", f"{good},{good}": "malformed", good + "}": "malformed",
