@@ -23,6 +23,8 @@ WINDOW, NEIGHBOURS = 16, 16
 #: Neighbourhoods, of the 16 a window is in, that it must be the rarest of.
 LEAST_WINS = 4
 FILTER_BITS, FILTER_FEATURES = 2048, 128
+#: Most ranges of ids that documents are dealt into.
+MOST_RANGES = 20_000
 _SHIFT = 12
 #: c·log2(c), scaled to whole numbers so that sums are exact.
 _TERMS = np.array([round(c * np.log2(max(1, c)) * 2**16) for c in range(WINDOW + 1)])
@@ -150,11 +152,13 @@ def with_next(docs: DataFrame, work, schema: str, rows_per_task: int = 5_000) ->
     Documents are dealt out by ranges of ids.  The first document of each range
     is sent to the range before it too, and the first of all to the last range,
     so every document meets the one that follows it and no range is bound to
-    another.  ``work`` gets lists of ``(doc_id, text)`` and returns a record batch.
+    another.  A task reads its range as a stream, so ``MOST_RANGES``, which bounds
+    the list of first ids that every task gets, bounds no task's rows.  ``work``
+    gets lists of ``(doc_id, text)`` and returns a record batch.
     """
     key = F.coalesce(F.col("doc_id"), F.lit(-2**63)).alias("place")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key)
-    ranges = max(1, docs.count() // rows_per_task)
+    ranges = min(MOST_RANGES, max(1, docs.count() // rows_per_task))
     firsts = np.array(sorted(r["first"] for r in docs.select("place").repartitionByRange(ranges, "place")
                              .groupBy(F.spark_partition_id()).agg(F.min("place").alias("first")).collect()), np.int64)
 
@@ -177,5 +181,5 @@ def with_next(docs: DataFrame, work, schema: str, rows_per_task: int = 5_000) ->
     home = F.explode(F.pandas_udf(homes, "array<int>")("place")).alias("home")
     placed = docs.select("doc_id", "text", "place", home).select(
         "doc_id", "text", "place", F.pmod("home", F.lit(max(1, len(firsts)))).alias("home"), (F.col("home") < 0).alias("follows"))
-    return (placed.repartition(max(1, len(firsts)), "home").sortWithinPartitions("home", "follows", "place", "text")
+    return (placed.repartitionById(max(1, len(firsts)), "home").sortWithinPartitions("home", "follows", "place", "text")
             .select("home", "follows", "doc_id", "text").mapInArrow(walk, schema))
