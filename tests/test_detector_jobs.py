@@ -2,12 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lampyris.config import ENERGY, ENTITY, IFOREST_MAX_SAMPLES
+from lampyris.config import ENERGY, ENTITY, IFOREST_MAX_SAMPLES, MEASURES
 from lampyris.operators import iforest
 from lampyris.operators.lof import lof_against, lof_scores
 from lampyris.operators.neighbors import knn_graph, neighbors_among
 from lampyris.plans import detection, recall, reports, rescoring
+from lampyris.plans import features as feature_jobs
+from lampyris.sources.towns import TOWNS, with_town_code
+from tests.test_models import brute_lof
 
 MONTHS = range(1, 13)
 NAMES = [f"{ENERGY}_{kind}_{m}" for kind in ("sum", "mean") for m in MONTHS]
@@ -65,6 +69,44 @@ def test_pca_flags_errors_above_the_exact_percentile(spark, jobs):
         assert r["threshold"] == pytest.approx(np.percentile(want, 95)) and r["anomaly_pca_label"] == (want[number(r)] > np.percentile(want, 95))
 
 
+def test_all_measures_go_through_the_same_detector(spark, monkeypatch, features):
+    for name in ("readings", "read_towns"):
+        monkeypatch.setattr(reports, name, lambda *_: None)
+    monkeypatch.setattr(reports, "all_measure_features", lambda *_: (features, NAMES))
+    flagged = {number(r) for r in reports.pca_anomalies_all_measures(spark, "").collect() if r["anomaly_pca_label"] == 1}
+    assert flagged == set(np.flatnonzero(errors() > np.percentile(errors(), 95)))
+
+
+def test_flags_are_counted_in_every_town_of_a_pod(spark, monkeypatch, features):
+    codes = [(i, c) for i in range(200) for c in ([1] if i % 2 else [2, 1] if i < 4 else [2])]
+    rows = [(f"P{i:03d}", 1, f"00{c}", 1.0) for i, c in codes] * 2 + [("P000", 1, "77", 1.0), ("P001", 1, None, 1.0), ("P-incomplete", 1, "001", 1.0)]
+    monkeypatch.setattr(reports, "readings", lambda *_: spark.createDataFrame(rows, f"{ENTITY} string, month int, TownCode string, {ENERGY} double"))
+    monkeypatch.setattr(reports, "read_towns", lambda *_: with_town_code(spark.createDataFrame([(c, c, "P", 10, 1.0) for c in ("1", "02", "3")], TOWNS)))
+    monkeypatch.setattr(reports, "features_from", lambda *_: features)
+    flags = errors() > np.percentile(errors(), 95)
+    want = {name: [flags[i] for i, c in codes if c == code] for name, code in (("1", 1), ("02", 2))}
+    got = {r["istat"]: (r["pods"], r["flagged"], r["share"]) for r in reports.pca_anomalies_by_town(spark, "").collect()}
+    assert got == {t: (len(f), sum(f), pytest.approx(np.mean(f))) for t, f in want.items()}
+
+
+def test_approximate_factors_of_few_pods_are_exact(spark, jobs):
+    want = brute_lof(standardized(), 20)
+    got = jobs.approx_lof_scores(spark, "").collect()
+    assert len(got) == 200 and all(r["lof"] == pytest.approx(want[number(r)], rel=1e-6) for r in got)
+
+
+def test_profile_of_every_measure_per_month(spark, monkeypatch):
+    other = next(m for m in MEASURES if m != ENERGY)
+    rows = [("A", 1, "1", 10.0, 4.0), ("A", 1, "1", 20.0, None), ("A", 2, "1", None, None), ("B", 1, "2", 5.0, 5.0), (None, 1, "1", 5.0, 5.0), ("A", None, "1", 5.0, 5.0)]
+    made = spark.createDataFrame(rows, f"{ENTITY} string, month int, TownCode string, {ENERGY} double, {other} double")
+    made = made.select("*", *[F.lit(None).cast("double").alias(m) for m in MEASURES if m not in (ENERGY, other)])
+    monkeypatch.setattr(feature_jobs, "readings", lambda *_: made)
+    monkeypatch.setattr(feature_jobs, "read_towns", lambda *_: with_town_code(spark.createDataFrame([("1", "T", "P", 10, 1.0)], TOWNS)))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in feature_jobs.monthly_measure_profile(spark, "").collect()}
+    assert len(got) == 2 * len(MEASURES)  # months in which the POD has readings of a known town
+    assert got[("A", 1, ENERGY)] == (3.0, 1.5, 2) and got[("A", 1, other)] == (0.4, 0.4, 1) and got[("A", 2, ENERGY)] == (None, None, 0)
+
+
 def test_approximate_threshold_is_near_the_exact_one(spark, jobs):
     got = jobs.approx_error_threshold(spark, "").first()
     assert got["threshold"] == pytest.approx(np.percentile(errors(), 95), rel=0.05)

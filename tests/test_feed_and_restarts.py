@@ -8,10 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lampyris.plans import feed
 from lampyris.plans.history import merge_history
 from lampyris.sources.documents import DOCUMENT_TABLE
 from lampyris.sources.feed import FEED, classify, feed_readings, quarantine
 from lampyris.sources.results import HISTORY, ParquetResults
+from lampyris.sources.towns import TOWNS, with_town_code
 from lampyris.streaming import feed_stream as S
 from lampyris.streaming import incremental as I
 
@@ -72,6 +74,35 @@ def test_stream_survives_restart_and_drops_redeliveries(spark):
     assert again.count() == 3
 
 
+def test_town_totals_by_day_over_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="town-days-")
+    landing, out, ckpt = (os.path.join(root, x) for x in ("landing", "out", "ckpt"))
+    towns = with_town_code(spark.createDataFrame([("1272", "T", "TO", 10, 1.0), ("9", "U", "TO", 10, 1.0)], TOWNS))
+    later = [(10, 0, dt.datetime(2025, 1, 9), body("A", "2025-01-01T21:00:00", 4)), (11, 0, dt.datetime(2025, 1, 9), body("A", "2025-01-02T21:00:00", 8))]
+    for part, rows in enumerate((feed_rows()[:3], feed_rows()[3:] + later)):
+        _land(spark, rows, landing, f"part-{part}")
+        table = S.stream_town_daily_energy(spark, landing + "/*", towns, out, ckpt, files_per_trigger=1)
+    got = {(r["istat"], r["day"].isoformat()): (r["energy"], r["readings"], r["pods"]) for r in table.collect()}
+    assert got == {("1272", "2025-01-01"): (7.75, 4, 3), ("1272", "2025-01-02"): (8.0, 1, 1)}
+
+
+def test_periods_of_feed_and_documents_are_compared(spark):
+    def readings(*periods):
+        rows = [(pod, start and dt.datetime.fromisoformat(start), start and dt.datetime.fromisoformat(start) + dt.timedelta(minutes=15)) for pod, start in periods]
+        return spark.createDataFrame(rows, "PODID string, start_ts timestamp, end_ts timestamp")
+
+    live = readings(("A", "2025-01-03T10:00"), ("A", "2025-01-03T10:00"), ("A", "2025-01-04T10:00"), ("B", "2025-02-03T10:00"), (None, "2025-01-03T10:00"))
+    uploaded = readings(("A", "2025-01-04T10:00"), ("C", "2025-01-05T10:00"), ("C", "2025-01-06T10:00"), ("C", "2024-01-06T10:00"), ("C", None))
+    assert {tuple(r) for r in S.reconcile(live, uploaded).collect()} == {("A", 1, 0, 1), ("C", 0, 2, 0)}
+
+
+def test_value_kinds_by_partition(spark, monkeypatch):
+    rows = [*feed_rows(), (10, 1, dt.datetime(2025, 1, 9), body("E", "2025-01-01T20:00:00", None, as_number=True))]
+    monkeypatch.setattr(feed, "read_feed", lambda *_: spark.createDataFrame(rows, FEED))
+    got = {r["partition_no"]: tuple(r)[1:] for r in feed.feed_schema_drift(spark, "").collect()}
+    assert got == {0: (2, 0, 2, 0), 1: (2, 1, 0, 1), 2: (1, 0, 1, 0), 6: (1, 0, 0, 0), 7: (1, 0, 0, 0)}
+
+
 def test_late_readings(spark):
     feed = spark.createDataFrame(feed_rows(), FEED)
     r = feed_readings(classify(feed), keep=("arrived_at",))
