@@ -20,6 +20,8 @@ therefore reaches any group once per task at most.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -70,13 +72,22 @@ def _windows(texts: list[bytes]):
 
 def _rows(batch, *columns):
     """Ids, texts as bytes and further columns of the batch's rows, some texts at a time."""
-    texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
+    texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()] if "text" in batch.schema.names else [
+        zlib.decompress(t) for t in batch.column("packed").to_pylist()]
     ids = batch.column("doc_id").to_numpy()
     more = [batch.column(c).to_pylist() for c in columns]
     for i, j in chunks(texts):
         yield ids[i:j], texts[i:j], *[m[i:j] for m in more]
 
 
+def _packed(text):
+    """A text column compressed: both joins shuffle every text."""
+    def pack(texts):
+        import pandas as pd
+        return pd.Series([None if t is None else zlib.compress(t, 1) for t in texts], dtype=object)
+    return F.pandas_udf(pack, "binary")(text.cast("binary"))
+
+
 def _find_anchors(batches):
     for batch in batches:
         for ids, texts in _rows(batch):
@@ -208,7 +219,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     repeated = (anchors.mapInArrow(_sketch_and_ask(max(1, -(-total // 8 // SECTION_ANCHORS))), "section int, kind int, docs binary, anchors binary")
                 .repartition("section").sortWithinPartitions("section", "kind")
                 .mapInArrow(_estimate, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("asked")))
-    windows = docs.join(repeated, "doc_id").mapInArrow(_send_windows, "one long, two long, doc_id long, known binary")
+    windows = docs.select("doc_id", _packed(F.col("text")).alias("packed")).join(repeated, "doc_id").mapInArrow(_send_windows, "one long, two long, doc_id long, known binary")
     first = F.min(F.when(F.col("known").isNull(), F.col("doc_id"))).over(Window.partitionBy("one", "two"))
     return (windows.withColumn("first_id", first).where("known is not null or doc_id > first_id")
             .groupBy("doc_id").agg(F.collect_list("known").alias("known"),
@@ -219,7 +230,7 @@ def _keep_other_words(texts, known, found):
     import pandas as pd
     out = []
     for text, packed, listed in zip(texts, known, found, strict=True):
-        words = text.encode("utf-8", "surrogatepass").split()
+        words = zlib.decompress(text).split()
         gone = np.zeros(len(words) + 1, np.int64)
         if packed is not None and len(words) >= WINDOW:
             repeated = np.concatenate([np.frombuffer(b"".join(packed), np.uint64), np.asarray(listed, np.int64).view(np.uint64)])
@@ -241,7 +252,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     words.  Rows without an id lose nothing and take nothing from others; rows
     that repeat an id count as one document and take nothing from each other.
     """
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
-    kept = F.pandas_udf(_keep_other_words, "text string, n_words long, n_removed long")(F.coalesce("row.text", F.lit("")), "known", "found")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                      _packed(F.coalesce("text", F.lit(""))).alias("packed"))
+    kept = F.pandas_udf(_keep_other_words, "text string, n_words long, n_removed long")("packed", "known", "found")
     columns = [F.col("kept.text").alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("n_words", "n_removed")]
     return row.join(repeated_windows(docs), "doc_id", "left").withColumn("kept", kept).select(*columns, "kept.n_words", "kept.n_removed")
