@@ -152,32 +152,58 @@ def test_strings_are_searched_in_bounded_pieces(monkeypatch):
     assert list(repeated_strings._searches(keys[:0], sizes[:0])) == []
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_pivots_skip_no_item(seed, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK", 3)
+    rng = np.random.default_rng(seed)
+    held = [np.sort(rng.choice(40, rng.integers(1, 12), replace=False)).astype(np.uint64) for _ in range(200)]
+    weights = [w / w.sum() for w in (rng.random(len(h)) ** 3 for h in held)]
+    lists = decontaminate.PostingLists([()] * 200, np.concatenate(held), np.concatenate(weights), np.array([len(h) for h in held]))
+    asked = rng.choice(len(lists.terms), 15, replace=False)
+    want = {i: s for i, (h, w) in enumerate(zip(held, weights, strict=True)) if (s := math.fsum(w[np.isin(h, lists.terms[asked])])) >= 0.5}
+    assert dict(lists.above(asked.tolist())) == want and want
+
+
 def test_item_search_equals_scoring_every_item(spark, monkeypatch):
     rng = random.Random(11)
     items = [words(rng, rng.randrange(3, 60), 900) for _ in range(1500)]
     texts = [f"{words(rng, 70, 900)} {items[i]} {words(rng, 30, 900)}" for i in range(0, 1500, 60)] + [words(rng, 400, 900), "", items[3]]
-    index = decontaminate.ItemIndex(list(range(1500)), items, [""] * 1500)
     hashes, counts = word_hashes(texts)
-    got = {}
-    for at, part, score, *_ in index.search(hashes, counts):
-        got[at, index.parts[part][0]] = max(score, got.get((at, index.parts[part][0]), 0))
-    split = [i.split() for i in items]
+
+    def search():
+        found = {}
+        for piece in decontaminate.index_items(list(range(1500)), items, [""] * 1500):
+            for at, part, score, *_ in piece.search(hashes, counts):
+                found[at, piece.parts[part][0]] = max(score, found.get((at, piece.parts[part][0]), 0))
+        return found
+
+    def pairs(text):
+        return list(zip(text, text[1:], strict=False))
+
+    split = [pairs(i.split()) for i in items]
     df, mean = Counter(w for i in split for w in set(i)), sum(map(len, split)) / 1500
     want = {}
     for n, item in enumerate(split):
         times = Counter(item)
         weight = {w: math.log1p((1500 - df[w] + 0.5) / (df[w] + 0.5)) * t * 2.2 / (t + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, t in times.items()}
         for at, text in enumerate(texts):
-            own = text.split()
+            own = pairs(text.split())
             score = max((sum(weight[w] for w in set(own[i:i + 128]) & weight.keys()) for i in range(0, max(1, len(own)), 64)), default=0) / sum(weight.values())
             if score >= 0.5:
                 want[at, n] = score
-    assert got.keys() == want.keys() and len(want) > 25 and all(abs(got[k] - want[k]) < 1e-4 for k in want)
+    got = search()
+    assert got.keys() == want.keys() and len(want) > 25 and all(abs(got[k] - want[k]) < 1e-9 for k in want)
     monkeypatch.setattr(decontaminate, "SEGMENT", 5000)
-    pieces = list(index.segments())
-    assert len(pieces) > 3 and sum(len(list(p.search(hashes, counts))) for p in pieces) == len(list(index.search(hashes, counts)))
+    assert len(list(decontaminate.index_items(list(range(1500)), items, [""] * 1500))) > 3 and search() == got
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.benchmark_hits(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {(at, 60 * at) for at in range(25)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
     empty = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.benchmark_hits(docs, empty).count() == 0 and decontaminate.drop_contaminated(docs, empty).count() == len(texts)
+
+
+def test_items_of_a_word_or_two_are_found(spark):
+    texts = spark.createDataFrame([(1, "A Zebra, blue"), (2, "a blue zebra"), (3, "zebras"), (4, "zebra"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "zebra"), (2, "Blue zebra!"), (3, " ")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_hits(texts, items).collect()}
+    assert found == {(1, 1), (2, 1), (4, 1), (2, 2)}
