@@ -1,8 +1,9 @@
 """Write web pages as WARC archives and read archives back, damaged ones too.
 
-Every record is a gzip member of its own.  The reader checks each record; when
-one fails, it searches for the next member or version line that begins a valid
-record, goes on from there and reports the bytes in between as a gap.
+Every record is written as a gzip member of its own; members of many records
+are read too.  The reader checks each record; when one fails, it searches for
+the next member or version line that begins a valid record, goes on from there
+and reports the bytes in between as a gap.
 Archives lie in any file system that PyArrow can open by its address.
 """
 
@@ -25,7 +26,9 @@ LEAST_REVISIT = 100
 #: A new archive is begun after this many bytes, so that reading spreads over tasks.
 ARCHIVE_BYTES = 32 << 20
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
-_STEP = 1 << 13
+_STEP, _PIECE = 1 << 13, 1 << 16
+#: A member that unpacks to more bytes is unpacked twice, to check it and to read it, instead of being held whole.
+HELD_BYTES = 64 << 20
 
 RECORD = T.StructType([T.StructField(n, t) for n, t in (
     ("archive", T.StringType()), ("start", T.LongType()), ("end", T.LongType()), ("kind", T.StringType()), ("record_id", T.StringType()),
@@ -73,30 +76,91 @@ def parse_record(data: bytes) -> tuple[dict, int]:
         "kind": kind, "payload_digest": digest or None, "payload_bytes": length, "payload": payload}, end
 
 
-def _take(file, at: int) -> tuple[dict, int]:
-    """The valid record, or member with one, that begins at ``at``, and where it ends."""
+def _record_length(data: bytes) -> int:
+    """What the header at the start of ``data`` says about the record's length; 0 without a usable header."""
+    cut = data.find(b"\r\n\r\n")
+    size = re.search(rb"(?i)\r\ncontent-length:\s*(\d{1,10})\s*\r\n", data[:cut + 2]) if data.startswith(_VERSION) and cut >= 0 else None
+    return cut + 8 + int(size[1]) if size else 0
+
+
+def _unpack(file, at: int):
+    """The unpacked bytes of the member at ``at``, piece by piece, each with the place in the file reached."""
     file.seek(at)
-    part = file.read(_STEP)
-    if part.startswith(_MEMBER):
-        member, out, end = zlib.decompressobj(31), [], at
-        while part and not member.eof:
-            out.append(member.decompress(part))
-            end += len(part) - len(member.unused_data)
-            part = b"" if member.eof else file.read(_STEP)
-        if not member.eof:
+    member = zlib.decompressobj(31)
+    while not member.eof:
+        part = member.unconsumed_tail or file.read(_STEP)
+        piece = member.decompress(part, _PIECE)
+        if not part and not piece and not member.eof:
             raise ValueError("member is cut off")
-        data = b"".join(out)
-        record, size = parse_record(data)
-        if size != len(data):
-            raise ValueError("member holds more than a record")
-        return record, end
-    if not part.startswith(_VERSION):
-        raise ValueError("neither a member nor a version line")
+        at += len(part) - len(member.unconsumed_tail) - len(member.unused_data)
+        yield piece, at
+
+
+def _records_within(pieces):
+    """``(record, 0)`` for each valid record among unpacked bytes, ``(None, n)`` for ``n`` bytes that are in none."""
+    data, lost = b"", 0
+
+    def reach(size: int) -> bool:
+        nonlocal data
+        if len(data) >= size:
+            return True
+        parts, held = [data], len(data)
+        while held < size and (piece := next(pieces, None)) is not None:
+            parts.append(piece)
+            held += len(piece)
+        data = b"".join(parts)
+        return held >= size
+
+    while reach(len(_VERSION)) or data:
+        while data.startswith(_VERSION) and b"\r\n\r\n" not in data and reach(len(data) + 1):
+            pass
+        reach(_record_length(data))
+        try:
+            record, size = parse_record(data)
+        except ValueError:
+            size = data.find(_VERSION, 1)
+            if size < 0:  # a version line may have begun in the last bytes
+                size = max(1, len(data) - len(_VERSION) + 1)
+            lost += size
+        else:
+            if lost:
+                yield None, lost
+            lost = 0
+            yield record, 0
+        data = data[size:]
+    if lost:
+        yield None, lost
+
+
+def _take_member(file, at: int):
+    """What ``_records_within`` finds in the member at ``at``, and where the member ends; no end if it is damaged."""
+    held, size, end = [], 0, None
+
+    def until_damage():
+        try:
+            for piece, _ in _unpack(file, at):
+                yield piece
+        except (ValueError, zlib.error):
+            return
+
+    try:
+        for piece, reached in _unpack(file, at):
+            size += len(piece)
+            if size <= HELD_BYTES:
+                held.append(piece)
+        end = reached
+    except (ValueError, zlib.error):
+        pass
+    return _records_within(iter(held) if size <= HELD_BYTES else until_damage()), end
+
+
+def _take_plain(file, at: int) -> tuple[dict, int]:
+    """The valid record that begins with its version line at ``at``, and where it ends."""
+    file.seek(at)
+    part = file.read(_STEP)
     while b"\r\n\r\n" not in part and (more := file.read(_STEP)):
         part += more
-    size = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", part[:part.find(b"\r\n\r\n") + 2])
-    wanted = part.find(b"\r\n\r\n") + 8 + int(size[1]) if size else 0
-    if len(part) < wanted:
+    if len(part) < (wanted := _record_length(part)):
         part += file.read(wanted - len(part))
     record, size = parse_record(part)
     return record, at + size
@@ -115,18 +179,48 @@ def _next_start(file, at: int, size: int) -> int:
 
 
 def salvage(file, size: int):
-    """All valid records of an open archive in order, and a record of kind ``gap`` for bytes that are in none."""
+    """All valid records of an open archive in order, and a record of kind ``gap`` for bytes that are in none.
+
+    Records packed together share their member's range.  Where bytes between
+    them are in none, a gap of the same range has their number, unpacked, as
+    ``payload_bytes``.  Of a damaged member, records that come before the
+    damage count if their digest confirms them; their range is empty, since
+    the member's bytes stay in a gap.
+    """
     at = gap = 0
     while at < size:
-        try:
-            record, end = _take(file, at)
-        except (ValueError, zlib.error):
+        file.seek(at)
+        start, end, lost = file.read(len(_VERSION)), None, 0
+        if start.startswith(_MEMBER):
+            found, whole = _take_member(file, at)
+            for record, missing in found:
+                if record is None:
+                    lost += missing
+                elif whole is None:
+                    if record["payload"] is not None and record["payload_digest"]:
+                        yield record | {"start": at, "end": at}
+                else:
+                    if gap < at:
+                        yield {"kind": "gap", "start": gap, "end": at}
+                    if lost:
+                        yield {"kind": "gap", "start": at, "end": whole, "payload_bytes": lost}
+                    yield record | {"start": at, "end": whole}
+                    end, gap, lost = whole, at, 0
+            if end and lost:
+                yield {"kind": "gap", "start": at, "end": end, "payload_bytes": lost}
+        elif start == _VERSION:
+            try:
+                record, end = _take_plain(file, at)
+            except ValueError:
+                pass
+            else:
+                if gap < at:
+                    yield {"kind": "gap", "start": gap, "end": at}
+                yield record | {"start": at, "end": end}
+        if end:
+            at = gap = end
+        else:
             at = _next_start(file, at + 1, size)
-            continue
-        if gap < at:
-            yield {"kind": "gap", "start": gap, "end": at}
-        yield record | {"start": at, "end": end}
-        at = gap = end
     if gap < size:
         yield {"kind": "gap", "start": gap, "end": size}
 
@@ -140,10 +234,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     whole.  Files of tasks that failed stay unlisted.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
-    first = (pages.where(F.octet_length("html") >= LEAST_REVISIT).groupBy("digest")
+    # short payloads refer to none: a key of their own keeps very many empty pages out of one task
+    own = F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    pages = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest")).withColumn(
+        "same", F.when(F.octet_length("html") >= LEAST_REVISIT, F.col("digest")).otherwise(own))
+    first = (pages.where(F.octet_length("html") >= LEAST_REVISIT).groupBy("same")
              .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id"))
-    joined = pages.join(first.select("digest", "first_id"), "digest", "left").select("page_id", "url", "html", "digest", "first_id")
+    joined = pages.join(first.select("same", "first_id"), "same", "left").select("page_id", "url", "html", "digest", "first_id")
 
     def write(batches):
         from pyarrow import fs
