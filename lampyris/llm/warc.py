@@ -92,7 +92,7 @@ def _unpack(file, at: int):
         piece = member.decompress(part, _PIECE)
         if not part and not piece and not member.eof:
             raise ValueError("member is cut off")
-        at += len(part) - len(member.unconsumed_tail) - len(member.unused_data)
+        at += len(part) - len(member.unused_data if member.eof else member.unconsumed_tail)
         yield piece, at
 
 
