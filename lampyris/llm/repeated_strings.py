@@ -126,7 +126,7 @@ def _answer_hashes(group):
     documents times groups, which grows with the square of the texts.
     """
     import pandas as pd
-    home = np.uint64(group["home"].iloc[0] << 32)
+    home = np.uint64(group["home"].iloc[0]) << np.uint64(32)
     found = [(np.frombuffer(k, np.uint64) if known else home | np.frombuffer(k, np.uint32), np.frombuffer(d, np.int64)[np.frombuffer(i, np.uint16)], known)
              for k, d, i, known in zip(group["keys"], group["docs"], group["doc_at"], group["known"], strict=True)]
     asked = [f[:2] for f in found if not f[2]]
