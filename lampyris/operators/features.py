@@ -68,6 +68,17 @@ def months_present(monthly: DataFrame) -> list[int]:
     return sorted(r[0] for r in monthly.select("month").distinct().collect())
 
 
+def months_covered(monthly: DataFrame) -> list[int]:
+    """Months in which at least half as many PODs report as in the busiest one.
+
+    A feed of one month also carries a few periods from just before and after
+    it; hardly any POD reports in those months.
+    """
+    pods = {r["month"]: r["n"] for r in monthly.where(F.col(ENTITY).isNotNull() & F.col("month").isNotNull())
+            .groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return sorted(m for m, n in pods.items() if 2 * n >= max(pods.values()))
+
+
 def month_coverage(monthly: DataFrame, total_months: int) -> DataFrame:
     """Months each non-null POD has, against the number of months present."""
     return (monthly.where(F.col(ENTITY).isNotNull())

@@ -438,14 +438,14 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three detectors and their vote over profiles built from the live feed alone.
 
-    Scores the months the feed carries before their documents are uploaded.
+    Scores the months the feed covers before their documents are uploaded.
     These are few, and PCA needs more features than it keeps components, so a
     profile has the monthly sum and mean of all 23 measures; the detectors tune
     and fit on these rows as on the document features.  PODs that never report
     one of the measures are not scored.
     """
     from lampyris.plans.feed import live_readings
-    return detect(*all_measure_features(live_readings(spark, tables_dir), read_towns(spark, tables_dir)))
+    return detect(*all_measure_features(live_readings(spark, tables_dir), read_towns(spark, tables_dir), feat.months_covered))
 
 
 def detector_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,8 +213,11 @@ def towns_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("istat", "rows", "distinct_rows", "populations", "bad_population"))
 
 
-def all_measure_features(readings: DataFrame, towns: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per POD seen in every month, the monthly per-capita sum and mean of all 23 measures; and the columns' names."""
+def all_measure_features(readings: DataFrame, towns: DataFrame, months_of=feat.months_present) -> tuple[DataFrame, list[str]]:
+    """Per POD seen in every month, the monthly per-capita sum and mean of all 23 measures; and the columns' names.
+
+    ``months_of`` tells the months to use from the monthly table.
+    """
     home = new_location(readings.sparkSession, "all-measures")
     joined = feat.joined_energy(readings, towns, MEASURES).where(F.col("month").isNotNull())
     aggs = []
@@ -222,7 +225,8 @@ def all_measure_features(readings: DataFrame, towns: DataFrame) -> tuple[DataFra
         v = F.col(f"{m}_normalized")
         aggs += [F.sum(v).alias(f"{m}__s"), F.avg(v).alias(f"{m}__m")]
     monthly = write_table(joined.groupBy(ENTITY, "month").agg(*aggs), f"{home}/monthly")
-    months = feat.months_present(monthly)
+    months = months_of(monthly)
+    monthly = monthly.where(F.col("month").isin(months))
     keep = (monthly.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY)
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(months)).select(ENTITY))
     wide = monthly.join(keep, ENTITY, "left_semi").groupBy(ENTITY).pivot("month", months).agg(

@@ -68,13 +68,13 @@ def feed_monthly_features(spark: SparkSession, tables_dir: str, output: str | No
 
     Live readings (see ``live_readings``) are joined to towns, summed and
     averaged per POD and month, and pivoted like the document features: one
-    row per POD that reports in every month the feed carries, sums then
-    means.  The detectors can score these rows before the month's documents
-    are uploaded.
+    row per POD that reports in every month the feed covers (see
+    ``months_covered``), sums then means.  The detectors can score these rows
+    before the month's documents are uploaded.
     """
     monthly = (feat.monthly_energy(feat.joined_energy(live_readings(spark, tables_dir), read_towns(spark, tables_dir)))
                .persist(StorageLevel.MEMORY_AND_DISK))
-    months = feat.months_present(monthly)
+    months = feat.months_covered(monthly)
     table = write_table(feat.pivot_features(monthly, months), output or new_location(spark, "feed-features"))
     monthly.unpersist()
     return table

@@ -130,3 +130,13 @@ def test_correction_wins_and_redelivery_counts_once(spark, tmp_path):
 
     got = {r.PODID: tuple(r)[1:] for r in feed.feed_monthly_features(spark, str(tmp_path)).collect()}
     assert got == {"PD-A": (0.3, 0.3), "PD-B": (0.05, 0.05)}
+
+
+def test_periods_beside_the_feeds_month_leave_the_profiles_whole(spark, tmp_path):
+    # readings made up for the test: one POD also reports a period of the month before
+    periods = [("2025-01-03T10:00:00", "2025-01-03T10:15:00"), ("2024-12-31T23:45:00", "2025-01-01T00:00:00")]
+    body = _body([("PD-A", *periods[0], "10"), ("PD-B", *periods[0], "5"), ("PD-C", *periods[0], "5"), ("PD-A", *periods[1], "7")])
+    spark.createDataFrame([(1, 0, dt.datetime(2025, 1, 3, 11), body)], FEED).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    spark.createDataFrame([("067305", "Town", "RM", 100, 12.5)], TOWNS).write.parquet(str(tmp_path / "towns.parquet"))
+    got = {r.PODID: tuple(r)[1:] for r in feed.feed_monthly_features(spark, str(tmp_path)).collect()}
+    assert got == {"PD-A": (0.1, 0.1), "PD-B": (0.05, 0.05), "PD-C": (0.05, 0.05)}
