@@ -22,7 +22,12 @@ from lampyris.operators.shipping import ship_by_value
 ship_by_value(__name__)
 
 BLOCK_SIZE = 2048
-_CHUNK = 128
+# Pairs whose differences are held at once.
+_CHUNK = 1 << 17
+# Share of the rows' squares below which a squared distance is computed from differences.
+_NEAR = 1e-4
+# Bound on the rounding error of a product, as a share of the rows' squares.
+_ROUNDING = 1e-12
 
 
 def block_count(n: int, block_size: int = BLOCK_SIZE) -> int:
@@ -47,35 +52,55 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.stack(series.to_numpy()).astype(np.float64)
 
 
+def _products(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Squared distances by one matrix product, and the squares of both sides' rows, which bound its rounding errors."""
+    middle = b.mean(axis=0)
+    a, b = a - middle, b - middle
+    of_a, of_b = (np.einsum("ij,ij->i", x, x) for x in (a, b))
+    square = (-2.0 * a) @ b.T
+    square += of_a[:, None]
+    square += of_b
+    return square, of_a, of_b
+
+
+def _pair_distances(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The distance of each pair of rows ``a[i], b[j]``, computed from their difference."""
+    out = np.empty(len(i))
+    for s in range(0, len(i), _CHUNK):
+        diff = a[i[s:s + _CHUNK]] - b[j[s:s + _CHUNK]]
+        out[s:s + _CHUNK] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+    return out
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact Euclidean distances, computed from differences in row chunks."""
-    out = np.empty((a.shape[0], b.shape[0]))
-    for s in range(0, a.shape[0], _CHUNK):
-        diff = a[s:s + _CHUNK, None, :] - b[None, :, :]
-        out[s:s + _CHUNK] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    """Euclidean distances by a matrix product; those of near rows, where it would round too much, from differences."""
+    square, of_a, of_b = _products(a, b)
+    i, j = np.nonzero(square <= (_NEAR * of_a)[:, None] + _NEAR * of_b)
+    out = np.sqrt(np.maximum(square, 0.0, out=square), out=square)
+    out[i, j] = _pair_distances(a, b, i, j)
     return out
 
 
-def _top_k(dist: np.ndarray, ids_a, ids_b, k: int, same: bool):
-    """Rows (id, neighbor, distance) of the k nearest b-rows of each a-row."""
-    none = (np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float64))
-    if dist.size == 0:
-        return none
-    if same:  # both sides hold the same rows, in any order
-        dist = dist.copy()
-        column = {x: i for i, x in enumerate(ids_b)}
-        dist[np.arange(len(ids_a)), [column[x] for x in ids_a]] = np.inf
-    kk = min(k, dist.shape[1] - (1 if same else 0))
-    if kk <= 0:
-        return none
-    order_b = np.argsort(ids_b, kind="stable")
-    d_sorted = dist[:, order_b]
-    idx = np.argsort(d_sorted, axis=1, kind="stable")[:, :kk]
-    nb = order_b[idx]
-    dd = np.take_along_axis(d_sorted, idx, axis=1)
-    src = np.repeat(np.arange(dist.shape[0]), kk)
-    keep = np.isfinite(dd.ravel())
-    return (ids_a[src][keep], ids_b[nb.ravel()][keep], dd.ravel()[keep])
+def _top_k(a, b, square, error, ids_a, ids_b, k: int, reach=None):
+    """Rows (id, neighbor, distance) of the k nearest b-rows of each a-row, none farther than its ``reach``.
+
+    The products leave few pairs that may be among the k nearest; these are
+    ranked by distances computed from differences, then by neighbour key.
+    Pairs with an infinite product are left out.
+    """
+    k = min(k, len(b))
+    most = np.full(len(a), np.inf) if reach is None else reach * reach * (1 + _ROUNDING) + error
+    many = np.flatnonzero(np.count_nonzero(square <= most[:, None], axis=1) > 4 * k)
+    if len(many):
+        most[many] = np.minimum(most[many], np.partition(square[many], k - 1, axis=1)[:, k - 1] + 2 * error[many])
+    i, j = np.nonzero((square <= most[:, None]) & (square < np.inf))
+    dist = _pair_distances(a, b, i, j)
+    place = np.empty(len(b), np.int64)
+    place[np.argsort(ids_b, kind="stable")] = np.arange(len(b))
+    order = np.lexsort((place[j], dist, i))
+    i, j, dist = i[order], j[order], dist[order]
+    keep = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return ids_a[i[keep]], ids_b[j[keep]], dist[keep]
 
 
 def _no_candidates() -> pd.DataFrame:
@@ -90,7 +115,11 @@ def _no_sums(cols) -> pd.DataFrame:
 
 
 def knn_candidates(key: str, k: int):
-    """Cogroup function: the k nearest rows of each row within one block pair."""
+    """Cogroup function: the k nearest rows of each row within one block pair.
+
+    With a column ``reach``, only neighbours within that distance of a row are
+    returned for it.
+    """
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
@@ -98,14 +127,16 @@ def knn_candidates(key: str, k: int):
         a, b = _matrix(left["features"]), _matrix(right["features"])
         ia = left[key].to_numpy().astype(object)
         ib = right[key].to_numpy().astype(object)
+        ra, rb = (side["reach"].to_numpy(np.float64) if "reach" in side else None for side in (left, right))
         same = int(left["lo"].iloc[0]) == int(left["hi"].iloc[0])
-        dist = distances(a, b)
-        parts = [_top_k(dist, ia, ib, k, same)]
+        square, of_a, of_b = _products(a, b)
+        if same:  # both sides hold the same rows, in any order
+            column = {x: i for i, x in enumerate(ib)}
+            square[np.arange(len(ia)), [column[x] for x in ia]] = np.inf
+        parts = [_top_k(a, b, square, _ROUNDING * (of_a + of_b.max()), ia, ib, k, ra)]
         if not same:
-            parts.append(_top_k(dist.T, ib, ia, k, False))
-        ids = np.concatenate([p[0] for p in parts]).astype(object)
-        nbs = np.concatenate([p[1] for p in parts]).astype(object)
-        ds = np.concatenate([p[2] for p in parts]).astype(np.float64)
+            parts.append(_top_k(b, a, np.ascontiguousarray(square.T), _ROUNDING * (of_b + of_a.max()), ib, ia, k, rb))
+        ids, nbs, ds = (np.concatenate([p[c] for p in parts]) for c in range(3))
         if len(ids) == 0:
             return _no_candidates()
         return pd.DataFrame({"id": ids, "neighbor": nbs, "distance": ds})
@@ -120,9 +151,10 @@ def nearest_others(key: str, k: int):
         if len(left) == 0 or len(right) == 0:
             return _no_candidates()
         ours, theirs = (side[key].to_numpy().astype(object) for side in (left, right))
-        dist = distances(_matrix(left["features"]), _matrix(right["features"]))
-        dist[ours[:, None] == theirs[None, :]] = np.inf
-        return pd.DataFrame(dict(zip(("id", "neighbor", "distance"), _top_k(dist, ours, theirs, k, False))))
+        a, b = _matrix(left["features"]), _matrix(right["features"])
+        square, of_a, of_b = _products(a, b)
+        square[ours[:, None] == theirs[None, :]] = np.inf
+        return pd.DataFrame(dict(zip(("id", "neighbor", "distance"), _top_k(a, b, square, _ROUNDING * (of_a + of_b.max()), ours, theirs, k))))
 
     return run
 

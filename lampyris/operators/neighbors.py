@@ -12,6 +12,9 @@ from lampyris.operators.blocks import (BLOCK_SIZE, block_count, knn_candidates,
                                        paired_sides)
 from lampyris.workspace import new_location, write_table
 
+#: Up to this many blocks, the candidates of all of them are ranked.
+FEW_BLOCKS = 8
+
 
 def _rank_top(cand: DataFrame, key: str, kk: int) -> DataFrame:
     w = Window.partitionBy("id").orderBy("distance", "neighbor")
@@ -24,14 +27,23 @@ def knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
     """For every row its min(k, n−1) nearest other rows: ``key, rank, neighbor, distance``.
 
     Ties in distance go to the smaller neighbour key.  Exact: every block pair
-    is compared once, but each task keeps only k candidates per row.
+    is compared once, but each task keeps only k candidates per row.  With many
+    blocks even these would grow with the square of the rows, so an approximate
+    graph first tells how far the k-th neighbour of a row can be at most, and
+    nothing farther leaves a task.
     """
     n = n if n is not None else z.count()
     kk = min(k, n - 1)
     if kk <= 0:
         return _empty(z, key)
     key_type = z.schema[key].dataType.simpleString()
-    left, right = paired_sides(z.select(key, "features"), key, block_count(n, block_size))
+    rows, blocks = z.select(key, "features"), block_count(n, block_size)
+    if blocks > FEW_BLOCKS:
+        near = approx_knn_graph(z, kk, n, key, block_size, trees=4).groupBy(key).agg(
+            F.when(F.count(F.lit(1)) >= kk, F.max("distance")).alias("reach"))
+        rows = write_table(rows.join(near, key, "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf")))),
+                           new_location(z.sparkSession, "neighbour-reach"))
+    left, right = paired_sides(rows, key, blocks)
     cand = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
             .applyInPandas(knn_candidates(key, kk),
                            f"id {key_type}, neighbor {key_type}, distance double"))

@@ -1,11 +1,12 @@
 """Model operators against known answers and brute-force NumPy versions."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lampyris.functions.quantiles import exact_percentile, exact_percentiles
-from lampyris.operators import iforest, lof, neighbors, pca, silhouette
+from lampyris.operators import blocks, iforest, lof, neighbors, pca, silhouette
 from lampyris.operators.scaling import standardize
 
 
@@ -151,6 +152,17 @@ def test_knn_and_lof_match_brute_force(spark, block_size):
         assert np.allclose([got_k[f"P{i:03d}"] for i in range(60)], want, rtol=1e-9)
 
 
+def test_knn_candidates_stay_within_reach():
+    x = np.arange(40.0).reshape(-1, 1) ** 1.5
+    ids = np.array([f"P{i:03d}" for i in range(40)])
+    rows = pd.DataFrame({"PODID": ids, "features": list(x), "reach": np.where(np.arange(40) < 20, np.inf, 20.0)})
+    even, odd = rows[::2].assign(lo=0, hi=1), rows[1::2].assign(lo=0, hi=1)
+    got = blocks.knn_candidates("PODID", 5)(even, odd)
+    want = {(i, j) for i in range(40) for j in sorted(range(1 - i % 2, 40, 2), key=lambda j: abs(x[i, 0] - x[j, 0]))[:5]
+            if i < 20 or abs(x[i, 0] - x[j, 0]) <= 20}
+    assert {(int(a[1:]), int(b[1:])) for a, b in zip(got["id"], got["neighbor"])} == want
+
+
 def test_approx_knn_recall_and_exact_distances(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 4))
