@@ -53,7 +53,7 @@ def _features(readings: DataFrame, towns: DataFrame, months) -> DataFrame:
 
 def fit(features: DataFrame, columns, n_trees: int = 100, q: float = C.PCA_QUANTILE,
         contamination: float = 0.05, n_neighbors: int = 20) -> dict:
-    """Scaler, PCA spectrum, forest, neighbour graph and the three thresholds learned on complete rows."""
+    """Scaler, PCA spectrum, forest, neighbour graph and the three thresholds learned on complete rows, and their scores."""
     rows = feat.complete_rows(features, columns)
     means, sds, n = fit_scaler(rows, columns)
     home = new_location(features.sparkSession, "kept-fit")
@@ -62,18 +62,22 @@ def fit(features: DataFrame, columns, n_trees: int = 100, q: float = C.PCA_QUANT
     model = {"means": means, "sds": sds, "spectrum": pca.fit_pca(z, d=len(columns)),
              "forest": (nodes, n_trees, min(C.IFOREST_MAX_SAMPLES, n)),
              "neighbors": (z, write_table(knn_graph(z, n_neighbors, n), f"{home}/graph"), n_neighbors, n)}
-    scored = write_table(score(z, model), f"{home}/scores")
+    scored = model["scores"] = write_table(score(z, model, model["neighbors"][1]), f"{home}/scores")
     model["thresholds"] = exact_percentiles(scored, [("reconstruction_error", q), ("iso_score", 1 - contamination),
                                                      ("lof", 1 - contamination)])
     return model
 
 
-def score(z: DataFrame, model: dict) -> DataFrame:
-    """Reconstruction error, isolation score and outlier factor of standardized rows under a fitted model."""
+def score(z: DataFrame, model: dict, near: DataFrame | None = None) -> DataFrame:
+    """Reconstruction error, isolation score and outlier factor of standardized rows under a fitted model.
+
+    ``near`` are the rows' neighbours among those of the fit, if they are known.
+    """
     reference, graph, size, n = model["neighbors"]
+    near = near if near is not None else neighbors_among(z, reference, size)
     return (pca.reconstruction_error(z, model["spectrum"])
             .join(iforest.score_forests(z, {"iso_score": model["forest"]}, KEY), KEY)
-            .join(lof_against(neighbors_among(z, reference, size), graph, size, n), KEY))
+            .join(lof_against(near, graph, size, n), KEY))
 
 
 def label(scored: DataFrame, model: dict) -> DataFrame:
@@ -96,9 +100,8 @@ def rescore(earlier: DataFrame, grown: DataFrame, towns: DataFrame) -> DataFrame
     rows = feat.complete_rows(after, columns)
     z_kept = apply_scaler(rows, columns, kept["means"], kept["sds"])
     refit = fit(after, columns)
-    z_new = apply_scaler(rows, columns, refit["means"], refit["sds"])
     a = label(score(z_kept, kept), kept).select(KEY, *[F.col(c).alias(f"kept_{c}") for c in FIT_COLUMNS])
-    b = label(score(z_new, refit), refit).select(KEY, *[F.col(c).alias(f"refit_{c}") for c in FIT_COLUMNS])
+    b = label(refit["scores"], refit).select(KEY, *[F.col(c).alias(f"refit_{c}") for c in FIT_COLUMNS])
     return write_table(a.join(b, KEY), f"{home}/scores")
 
 
