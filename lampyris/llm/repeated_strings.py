@@ -266,7 +266,11 @@ def _later_copies(texts: list[bytes], owners: np.ndarray):
 
 
 def _find_repeats(group):
-    """``(doc_id, spans)`` to remove, from the contexts of one group."""
+    """``(doc_id, spans)`` to remove, from the contexts of one group.
+
+    One row per span found: rows that join the spans of a document would number
+    documents times groups, which grows with the square of the texts.
+    """
     import pandas as pd
     rows = [(int(d), s) for d, s in zip(group["doc_id"], group["spans"], strict=True) if s is not None]
     asked = group[group["texts"].notna()]
@@ -294,7 +298,8 @@ def _find_repeats(group):
             times = high - low
             which = left[order[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]]
             found.append((docs[which], starts[which] + np.repeat(gone[:, 1], times), starts[which] + np.repeat(gone[:, 2], times)))
-        rows += _merged(*(np.concatenate([f[i] for f in found]) for i in range(3)))
+        places, begin, end = (np.concatenate([f[i] for f in found]).astype(np.int64) for i in range(3))
+        rows += zip(places.tolist(), np.stack([begin, end], 1).view("V16").ravel().tolist(), strict=True)
     return pd.DataFrame(rows, columns=["doc_id", "spans"])
 
 
