@@ -259,3 +259,30 @@ def test_prefiltered_tree_sample_equals_full_ranking(spark):
     full = iforest.sample_rows(z, "PODID", 10, 32, 42).select("tree", "PODID")
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
     assert fast.count() == 10 * 32
+
+
+def test_blocks_grow_so_that_rows_are_copied_to_few():
+    assert blocks.block_count(2000) == 1 and blocks.block_count(100_000) == 16
+    assert blocks.block_count(800_000) < 50  # blocks of one size would be 391, each a copy of all rows
+
+
+def test_reach_holds_enough_other_rows():
+    x = np.random.default_rng(8).normal(size=(300, 3))
+    copies = np.where(np.arange(300) % 50 == 0, 7, 1)
+    got = blocks.reach_of(x, copies, 5)
+    for row, reach in zip(x, got):
+        d = np.repeat(np.sqrt(((x - row) ** 2).sum(axis=1)), copies)
+        assert reach == pytest.approx(np.sort(d)[5], abs=1e-12)
+    assert np.isinf(blocks.reach_of(x[:3], copies[1:4], 5)).all()
+
+
+def test_neighbours_of_many_blocks_with_copies_equal_brute_force(spark):
+    x = (10 * np.random.default_rng(9).normal(size=(120, 2))).round()
+    x[:30] = x[0]
+    got = {}
+    for r in neighbors.knn_graph(vectors(spark, x), 4, block_size=10).collect():
+        got.setdefault(int(r["PODID"][1:]), {})[r["rank"]] = (r["distance"], int(r["neighbor"][1:]))
+    d, _ = brute_knn(x, 4)
+    for i in range(len(x)):
+        want = sorted((round(d[i, j], 9), j) for j in range(len(x)) if j != i)[:4]
+        assert [(round(got[i][k][0], 9), got[i][k][1]) for k in range(1, 5)] == want
