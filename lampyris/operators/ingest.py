@@ -127,15 +127,13 @@ def flatten_period_mode(docs: DataFrame) -> DataFrame:
              .select("doc_id", "line_no", "line",
                      F.concat_ws("_", F.col("line.period.start_ts"),
                                  F.col("line.period.end_ts")).alias("record_id")))
-    props = (lines.select("record_id", "doc_id", "line_no",
-                          F.posexplode("line.property").alias("prop_no", "p"))
-             .where(F.col("p.val").isNotNull() & F.col("p.name").isNotNull())
-             .select("record_id", F.col("p.name").alias("name"), F.col("p.val").alias("val"),
-                     F.struct("doc_id", "line_no", "prop_no").alias("ord")))
-    names = list(TEXT_PROPERTIES + MEASURES)
-    picked = (props.where(F.col("name").isin(names))
-              .groupBy("record_id").pivot("name", names)
-              .agg(F.min_by("val", "ord")))
+    names = TEXT_PROPERTIES + MEASURES
+    # The first value of a line is picked within its row, so only lines are grouped, not their many properties.
+    values = (lines.select("record_id", F.struct("doc_id", "line_no").alias("ord"), F.col("line.property").alias("_props"),
+                           F.col("line.property.name").alias("_names"), F.col("line.property.val").alias("_vals"))
+              .select("record_id", "ord", *[_first_value(n, False).alias(n) for n in names]))
+    picked = values.groupBy("record_id").agg(
+        *[F.min_by(n, F.when(F.col(n).isNotNull(), F.col("ord"))).alias(n) for n in names])
     static = lines.select(
         "record_id",
         F.col("line.coordinates.latitude").alias("latitude"),

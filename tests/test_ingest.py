@@ -127,3 +127,11 @@ def test_features_follow_the_worked_example(spark, ansi):
     assert wide["POD2"]["TotalActiveEnergy_mean_1"] == pytest.approx(0.2)
     assert wide["POD4"]["TotalActiveEnergy_sum_2"] is None
     assert wide["POD6"]["TotalActiveEnergy_sum_1"] is None
+
+
+def test_period_mode_groups_lines_and_not_their_properties(spark):
+    same = dict(start="2024-01-10T00:00:00", end="2024-01-10T00:15:00")
+    d = docs(spark, [[line([("PODID", "A"), ("TotalActiveEnergy", "1")], coords=(1.0, 1.0, 1.0), **same),
+                      line([("PODID", "B"), ("TotalActiveEnergy", "2")], coords=(2.0, 2.0, 2.0), **same)]])
+    plan = flatten_period_mode(d)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 2
