@@ -15,8 +15,7 @@ from lampyris.config import NULL_TOKENS
 _MICROS_PER_DAY = 86_400_000_000
 
 # ISO date-time: date, 'T' or space, time, optional fraction, optional offset.
-_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}(:?\d{2})?)?\z"
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 # Plain decimal text: optional sign, digits with an optional '.' part.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -64,18 +63,10 @@ def parse_timestamp(text, default_offset: str = "+00:00") -> Column:
     dates, gives null.
     """
     c = _col(text)
-    date = F.regexp_extract(c, _TIMESTAMP_TEXT, 1)
-    clock = F.regexp_extract(c, _TIMESTAMP_TEXT, 2)
-    fraction = F.rpad(F.substring(F.regexp_extract(c, _TIMESTAMP_TEXT, 4), 1, 6), 6, "0")
-    offset = F.regexp_extract(c, _TIMESTAMP_TEXT, 5)
-    offset = (F.when(offset.isin("", "Z"), F.lit(default_offset))
-              .when(F.length(offset) == 3, F.concat(offset, F.lit(":00")))
-              .when(F.length(offset) == 5, F.concat(F.substring(offset, 1, 3), F.lit(":"),
-                                                    F.substring(offset, 4, 2)))
-              .otherwise(offset))
-    normalized = F.concat(date, F.lit("T"), clock, F.lit("."), fraction, offset)
-    return F.when(c.rlike(_TIMESTAMP_TEXT),
-                  F.try_to_timestamp(normalized, F.lit(_TIMESTAMP_FORMAT)))
+    offset = F.substring(c, 20, 100)  # with the fraction, if there is one
+    has_offset = offset.contains("+") | offset.contains("-")
+    whole = F.when(has_offset, c).otherwise(F.concat(F.rtrim(c, F.lit("Z")), F.lit(default_offset)))
+    return F.when(c.rlike(_TIMESTAMP_TEXT), whole.try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:
