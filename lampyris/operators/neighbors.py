@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampyris.config import ENTITY
-from lampyris.operators.blocks import (BLOCK_SIZE, block_count, knn_candidates, nearest_others,
-                                       paired_sides, reach_of)
+from lampyris.operators.blocks import (BLOCK_SIZE, block_count, compare_blocks, knn_candidates,
+                                       nearest_others, paired_sides, reach_of)
 from lampyris.workspace import new_location, write_table
 
 #: Up to this many blocks, the candidates of all of them are ranked.
@@ -43,9 +43,7 @@ def knn_graph(z: DataFrame, k: int, n: int | None = None, key: str = ENTITY,
     if blocks > FEW_BLOCKS:
         rows = _with_reach(rows, kk, key, block_size or BLOCK_SIZE)
     left, right = paired_sides(rows, key, blocks)
-    cand = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
-            .applyInPandas(knn_candidates(key, kk),
-                           f"id {key_type}, neighbor {key_type}, distance double"))
+    cand = compare_blocks(left, right, knn_candidates(key, kk), key, f"id {key_type}, neighbor {key_type}, distance double")
     return _rank_top(cand, key, kk)
 
 
@@ -63,8 +61,7 @@ def neighbors_among(rows: DataFrame, reference: DataFrame, k: int, key: str = EN
 
     left = rows.select(key, "features", own(down).alias("lo"), every(across).alias("hi"))
     right = reference.select(key, "features", every(down).alias("lo"), own(across).alias("hi"))
-    cand = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
-            .applyInPandas(nearest_others(key, k), f"id {key_type}, neighbor {key_type}, distance double"))
+    cand = compare_blocks(left, right, nearest_others(key, k), key, f"id {key_type}, neighbor {key_type}, distance double")
     return _rank_top(cand, key, k)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampyris.config import ENTITY
-from lampyris.operators.blocks import (block_count, label_sums, label_sums_one_sided,
-                                       paired_sides)
+from lampyris.operators.blocks import (block_count, compare_blocks, label_sums,
+                                       label_sums_one_sided, paired_sides)
 
 
 def distance_sums(z: DataFrame, n_labels: int, n: int, key: str = ENTITY,
@@ -39,8 +39,7 @@ def distance_sums(z: DataFrame, n_labels: int, n: int, key: str = ENTITY,
                          F.pmod(F.xxhash64(F.lit(17), key), F.lit(blocks)).cast("int").alias("hi"),
                          *[F.col(c).alias(c) for c in (key, "features", "labels")])
         fn = label_sums_one_sided(key, n_labels)
-    sums = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
-            .applyInPandas(fn, schema))
+    sums = compare_blocks(left, right, fn, key, schema)
     return sums.groupBy("id").agg(F.sum("total").alias("total"),
                                   *[F.sum(c).alias(c) for c in cols])
 

@@ -163,6 +163,32 @@ def test_knn_candidates_stay_within_reach():
     assert {(int(a[1:]), int(b[1:])) for a, b in zip(got["id"], got["neighbor"])} == want
 
 
+def test_search_within_reach_loses_no_pair_to_rounding():
+    rng = np.random.default_rng(8)
+    # Tight clusters far from each other, some of them copies of one row, and one row far from all.
+    x = np.repeat(rng.normal(size=(20, 6)) * 50, 30, axis=0) + rng.normal(size=(600, 6)) * np.repeat([1e-3, 0.0], 300)[:, None]
+    x[0] *= 1e6
+    keys = np.array([f"P{i:03d}" for i in rng.permutation(600)], object)
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    reach = np.sort(distance, axis=1)[:, 7]
+    for side, rows in ((0, slice(0, 600, 2)), (1, slice(1, 600, 2))):
+        found = blocks._within_reach(x[::2], x[1::2], keys[::2], keys[1::2], 5, reach[::2], reach[1::2])[side]
+        got = {(r.id, r.neighbor): r.distance for r in found.itertuples()}
+        others = np.arange(1 - side, 600, 2)
+        want = {(keys[i], keys[j]): distance[i, j] for i in range(600)[rows]
+                for j in sorted(others, key=lambda j: (distance[i, j], keys[j]))[:5] if distance[i, j] <= reach[i]}
+        assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_block_comparison_reuses_its_memory():
+    rng = np.random.default_rng(9)
+    a, b = rng.normal(size=(2, 1500, 4))
+    places = {tile.__array_interface__["data"][0] for _, _, tile in blocks.distance_tiles(a, b)}
+    assert len(places) == 1  # new memory for each tile takes longer than its distances
+    total = blocks._sums(a, b, np.zeros((1500, 1)), np.zeros((1500, 1)))[0][:, 0]
+    assert total == pytest.approx(np.sqrt(((a[:, None] - b[None]) ** 2).sum(-1)).sum(1))
+
+
 def test_approx_knn_recall_and_exact_distances(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 4))
