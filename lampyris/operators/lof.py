@@ -1,9 +1,9 @@
 """Local Outlier Factor from a k-nearest-neighbour graph.
 
 Reach distances, local reachability densities and factors for several
-neighbourhood sizes come from one graph built at the largest size: each size
-is a filter on rank, followed by equi-joins on the neighbour key and
-group-bys on the row key.
+neighbourhood sizes come from one graph built at the largest size.  All sizes
+share the equi-joins on the neighbour key and the group-bys on the row key:
+each is a column over the neighbours up to its rank.
 """
 
 from __future__ import annotations
@@ -19,21 +19,19 @@ def lof_scores(graph: DataFrame, sizes, n: int, key: str = ENTITY) -> DataFrame:
 
     ``graph`` holds at least min(max(sizes), n−1) ranked neighbours per row.
     """
-    kk = F.least(F.col("n_neighbors"), F.lit(n - 1))
-    g = (graph.withColumn("n_neighbors", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
-         .where(F.col("rank") <= kk))
-    kdist = (g.where(F.col("rank") == kk)
-             .select(F.col(key).alias("neighbor"), "n_neighbors", F.col("distance").alias("kdist")))
-    reach = g.join(kdist, ["neighbor", "n_neighbors"]).withColumn(
-        "reach", F.greatest("kdist", "distance"))
-    lrd = (reach.groupBy(key, "n_neighbors")
-           .agg((F.lit(1.0) / (F.avg("reach") + F.lit(1e-10))).alias("lrd")))
-    nb_lrd = lrd.select(F.col(key).alias("neighbor"), "n_neighbors", F.col("lrd").alias("nb_lrd"))
-    ratio = (g.select(key, "neighbor", "n_neighbors").join(nb_lrd, ["neighbor", "n_neighbors"])
-             .groupBy(key, "n_neighbors").agg(F.avg("nb_lrd").alias("mean_nb_lrd")))
-    return (ratio.join(lrd, [key, "n_neighbors"])
-            .select(key, F.col("n_neighbors").cast("int"),
-                    (F.col("mean_nb_lrd") / F.col("lrd")).alias("lof")))
+    rank, distance = F.col("rank"), F.col("distance")
+    nearest = {int(s): min(int(s), n - 1) for s in sizes}
+    kdist = (graph.where(rank.isin(*nearest.values())).groupBy(F.col(key).alias("neighbor"))
+             .agg(*[F.max(F.when(rank == k, distance)).alias(f"kdist_{s}") for s, k in nearest.items()]))
+    # A neighbour without a k-th neighbour of its own has no reach and is left out of the mean.
+    reach = {s: F.when((rank <= k) & F.col(f"kdist_{s}").isNotNull(), F.greatest(f"kdist_{s}", distance)) for s, k in nearest.items()}
+    lrd = (graph.join(kdist, "neighbor").groupBy(key)
+           .agg(*[(F.lit(1.0) / (F.avg(r) + F.lit(1e-10))).alias(f"lrd_{s}") for s, r in reach.items()]))
+    around = (graph.join(lrd.withColumnRenamed(key, "neighbor"), "neighbor").groupBy(key)
+              .agg(*[F.avg(F.when(rank <= k, F.col(f"lrd_{s}"))).alias(f"around_{s}") for s, k in nearest.items()]))
+    factors = F.array(*[F.struct(F.lit(s).alias("n_neighbors"), (F.col(f"around_{s}") / F.col(f"lrd_{s}")).alias("lof")) for s in nearest])
+    return (around.join(lrd, key).select(key, F.explode(factors).alias("f")).select(key, "f.n_neighbors", "f.lof")
+            .where(F.col("lof").isNotNull()))
 
 
 def lof_against(neighbors: DataFrame, graph: DataFrame, size: int, n: int, key: str = ENTITY) -> DataFrame:
