@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lampyris.config import ENERGY, ENTITY
 from lampyris.functions.columns import digit_code, utc_date
 from lampyris.operators import features as feat
+from lampyris.operators.ingest import spread
 from lampyris.plans.feed import body_key
 from lampyris.sources.feed import FEED, classify, feed_readings, quarantine
 from lampyris.streaming.tablelog import latest_per_key, read_batches, write_batch
@@ -55,7 +56,8 @@ def deliver(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = read_batches(spark, f"{out_dir}/seen", before=batch_id)
-        classified = classify(batch).persist()
+        # A batch may have landed in few files, or most of it in one; parsed bodies are many times as large.
+        classified = classify(spread(batch, "msg_seq")).persist()
         kept = first_new_deliveries(batch, seen).select("msg_seq", "key").persist()
         write_batch(quarantine(classified), f"{out_dir}/quarantine", batch_id)
         new = classified.join(kept.select("msg_seq"), "msg_seq", "left_semi")

@@ -183,3 +183,13 @@ def test_flag_state_is_the_same_after_a_restart(spark):
     b = sorted(tuple(r) for r in resumed.collect())
     assert a == b
     assert {r["PODID"]: r["times_flagged"] for r in one.collect()} == {"A": 2, "B": 1, "C": 1}
+
+
+def test_a_batch_from_one_file_is_parsed_by_all_cores(spark, tmp_path, monkeypatch):
+    parsed_in = []
+    monkeypatch.setattr(S, "classify", lambda batch: parsed_in.append(batch.rdd.getNumPartitions()) or classify(batch))
+    # Bodies made up for the test.
+    bodies = spark.range(40).selectExpr("id as msg_seq", "0 as partition_no", "timestamp_ntz'2025-01-01 00:00:00' as arrived_at", "cast(id as string) as body")
+    S.deliver(str(tmp_path))(bodies.coalesce(1), 0)
+    assert parsed_in == [spark.sparkContext.defaultParallelism]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 40
