@@ -140,3 +140,10 @@ def test_periods_beside_the_feeds_month_leave_the_profiles_whole(spark, tmp_path
     spark.createDataFrame([("067305", "Town", "RM", 100, 12.5)], TOWNS).write.parquet(str(tmp_path / "towns.parquet"))
     got = {r.PODID: tuple(r)[1:] for r in feed.feed_monthly_features(spark, str(tmp_path)).collect()}
     assert got == {"PD-A": (0.1, 0.1), "PD-B": (0.05, 0.05), "PD-C": (0.05, 0.05)}
+
+
+def test_readings_parse_each_body_once(spark, capsys):
+    made_up = F.concat(F.lit('{"UrbanDataset": '), F.col("id").cast("string"), F.lit("}"))
+    bodies = spark.range(3).select(F.col("id").alias("msg_seq"), made_up.alias("body"))
+    feed_readings(classify(bodies)).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
