@@ -35,19 +35,14 @@ class Matrix:
     d: int
     features: DataFrame | None = None
     cache: dict = field(default_factory=dict)
-    held: list = field(default_factory=list)
 
-    def hold(self, df: DataFrame) -> DataFrame:
-        """Cache a table that several detectors read, until the job's result is written."""
-        self.held.append(df.persist())
-        return self.held[-1]
+    def hold(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table that is read several times, in as few parts as its size needs."""
+        return write_table(df, new_location(self.spark, name))
 
     def finish(self, result: DataFrame, name: str) -> DataFrame:
-        """Write the job's result, release every cached table and return the written one."""
+        """Write the job's result, forget the tables it was made from and return the written one."""
         written = write_table(result, new_location(self.spark, name))
-        for df in self.held:
-            df.unpersist()
-        self.held.clear()
         self.cache.clear()
         return written
 
@@ -87,7 +82,7 @@ def spectrum(m: Matrix) -> pca.Spectrum:
 def pca_labels(m: Matrix, q: float = C.PCA_QUANTILE) -> DataFrame:
     """PODID, reconstruction_error, threshold and anomaly_pca_label."""
     if "pca" not in m.cache:
-        err = m.hold(pca.reconstruction_error(m.z, spectrum(m)))
+        err = m.hold(pca.reconstruction_error(m.z, spectrum(m)), "pca-errors")
         t = exact_percentiles(err, [("reconstruction_error", q)])[0]
         m.cache["pca"] = err.select(
             KEY, "reconstruction_error", F.lit(t).cast("double").alias("threshold"),
@@ -173,13 +168,13 @@ def _hash_sample(z: DataFrame, rows: int, seed: int = 3) -> DataFrame:
 
 def graph(m: Matrix, k: int = MAX_NEIGHBORS) -> DataFrame:
     if "graph" not in m.cache:
-        m.cache["graph"] = m.hold(neighbors.knn_graph(m.z, k, m.n))
+        m.cache["graph"] = m.hold(neighbors.knn_graph(m.z, k, m.n), "neighbours")
     return m.cache["graph"]
 
 
 def lof_table(m: Matrix, sizes=C.LOF_GRID["n_neighbors"]) -> DataFrame:
     if "lof" not in m.cache:
-        m.cache["lof"] = m.hold(lof.lof_scores(graph(m, max(sizes)), sizes, m.n))
+        m.cache["lof"] = m.hold(lof.lof_scores(graph(m, max(sizes)), sizes, m.n), "lof")
     return m.cache["lof"]
 
 
@@ -226,11 +221,11 @@ def lof_candidate_labels(m: Matrix):
     sizes = C.LOF_GRID["n_neighbors"]
     wide = (lof_table(m).groupBy(KEY).pivot("n_neighbors", list(sizes)).agg(F.first("lof"))
             .select(KEY, *[F.col(str(k)).alias(f"lof_{k}") for k in sizes]))
+    wide = m.hold(wide, "lof-by-size")
     cands = _lof_candidates()
     ts = exact_percentiles(wide, [(f"lof_{k}", 1 - c) for c, k in cands])
     labels = F.array(*[(F.col(f"lof_{k}") > F.lit(t)).cast("int") for (c, k), t in zip(cands, ts)])
-    out = m.hold(wide.withColumn("lof_labels", labels))
-    m.cache["lof_labels"] = (out, cands, ts)
+    m.cache["lof_labels"] = (wide.withColumn("lof_labels", labels), cands, ts)
     return m.cache["lof_labels"]
 
 
@@ -254,13 +249,12 @@ def iforest_candidate_labels(m: Matrix):
     psi = min(C.IFOREST_MAX_SAMPLES, m.n)
     spec = {_forest_name(mf, t): (fs[mf], t, psi)
             for mf in C.IFOREST_GRID["max_features"] for t in C.IFOREST_GRID["n_estimators"]}
-    scores = m.hold(iforest.score_forests(m.z, spec, KEY))
+    scores = m.hold(iforest.score_forests(m.z, spec, KEY), "forest-scores")
     cands = _iforest_candidates()
     ts = exact_percentiles(scores, [(_forest_name(mf, t), 1 - c) for c, mf, t in cands])
     labels = F.array(*[(F.col(_forest_name(mf, t)) > F.lit(th)).cast("int")
                        for (c, mf, t), th in zip(cands, ts)])
-    out = m.hold(scores.withColumn("iso_labels", labels))
-    m.cache["iso_labels"] = (out, cands, ts)
+    m.cache["iso_labels"] = (scores.withColumn("iso_labels", labels), cands, ts)
     return m.cache["iso_labels"]
 
 
@@ -285,7 +279,7 @@ def candidate_silhouettes(m: Matrix, which=("lof", "iso", "pca")) -> dict:
         z = z.join(pca_labels(m).select(KEY, "anomaly_pca_label"), KEY)
         arrays.append(F.array(F.col("anomaly_pca_label")))
         names.append(("pca", 0))
-    z = z.select(KEY, "features", F.concat(*arrays).alias("labels"))
+    z = m.hold(z.select(KEY, "features", F.concat(*arrays).alias("labels")), "candidate-labels")
     scores = silhouette.silhouettes(z, len(names), KEY, m.n)
     out = {}
     for (model, i), s in zip(names, scores):
@@ -378,7 +372,7 @@ def iforest_anomalies(spark: SparkSession, tables_dir: str, trees: int = 100,
     m = matrix_for(spark, tables_dir)
     nodes = iforest.fit_forest(m.z, m.n, trees, 1.0, C.IFOREST_MAX_SAMPLES, C.IFOREST_SEED, KEY, d=m.d)
     psi = min(C.IFOREST_MAX_SAMPLES, m.n)
-    scores = m.hold(iforest.score_forests(m.z, {"iso_score": (nodes, trees, psi)}, KEY))
+    scores = m.hold(iforest.score_forests(m.z, {"iso_score": (nodes, trees, psi)}, KEY), "forest-scores")
     t = exact_percentiles(scores, [("iso_score", 1 - contamination)])[0]
     return m.finish(scores.select(KEY, "iso_score", (F.col("iso_score") > F.lit(t)).cast("int")
                                   .alias("anomaly_iso_label")), "forest-labels")
@@ -414,7 +408,7 @@ def labelled(m: Matrix) -> DataFrame:
            .join(lof_final(m, lof_best).select(KEY, "anomaly_lof_label"), KEY))
     votes = F.col("anomaly_pca_label") + F.col("anomaly_iso_label") + F.col("anomaly_lof_label")
     out = out.withColumn("anomaly_ensemble", (votes >= C.MIN_VOTES).cast("int"))
-    m.cache["labelled"] = m.hold(out)
+    m.cache["labelled"] = m.hold(out, "votes")
     m.cache["best"] = (lof_best, iso_best)
     return m.cache["labelled"]
 

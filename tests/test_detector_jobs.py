@@ -215,3 +215,11 @@ def test_recall_has_a_row_for_each_fault(spark, jobs, monkeypatch, features):
     for r in got.values():
         found = [r["pca_found"], r["iso_found"], r["lof_found"]]
         assert max(found) <= r["pods"] and r["ensemble_found"] <= sum(found) - max(found)
+
+
+def test_scores_are_computed_once_for_all_thresholds(jobs, spark, capsys):
+    m = jobs.matrix_for(spark, "made-up")
+    for labels in (jobs.lof_candidate_labels(m)[0], jobs.iforest_candidate_labels(m)[0], jobs.pca_labels(m)):
+        labels.explain()
+        plan = capsys.readouterr().out
+        assert "Scan parquet" in plan and "Exchange" not in plan and "InMemoryTableScan" not in plan
