@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,10 +97,11 @@ def exact_percentiles(df: DataFrame, specs, accuracy: int = ACCURACY, rows_colle
     while wide:
         wide = [b for b in _narrow(df, wide, accuracy) if b.rows > rows_collected]
     found = {i: [] for i in brackets}
-    parts = [df.where(b.holds()).groupBy(F.col(b.column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-             .select(F.lit(i).alias("i"), "v", "c") for i, b in brackets.items()]
-    for r in (reduce(DataFrame.unionAll, parts).collect() if parts else []):
-        found[r["i"]].append((r["v"], r["c"]))
+    inside = [F.struct(F.lit(i).alias("i"), F.when(b.holds(), F.col(b.column)).alias("v")) for i, b in brackets.items()]
+    if inside:
+        values = df.select(F.explode(F.array(*inside)).alias("b")).select("b.*").where(F.col("v").isNotNull())
+        for r in values.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c")).collect():
+            found[r["i"]].append((r["v"], r["c"]))
     out = [None] * len(specs)
     for i, b in brackets.items():
         values = sorted(found[i])
