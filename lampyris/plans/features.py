@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,10 +108,8 @@ def feature_table(monthly: DataFrame, required_months=None, output: str | None =
 
 def features_from(readings: DataFrame, towns: DataFrame, required_months=None) -> DataFrame:
     """The feature table of any readings and coded towns, whatever they were read from."""
-    m = feat.monthly_energy(feat.joined_energy(readings, towns)).persist(StorageLevel.MEMORY_AND_DISK)
-    table, _ = feature_table(m, required_months)
-    m.unpersist()
-    return table
+    monthly = write_table(feat.monthly_energy(feat.joined_energy(readings, towns)), new_location(readings.sparkSession, "monthly"))
+    return feature_table(monthly, required_months)[0]
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str, required_months=None) -> DataFrame:
