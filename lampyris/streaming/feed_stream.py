stream_reading_anomalies: read each batch once and parse uploads once

Symptom: Fitting the model parsed most uploaded readings more than once, and every batch of the feed was scanned three times and its documents shuffled twice.
Evidence: The filter for complete readings was pushed below the parsing and repeated it (119 of 232 s of JVM CPU); counting partitions after a join ran its shuffles once only for the count; scoring read the new readings twice.
Fix: Filter after the measures are stored (this stores incomplete readings too), find new bodies in the parsed batch that is cached anyway, don't count partitions of messages already spread, and score all readings in one pass.
Effect: at 1 GB of input CPU 1348 -> 1054 s, shuffle 0.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.24 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3776 -> 3064 s, shuffle 2.29 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 35.40 -> 23.84 GB, longest task 45 -> 29 s, peak JVM execution memory of a task 72 -> 67 MB; with hot keys, at 1 GB of input CPU 1153 -> 945 s, shuffle 0.26 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.24 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -40,14 +40,14 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | Non
 
 
 def first_new_deliveries(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Messages of a batch whose body is new: earliest per body in the batch, not seen before."""
-    keyed = batch.withColumn("key", F.when(F.col("body").isNotNull(), body_key()))
-    first = (keyed.where(F.col("key").isNotNull()).groupBy("key")
+    """(key, msg_seq) of the earliest message of each body ``key`` of a batch that was not seen before."""
+    first = (batch.where(F.col("key").isNotNull()).groupBy("key")
              .agg(F.min(F.struct("arrived_at", "msg_seq")).alias("f"))
-             .select("key", F.col("f.msg_seq").alias("msg_seq")))
+             .select("key", F.col("f.msg_seq").alias("msg_seq"))
+             .where(F.col("msg_seq").isNotNull()))
     if seen is not None:
         first = first.join(seen.select("key"), "key", "left_anti")
-    return keyed.join(first, ["key", "msg_seq"], "left_semi")
+    return first
 
 
 def deliver(out_dir: str):
@@ -57,12 +57,13 @@ def deliver(out_dir: str):
         spark = batch.sparkSession
         seen = read_batches(spark, f"{out_dir}/seen", before=batch_id)
         # A batch may have landed in few files, or most of it in one; parsed bodies are many times as large.
-        classified = classify(spread(batch, "msg_seq")).persist()
-        kept = first_new_deliveries(batch, seen).select("msg_seq", "key").persist()
+        classified = classify(spread(batch, "msg_seq")).withColumn("key", body_key()).drop("body").persist()
         write_batch(quarantine(classified), f"{out_dir}/quarantine", batch_id)
+        kept = first_new_deliveries(classified, seen).persist()
+        # The keys go first: once they are cached, Spark knows their size when it plans the join with the documents.
+        write_batch(kept.select("key"), f"{out_dir}/seen", batch_id)
         new = classified.join(kept.select("msg_seq"), "msg_seq", "left_semi")
-        write_batch(feed_readings(new, keep=("arrived_at",)), f"{out_dir}/readings", batch_id)
-        write_batch(kept.select("key").distinct(), f"{out_dir}/seen", batch_id)
+        write_batch(feed_readings(new, keep=("arrived_at",), is_spread=True), f"{out_dir}/readings", batch_id)
         kept.unpersist()
         classified.unpersist()
 

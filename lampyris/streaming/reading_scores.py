@@ -46,17 +46,22 @@ class ReadingModel:
         return ReadingModel(r["means"], r["sds"], spectrum, r["threshold"])
 
 
+def finite(measure: str) -> Column:
+    return F.coalesce(F.abs(measure) < F.lit(float("inf")), F.lit(False))
+
+
 def all_finite() -> Column:
     """Whether every measure of a reading is a finite number."""
     ok = F.lit(True)
     for m in MEASURES:
-        ok = ok & F.coalesce(F.abs(m) < F.lit(float("inf")), F.lit(False))
+        ok = ok & finite(m)
     return ok
 
 
 def fit_readings(readings: DataFrame, quantile: float = PCA_QUANTILE) -> ReadingModel:
     """Fit scaling, components and the error threshold on the readings that have every measure."""
-    rows = materialize(readings.where(all_finite()).select("doc_id", *MEASURES))
+    # Filtered once the measures are stored: a filter on parsed values is pushed below the parsing and repeats it.
+    rows = materialize(readings.select("doc_id", *MEASURES)).where(all_finite())
     means, sds, _ = fit_scaler(rows, MEASURES)
     z = apply_scaler(rows, MEASURES, means, sds, key="doc_id")
     spectrum = pca.fit_pca(z, d=len(MEASURES))
@@ -66,15 +71,15 @@ def fit_readings(readings: DataFrame, quantile: float = PCA_QUANTILE) -> Reading
 
 def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
     """Reconstruction error and label of each reading; both null when a measure is missing."""
-    row = F.struct(*ROW)
-    whole = readings.where(all_finite()).select(row.alias("row"), *MEASURES)
-    errors = pca.reconstruction_error(apply_scaler(whole, MEASURES, model.means, model.sds, key="row"),
+    # Readings that lack a measure take a stand-in through the projection and lose the error, so one pass serves all.
+    filled = readings.select(F.struct(*ROW, all_finite().alias("whole")).alias("row"),
+                             *[F.when(finite(m), F.col(m)).otherwise(F.lit(0.0)).alias(m) for m in MEASURES])
+    errors = pca.reconstruction_error(apply_scaler(filled, MEASURES, model.means, model.sds, key="row"),
                                       model.spectrum, key="row")
-    rest = readings.where(~all_finite()).select(row.alias("row"), F.lit(None).cast("double").alias("reconstruction_error"))
+    error = F.when(F.col("row.whole"), F.col("reconstruction_error"))
     threshold = F.lit(model.threshold).cast("double")
-    return errors.unionByName(rest).select(
-        "row.*", "reconstruction_error", threshold.alias("threshold"),
-        (F.col("reconstruction_error") > threshold).cast("int").alias("anomaly_pca_label"))
+    return errors.select(*[f"row.{c}" for c in ROW], error.alias("reconstruction_error"), threshold.alias("threshold"),
+                         (error > threshold).cast("int").alias("anomaly_pca_label"))
 
 
 def stream_reading_anomalies(spark: SparkSession, feed_path: str, uploaded: DataFrame, out_dir: str, checkpoint: str,

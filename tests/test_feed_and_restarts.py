@@ -193,3 +193,27 @@ def test_a_batch_from_one_file_is_parsed_by_all_cores(spark, tmp_path, monkeypat
     S.deliver(str(tmp_path))(bodies.coalesce(1), 0)
     assert parsed_in == [spark.sparkContext.defaultParallelism]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 40
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    S.deliver(str(tmp_path))(spark.createDataFrame(feed_rows(), FEED).mapInArrow(counted, FEED), 0)
+    assert read.value == len(feed_rows())
+    assert sorted(r["msg_seq"] for r in spark.read.parquet(f"{tmp_path}/readings").collect()) == [1, 2, 9]
+
+
+def test_odd_messages_of_a_batch(spark, tmp_path):
+    # Messages made up for the test: one that comes as two equal rows, and a body whose first message has no number.
+    t = dt.datetime(2025, 1, 3, 12, 0)
+    a, b = (body(pod, "2025-01-01T20:00:00", 1.5) for pod in "AB")
+    rows = [(1, 0, t, a), (1, 0, t, a), (2, 0, t + dt.timedelta(hours=1), a),
+            (None, 0, t, b), (3, 0, t + dt.timedelta(hours=1), b), (4, 0, None, None)]
+    S.deliver(str(tmp_path))(spark.createDataFrame(rows, FEED), 0)
+    assert [r["msg_seq"] for r in spark.read.parquet(f"{tmp_path}/readings").collect()] == [1, 1]
+    assert spark.read.parquet(f"{tmp_path}/seen").count() == 1

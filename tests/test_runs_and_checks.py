@@ -18,6 +18,7 @@ from lampyris.sources.results import ParquetResults
 from lampyris.sources.tables import read_table
 from lampyris.sources.towns import TOWNS, read_towns
 from lampyris.streaming.reading_scores import ReadingModel, fit_readings, score_readings
+from lampyris.workspace import write_table
 from tests.conftest import data_dir
 
 
@@ -84,7 +85,7 @@ def test_a_past_run_sees_only_documents_received_by_then(spark):
             assert np.allclose(np.array([got[k][c]], float), np.array([r[c]], float), equal_nan=True)
 
 
-def test_saved_model_scores_readings_one_by_one(spark):
+def test_saved_model_scores_readings_one_by_one(spark, capsys):
     uploaded = readings(spark, data_dir("sf0.001"))
     model = fit_readings(uploaded)
     path = _new("model")
@@ -105,6 +106,9 @@ def test_saved_model_scores_readings_one_by_one(spark):
     errors = ((z - z @ kept.T @ kept) ** 2).mean(axis=1)
     assert np.allclose([every[k]["reconstruction_error"] for k, _ in whole], errors, atol=1e-9)
     assert np.isclose(model.threshold, np.percentile(errors, 95))
+    capsys.readouterr()
+    score_readings(write_table(live, _new("live")), model).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1  # readings with and without every measure come from one scan
 
 
 def test_percentiles_narrow_until_few_rows_are_left(spark):
